@@ -96,3 +96,7 @@ def assign_queue_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
                    F.col("created_at").alias("confirmed_at")))
     out = cap.assign_queue_numbers(new, cap.confirmed_queue_base(t.bookings))
     return out.select("booking_id", "availability_id", "queue_number")
+
+
+__all__ = [n for n, f in list(globals().items())
+           if callable(f) and getattr(f, "__module__", None) == __name__]
