@@ -7,3 +7,4 @@ plain SQL over the same tables; the test suite compares the two.
 from slotwise.plans.capacity import *
 from slotwise.plans.reports import *
 from slotwise.plans.quality import *
+from slotwise.plans.outbox import *
