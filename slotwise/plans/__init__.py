@@ -8,3 +8,5 @@ from slotwise.plans.capacity import *
 from slotwise.plans.reports import *
 from slotwise.plans.quality import *
 from slotwise.plans.outbox import *
+from slotwise.plans.abuse import *
+from slotwise.plans.changes import *
