@@ -37,11 +37,12 @@ from slotwise.session import cut_lineage
 KEY = ["key_type", "key"]
 
 
-def keyed_abandons(abandon_events: DataFrame) -> DataFrame:
+def keyed_abandons(abandon_events: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per distinct command and key type with a non-null key:
-    (command_id, key_type, key, ts)."""
-    e = abandon_events.dropDuplicates(["command_id"]).select(
-        "command_id", "ts", "ip_address", "user_id")
+    (command_id, key_type, key, ts).  Streams deduplicate upstream, within
+    their watermark, and pass ``dedupe=False``."""
+    e = abandon_events.dropDuplicates(["command_id"]) if dedupe else abandon_events
+    e = e.select("command_id", "ts", "ip_address", "user_id")
     pairs = F.array(F.struct(F.lit("ip").alias("key_type"), F.col("ip_address").alias("key")),
                     F.struct(F.lit("user").alias("key_type"), F.col("user_id").alias("key")))
     return (e.select("command_id", "ts", F.inline(pairs))

@@ -342,7 +342,8 @@ def settle_balances(payments: DataFrame, commands: DataFrame,
 # ---------------------------------------------------------------- confirmation
 
 def confirm_payments(events: DataFrame, payments: DataFrame, bookings: DataFrame,
-                     policy: Policy = DEFAULT_POLICY) -> ChangeResult:
+                     policy: Policy = DEFAULT_POLICY,
+                     prior: DataFrame | None = None) -> ChangeResult:
     """Apply gateway callbacks: confirm each paid booking once.
 
     A 'PAID' callback for a known payment confirms the payment's booking unless
@@ -351,6 +352,11 @@ def confirm_payments(events: DataFrame, payments: DataFrame, bookings: DataFrame
     next queue numbers of its slot (in order of callback time, then booking id);
     all its payments are marked paid and one 'confirmed' status log is written.
     Expired holds are revived, and flagged as such.
+
+    ``prior`` (booking_id, availability_id, queue_number) lists confirmations
+    made by earlier batches of the same feed: their bookings only get repeats,
+    and their queue numbers count towards each slot's highest number.  The
+    ``confirmations`` append holds this batch's ones in the same shape.
     """
     e = events.dropDuplicates(["command_id"]).select(
         "command_id", "ts", F.col("external_id").alias("payment_id"), "status")
@@ -359,10 +365,16 @@ def confirm_payments(events: DataFrame, payments: DataFrame, bookings: DataFrame
     b = bookings.select(F.col("id").alias("booking_id"), F.col("booking_status").alias("_bs"),
                         "availability_id")
     j = e.join(p, "payment_id", "left").join(b, "booking_id", "left")
+    if prior is not None:
+        seen = prior.select("booking_id").distinct().withColumn("_prior", F.lit(True))
+        j = j.join(seen, "booking_id", "left")
+    else:
+        j = j.withColumn("_prior", F.lit(None).cast("boolean"))
     paid = F.col("status") == "PAID"
     known = F.col("_known").isNotNull()
     already = F.coalesce(F.col("_bs") == "confirmed", F.lit(False))
-    eligible = j.where(paid & known & ~already)
+    earlier = F.coalesce(F.col("_prior"), F.lit(False))
+    eligible = j.where(paid & known & ~already & ~earlier)
     first = eligible.groupBy(F.col("booking_id").alias("_fb")).agg(
         F.min(F.struct("ts", "command_id")).alias("_first"))
     j = j.join(first, F.col("booking_id").eqNullSafe(F.col("_fb")), "left").drop("_fb")
@@ -370,11 +382,17 @@ def confirm_payments(events: DataFrame, payments: DataFrame, bookings: DataFrame
     verdict = (F.when(~F.coalesce(paid, F.lit(False)), F.lit("ignored"))
                .when(~known, F.lit("unknown_payment"))
                .when(already, F.lit("already_confirmed"))
-               .when(is_first, F.lit("confirmed")).otherwise(F.lit("repeat")))
+               .when(~earlier & is_first, F.lit("confirmed")).otherwise(F.lit("repeat")))
     j = j.withColumn("verdict", verdict)
     new = j.where(F.col("verdict") == "confirmed").select(
         "command_id", "booking_id", "availability_id", F.col("ts").alias("confirmed_at"), "_bs")
-    numbered = assign_queue_numbers(new, confirmed_queue_base(bookings))
+    base = confirmed_queue_base(bookings)
+    if prior is not None:
+        base = (base.unionByName(prior.where(F.col("availability_id").isNotNull())
+                                 .select("availability_id",
+                                         F.col("queue_number").alias("queue_base")))
+                .groupBy("availability_id").agg(F.max("queue_base").alias("queue_base")))
+    numbered = assign_queue_numbers(new, base)
     numbered = numbered.select("command_id", F.col("queue_number"),
                                F.coalesce(F.col("_bs") == "expired", F.lit(False)).alias("revived"),
                                codes.online_code(F.col("booking_id"), policy)
@@ -394,9 +412,12 @@ def confirm_payments(events: DataFrame, payments: DataFrame, bookings: DataFrame
              .select(*payments.columns))
     logs = status_log_rows(conf, F.col("booking_id"), F.lit("confirmed"),
                            F.lit(None).cast("string"), F.col("_ts"), F.col("command_id"))
+    confirmations = out.where(F.col("verdict") == "confirmed").select(
+        "booking_id", "availability_id", "queue_number", "reference_code", "revived",
+        F.col("ts").alias("confirmed_at"), "command_id")
     return ChangeResult(verdicts, {"bookings": replace_rows(bookings, new_b),
                                    "payments": replace_rows(payments, new_p)},
-                        {"booking_status_logs": logs})
+                        {"booking_status_logs": logs, "confirmations": confirmations})
 
 
 # ---------------------------------------------------------------- staff steps
