@@ -10,3 +10,4 @@ from slotwise.plans.quality import *
 from slotwise.plans.outbox import *
 from slotwise.plans.abuse import *
 from slotwise.plans.changes import *
+from slotwise.plans.admin import *

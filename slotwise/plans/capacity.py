@@ -87,13 +87,10 @@ def next_queue_number(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cap.next_queue_numbers(t.availability, t.bookings)
 
 
-def assign_queue_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Queue numbers for every hold confirmed at its creation time, after each
-    slot's highest confirmed number."""
+def number_confirmations(spark: SparkSession, tables_dir: str, new: DataFrame) -> DataFrame:
+    """Queue numbers for newly confirmed bookings (booking_id, availability_id,
+    confirmed_at), after each slot's highest confirmed number."""
     t = Tables(spark, tables_dir)
-    new = (t.bookings.where(F.col("booking_status") == "locked")
-           .select(F.col("id").alias("booking_id"), "availability_id",
-                   F.col("created_at").alias("confirmed_at")))
     out = cap.assign_queue_numbers(new, cap.confirmed_queue_base(t.bookings))
     return out.select("booking_id", "availability_id", "queue_number")
 

@@ -32,58 +32,60 @@ def write_result(result: ch.ChangeResult, output_dir: str | None) -> None:
             write_table(df, f"{output_dir}/appends/{name}")
 
 
-def release_holds(spark: SparkSession, tables_dir: str,
-                  output_dir: str | None = None) -> DataFrame:
-    """Apply the hold releases recorded in the abandon feed: a locked booking
+def apply_releases(spark: SparkSession, tables_dir: str, commands: DataFrame,
+                   output_dir: str | None = None) -> DataFrame:
+    """Apply hold releases (command_id, ts, booking_id): a locked booking
     expires and yields an abandon event; anything else is refused."""
     t = Tables(spark, tables_dir)
-    cmds = t.abandon_events.select("command_id", "ts", "booking_id")
-    result = ch.release_holds(t.bookings, cmds)
+    result = ch.release_holds(t.bookings, commands)
     write_result(result, output_dir)
     return result.verdicts
 
 
-def update_booking_details(spark: SparkSession, tables_dir: str,
-                           output_dir: str | None = None) -> DataFrame:
-    """Re-apply every booking's stored guest and vehicle details as an update
-    command: accepted only when valid and while the booking is a hold."""
+def apply_detail_updates(spark: SparkSession, tables_dir: str, commands: DataFrame,
+                         output_dir: str | None = None) -> DataFrame:
+    """Apply guest and vehicle detail updates (command_id, ts, booking_id and
+    the detail fields): accepted only when valid and while the booking is a hold."""
     t = Tables(spark, tables_dir)
-    b = t.bookings
-    cmds = b.select(F.col("id").alias("booking_id"), F.col("id").alias("command_id"),
-                    F.col("updated_at").alias("ts"), "guest_name", "guest_email", "guest_phone",
-                    "motorcycle_plate", "motorcycle_model", "motorcycle_color",
-                    "motorcycle_description")
-    result = ch.update_details(b, cmds)
+    result = ch.update_details(t.bookings, commands)
     write_result(result, output_dir)
-    return result.verdicts.select("booking_id", "accepted", "reason", "error_fields")
+    return result.verdicts
 
 
-def create_invoices(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                    policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Price every recorded invoice attempt again as a request against the
-    current bookings: full price or half, from the variant else the service."""
+def apply_invoice_requests(spark: SparkSession, tables_dir: str, requests: DataFrame,
+                           output_dir: str | None = None,
+                           policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Price invoice requests (request_id, booking_id, payment_type, ts) for held
+    bookings and append the unpaid invoices."""
     t = Tables(spark, tables_dir)
-    reqs = t.payments.select(F.col("id").alias("request_id"), "booking_id", "payment_type",
-                             F.col("created_at").alias("ts"))
-    result = ch.create_invoices(t.bookings, t.services, t.service_variants, reqs, policy)
+    result = ch.create_invoices(t.bookings, t.services, t.service_variants, requests, policy)
     write_result(result, output_dir)
     return result.verdicts
 
 
-def reprice_variants(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                     as_of: _dt.datetime | None = None,
-                     policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Move every confirmed booking whose service has active variants to the
-    cheapest active variant and reprice it from its latest payment."""
+def apply_variant_changes(spark: SparkSession, tables_dir: str, commands: DataFrame,
+                          output_dir: str | None = None, as_of: _dt.datetime | None = None,
+                          policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Change bookings' variants (booking_id, variant_id, actor_id) and reprice
+    their payments from the latest one."""
     t = Tables(spark, tables_dir)
-    v = t.service_variants.where(F.col("is_active") & F.col("service_id").isNotNull())
-    cheapest = v.groupBy("service_id").agg(
-        F.min(F.struct("price", "id")).alias("_v")).select(
-        "service_id", F.col("_v.id").alias("variant_id"))
-    cmds = (t.bookings.where(F.col("booking_status") == "confirmed")
-            .select(F.col("id").alias("booking_id"), "service_id")
-            .join(cheapest, "service_id", "inner").drop("service_id"))
-    result = ch.reprice_variants(t.bookings, t.service_variants, t.payments, cmds, as_of, policy)
+    result = ch.reprice_variants(t.bookings, t.service_variants, t.payments, commands, as_of,
+                                 policy)
+    write_result(result, output_dir)
+    return result.verdicts
+
+
+def apply_status_steps(spark: SparkSession, tables_dir: str, commands: DataFrame,
+                       output_dir: str | None = None,
+                       policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Apply staff status steps (command_id, booking_id, target, actor_id, ts)
+    in order, refusing steps out of sequence; accepted steps yield status logs,
+    audit rows and customer notifications."""
+    t = Tables(spark, tables_dir)
+    result = ch.advance_status(t.bookings, commands, policy)
+    logs = result.appends["booking_status_logs"]
+    result.appends["notifications"] = ob.notification_outbox(
+        logs, t.bookings, t.users, t.services, t.service_variants)
     write_result(result, output_dir)
     return result.verdicts
 
@@ -141,24 +143,6 @@ def payment_confirmation_batch(spark: SparkSession, tables_dir: str,
     return result.verdicts
 
 
-def staff_status_updates(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                         policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Replay the logged staff steps as commands from 'pending', refusing steps
-    out of sequence; accepted steps yield logs, audit rows and notifications."""
-    t = Tables(spark, tables_dir)
-    cmds = t.booking_status_logs.where(
-        F.col("status").isin(*policy.status_sequence[1:])).select(
-        F.col("id").alias("command_id"), "booking_id", F.col("status").alias("target"),
-        F.col("changed_by").alias("actor_id"), F.col("created_at").alias("ts"))
-    result = ch.advance_status(t.bookings, cmds, policy)
-    logs = result.appends["booking_status_logs"]
-    result.appends["notifications"] = ob.notification_outbox(
-        logs, t.bookings, t.users, t.services, t.service_variants)
-    write_result(result, output_dir)
-    return result.verdicts.select(F.col("command_id").alias("log_id"), "booking_id",
-                                  "status_before", "target_status", "accepted", "reason")
-
-
 def hold_intake_result(spark: SparkSession, tables_dir: str,
                        policy: Policy = DEFAULT_POLICY) -> tuple[DataFrame, DataFrame]:
     """Verdicts and new holds for all recorded hold requests at once."""
