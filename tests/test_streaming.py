@@ -100,5 +100,10 @@ def test_payment_confirmation_stream_equals_batch_and_replay_only_repeats(spark)
     again = payment_confirmation(spark, tables(), run_dir=run, feed_dir=feed)
     new = again.where(again.command_id >= 10**12)
     assert new.count() == len(set(t.column("command_id").to_pylist()))
-    assert new.where(new.verdict == "confirmed").count() == 0
-    assert new.where(new.verdict == "repeat").count() > 0
+    from pyspark.sql import functions as F
+    before = got.select((F.col("command_id") + 10**12).alias("command_id"),
+                        F.col("verdict").alias("first"))
+    pairs = new.join(before, "command_id").select("first", "verdict").collect()
+    assert len(pairs) == new.count()
+    for first, verdict in pairs:
+        assert verdict == ("repeat" if first in ("confirmed", "repeat") else first)
