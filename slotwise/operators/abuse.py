@@ -56,21 +56,26 @@ def _cell(ts: Column, cell_micros: int) -> Column:
 def number_strikes(keyed: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Strike number and window start of every keyed event.
 
-    ``keyed`` has (key_type, key, command_id, ts).  Returns those columns plus
-    window_start and strike.
+    ``keyed`` has (key_type, key, command_id, ts) and optionally ``weight``
+    (default 1): an event of weight n counts as n strikes ending at it.  The
+    streaming job uses this to stand one row in for the strikes an open window
+    already holds.  Returns key_type, key, command_id, ts, window_start, strike.
     """
     span = policy.strike_window_minutes * 60 * 1_000_000
     step = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(policy.strike_window_minutes))
     order = [F.col("ts"), F.col("command_id")]
-    ev = keyed.select(*KEY, "command_id", "ts").withColumn("cell", _cell(F.col("ts"), span))
+    weight = F.col("weight") if "weight" in keyed.columns else F.lit(1)
+    ev = keyed.select(*KEY, "command_id", "ts", weight.cast("bigint").alias("w")) \
+        .withColumn("cell", _cell(F.col("ts"), span))
     in_cell = Window.partitionBy(*KEY, "cell").orderBy(*order)
-    ev = (ev.withColumn("rn", F.row_number().over(in_cell))
+    running = in_cell.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ev = (ev.withColumn("rn", F.sum("w").over(running))
           .withColumn("_prev_ts", F.lag("ts").over(in_cell)))
     ev = cut_lineage(ev)
 
     # Per-key table of non-empty cells: bounded by the time span, not the event count.
     cells = ev.groupBy(*KEY, "cell").agg(
-        F.count(F.lit(1)).alias("cn"),
+        F.sum("w").alias("cn"),
         F.min(F.struct("ts", "command_id")).alias("first_ev"),
         F.max(F.struct("ts", "command_id")).alias("last_ev"))
     by_cell = Window.partitionBy(*KEY).orderBy("cell")
@@ -103,24 +108,27 @@ def number_strikes(keyed: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     prev_ts = F.coalesce(F.col("_prev_ts"), F.col("prev_cell_last.ts"))
     is_head = prev_ts.isNull() | (F.col("ts") >= prev_ts + step)
     ev2 = ev2.join(looked, KEY + ["command_id"], "left").select(
-        *KEY, "command_id", "ts", "cell", "rn", "cn",
+        *KEY, "command_id", "ts", "cell", "rn", "cn", "w",
         F.coalesce(F.col("cand"), fallback).alias("nxt"), is_head.alias("is_head"))
     ev2 = cut_lineage(ev2)
 
     starts = _chain_members(ev2)
 
     # Attach each event to the start in its own cell (if earlier) or in the previous cell.
-    st = (starts.join(ev2.select(*KEY, "command_id", "ts", "cell", "rn"), KEY + ["command_id"])
+    st = (starts.join(ev2.select(*KEY, "command_id", "ts", "cell", "rn", "w"),
+                      KEY + ["command_id"])
           .join(cells.select(*KEY, "cell", "cn"), KEY + ["cell"]))
     same = st.select(*KEY, "cell", F.col("ts").alias("s_ts"), F.col("command_id").alias("s_cmd"),
-                     F.col("rn").alias("s_rn"))
+                     F.col("rn").alias("s_rn"), F.col("w").alias("s_w"))
     prev = st.select(*KEY, (F.col("cell") + 1).alias("cell"), F.col("ts").alias("p_ts"),
-                     F.col("rn").alias("p_rn"), F.col("cn").alias("p_cn"))
+                     F.col("rn").alias("p_rn"), F.col("cn").alias("p_cn"),
+                     F.col("w").alias("p_w"))
     out = ev2.join(same, KEY + ["cell"], "left").join(prev, KEY + ["cell"], "left")
     own = F.col("s_ts").isNotNull() & (F.struct("s_ts", "s_cmd") <= F.struct("ts", "command_id"))
     window_start = F.when(own, F.col("s_ts")).otherwise(F.col("p_ts"))
-    strike = F.when(own, F.col("rn") - F.col("s_rn") + 1).otherwise(
-        F.col("p_cn") - F.col("p_rn") + 1 + F.col("rn"))
+    # Strikes from the window's start up to this event, the start's weight included.
+    strike = F.when(own, F.col("rn") - F.col("s_rn") + F.col("s_w")).otherwise(
+        F.col("p_cn") - F.col("p_rn") + F.col("p_w") + F.col("rn"))
     return out.select(*KEY, "command_id", "ts", window_start.alias("window_start"),
                       strike.cast("int").alias("strike"))
 
@@ -128,26 +136,28 @@ def number_strikes(keyed: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
 def _chain_members(ev: DataFrame) -> DataFrame:
     """Events reachable from a run head by following ``nxt``: (key_type, key, command_id).
 
-    Pointer doubling: after round k the member set holds every event up to
-    2^(k+1) - 1 steps from a head, and the jump table maps each event 2^(k+1)
-    steps ahead.  Both tables are checkpointed each round to keep plans short.
+    Pointer doubling: after round k every event up to 2^(k+1) - 1 steps from a
+    head is flagged, and the jump table maps each event 2^(k+1) steps ahead.
+    Both tables are checkpointed each round to keep plans short; the loop ends
+    when a round flags nothing new.
     """
-    members = ev.where("is_head").select(*KEY, "command_id")
-    jump = ev.where(F.col("nxt").isNotNull()).select(
-        *KEY, "command_id", F.col("nxt.command_id").alias("target"))
-    members = cut_lineage(members)
-    jump = cut_lineage(jump)
+    ids = KEY + ["command_id"]
+    flags = cut_lineage(ev.select(*ids, F.col("is_head").alias("member")))
+    jump = cut_lineage(ev.where(F.col("nxt").isNotNull()).select(
+        *ids, F.col("nxt.command_id").alias("target")))
     while True:
-        reached = members.join(jump, KEY + ["command_id"]).select(
-            *KEY, F.col("target").alias("command_id"))
-        fresh = reached.join(members, KEY + ["command_id"], "left_anti").distinct()
-        fresh = cut_lineage(fresh)
-        if fresh.isEmpty():
-            return members
-        members = cut_lineage(members.unionByName(fresh))
-        nxt = jump.select(*KEY, F.col("command_id").alias("target"),
-                          F.col("target").alias("target2"))
-        jump = cut_lineage(jump.join(nxt, KEY + ["target"]).select(
+        reached = (flags.where("member").join(jump, ids)
+                   .select(*KEY, F.col("target").alias("command_id")).distinct()
+                   .withColumn("hit", F.lit(True)))
+        step = flags.join(reached, ids, "left")
+        added = step.where(~F.col("member") & F.col("hit").isNotNull())
+        if added.isEmpty():
+            return flags.where("member").select(*ids)
+        flags = cut_lineage(step.select(
+            *ids, (F.col("member") | F.col("hit").isNotNull()).alias("member")))
+        ahead = jump.select(*KEY, F.col("command_id").alias("target"),
+                            F.col("target").alias("target2"))
+        jump = cut_lineage(jump.join(ahead, KEY + ["target"]).select(
             *KEY, "command_id", F.col("target2").alias("target")))
 
 

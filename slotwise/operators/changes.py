@@ -23,7 +23,7 @@ from slotwise.operators.abuse import screen_requests
 from slotwise.operators.capacity import assign_queue_numbers, confirmed_queue_base
 from slotwise.operators.joins import latest_per_key, small
 from slotwise.policy import DEFAULT_POLICY, Policy
-from slotwise.session import date_lit, ts_lit
+from slotwise.session import cut_lineage, date_lit, ts_lit
 from slotwise.sources.schemas import SCHEMAS
 
 MONEY = T.DecimalType(10, 2)
@@ -107,6 +107,7 @@ def place_holds(requests: DataFrame, blocks: DataFrame,
     accepted = F.col("reason").isNull()
     v = v.withColumn("accepted", accepted).withColumn(
         "booking_id", F.when(accepted, derived_id(F.lit("hold"), F.col("command_id"))))
+    v = cut_lineage(v)
     verdicts = v.select("command_id", "accepted", "reason", "client_ip", "minutes_left",
                         "booking_id")
     hold = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(policy.hold_minutes))
@@ -397,7 +398,9 @@ def confirm_payments(events: DataFrame, payments: DataFrame, bookings: DataFrame
                                F.coalesce(F.col("_bs") == "expired", F.lit(False)).alias("revived"),
                                codes.online_code(F.col("booking_id"), policy)
                                .alias("reference_code"))
-    out = j.join(numbered, "command_id", "left")
+    # Verdicts, confirmations, logs and the new tables all read this table; it is
+    # materialized once so each output does not recompute the numbering.
+    out = cut_lineage(j.join(numbered, "command_id", "left"))
     verdicts = out.select("command_id", F.when(known, F.col("booking_id")).alias("booking_id"),
                           "verdict", "revived", "reference_code", "queue_number")
     conf = out.where(F.col("verdict") == "confirmed").select(

@@ -31,10 +31,12 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` into the reliable checkpoint folder and return it.
+    """Materialize ``df`` in the reliable checkpoint folder and return it.
 
     Used where a plan is evaluated more than once and must give the same rows
-    each time, and to keep iterative plans short.
+    each time, and to keep iterative plans short.  The checkpoint lives on the
+    shared file system, so losing an executor never forces a recompute of the
+    lineage behind it.
     """
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
@@ -42,6 +44,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def write_and_read(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the checkpoint root and read
+    it back: a plain table scan with no inherited plan, constraints or statistics."""
+    path = f"{checkpoint_root(df.sparkSession)}/{label}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ts_lit(value: _dt.datetime | str) -> Column:
     """A timestamp-without-zone literal."""
     if isinstance(value, _dt.datetime):

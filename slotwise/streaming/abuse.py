@@ -1,119 +1,83 @@
-"""Abuse blocking as a stream: strike windows per IP and per account kept in
-streaming state, emitting a two-hour block for every strike from the third on.
-
-The state per key is tiny: the open window's start, its strike count and the
-last event folded in.  Within a micro-batch a key's new events are sorted and
-folded in (ts, command_id) order; an event that sorts before the last one
-already folded is reported as late (the batch job over the whole feed is the
-authority for those).  Copies of an event are dropped within the watermark,
-and a key's state is dropped once the watermark has passed the end of its
-last window, after which any new event opens a fresh window anyway.
+"""Abuse blocking as a stream: strike windows per IP and per account, with a
+two-hour block for every strike from the third on.
+
+Each micro-batch is numbered with the same distributed operator as the batch
+job (``number_strikes``), so a key holding a large share of the events is
+still spread over many tasks.  What carries over between micro-batches is a
+small state row per key: the open window's start, the strikes it holds and
+the last event folded in.  The state enters the next batch as one "anchor"
+row per key, placed at the window start with the window's strike count as its
+weight, so new events continue the open window exactly as a fold over the
+whole feed would.
+
+Copies of an event are dropped within the watermark.  An event sorting before
+the last one folded in for its key is written to ``late`` and left to the
+batch job over the whole feed.  State versions are written per batch id, so a
+batch retried after a failure reads the same input state and writes the same
+output.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from slotwise.operators.enrich import micros
+from slotwise.operators.abuse import KEY, blocks_from_strikes, keyed_abandons, number_strikes
 from slotwise.policy import DEFAULT_POLICY, Policy
-from slotwise.session import new_run_dir
-from slotwise.streaming.feeds import batch_writer, read_batches, read_feed, run_available
-
-STATE_SCHEMA = "window_start_us long, strikes int, last_us long, last_cmd long"
-OUT_SCHEMA = ("key_type string, key string, command_id long, ts_us long, "
-              "window_start_us long, strike int, late boolean")
-
+from slotwise.session import cut_lineage, new_run_dir, write_and_read
+from slotwise.sources.schemas import SCHEMAS
+from slotwise.streaming.feeds import read_batches, read_feed, run_available
 
-def _from_micros(col):
-    return F.timestamp_add("MICROSECOND", col, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+STATE_SCHEMA = ("key_type string, key string, window_start timestamp_ntz, strikes bigint, "
+                "last_ts timestamp_ntz, last_cmd bigint")
+BLOCK_COLUMNS = ["key_type", "key", "window_start", "strike", "blocked_from", "blocked_until"]
+# Command id of the anchor rows; sorts before every real command at the same time.
+ANCHOR_ID = -(2 ** 63)
 
 
-def strike_folder(window_us: int):
-    """The per-key state function for ``applyInPandasWithState``."""
-
-    def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        key_type, key_value = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frames = [b for b in batches]
-        if not frames:
-            return
-        rows = pd.concat(frames).sort_values(["ts_us", "command_id"], kind="mergesort")
-        if state.exists:
-            ws, n, last_us, last_cmd = state.get
-        else:
-            ws, n, last_us, last_cmd = None, 0, None, None
-        out_ws, out_strike, out_late = [], [], []
-        for ts, cmd in zip(rows["ts_us"].tolist(), rows["command_id"].tolist()):
-            if last_us is not None and (ts, cmd) <= (last_us, last_cmd):
-                out_ws.append(None)
-                out_strike.append(None)
-                out_late.append(True)
-                continue
-            if ws is None or ts >= ws + window_us:
-                ws, n = ts, 1
-            else:
-                n += 1
-            last_us, last_cmd = ts, cmd
-            out_ws.append(ws)
-            out_strike.append(n)
-            out_late.append(False)
-        state.update((int(ws), int(n), int(last_us), int(last_cmd)))
-        expiry_ms = (last_us + window_us) // 1000
-        state.setTimeoutTimestamp(max(expiry_ms, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame({
-            "key_type": key_type, "key": key_value,
-            "command_id": rows["command_id"].to_numpy(), "ts_us": rows["ts_us"].to_numpy(),
-            "window_start_us": pd.array(out_ws, dtype="Int64"),
-            "strike": pd.array(out_strike, dtype="Int32"), "late": out_late})
-
-    return fold
+def fold_batch(events: DataFrame, state: DataFrame | None, lateness_minutes: int,
+               policy: Policy = DEFAULT_POLICY) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Continue the strike windows of ``state`` with one batch of abandon events.
 
-
-def strike_stream(abandon_stream: DataFrame, watermark: str = "2 hours",
-                  policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Streaming strike numbering: one row per keyed event with its window
-    start and strike, or flagged late."""
-    window_us = policy.strike_window_minutes * 60 * 1_000_000
-    events = (abandon_stream
-              .withColumn("wts", F.timestamp_micros(micros(F.col("ts"))))
-              .withWatermark("wts", watermark)
-              .dropDuplicatesWithinWatermark(["command_id"]))
-    pairs = F.array(F.struct(F.lit("ip").alias("key_type"), F.col("ip_address").alias("key")),
-                    F.struct(F.lit("user").alias("key_type"), F.col("user_id").alias("key")))
-    keyed = (events.select("command_id", "ts", "wts", F.inline(pairs))
-             .where(F.col("key").isNotNull())
-             .select("key_type", "key", "command_id", micros(F.col("ts")).alias("ts_us"), "wts"))
-    folded = keyed.groupBy("key_type", "key").applyInPandasWithState(
-        strike_folder(window_us), OUT_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    return folded.select(
-        "key_type", "key", "command_id", _from_micros(F.col("ts_us")).alias("ts"),
-        _from_micros(F.col("window_start_us")).alias("window_start"), "strike", "late")
-
-
-def _split_blocks(policy: Policy):
-    dur = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(policy.block_minutes))
-
-    def split(df: DataFrame) -> dict[str, DataFrame]:
-        blocks = df.where(~F.col("late") & (F.col("strike") >= policy.block_strike)).select(
-            "key_type", "key", "window_start", "strike", F.col("ts").alias("blocked_from"),
-            (F.col("ts") + dur).alias("blocked_until"), "command_id")
-        late = df.where(F.col("late")).select("key_type", "key", "command_id", "ts")
-        return {"blocks": blocks, "late": late}
-
-    return split
+    Returns (strikes of the batch's events, late events, new state).
+    """
+    keyed = keyed_abandons(events)
+    if state is None:
+        state = events.sparkSession.createDataFrame([], STATE_SCHEMA)
+    j = keyed.join(state, KEY, "left")
+    is_late = F.coalesce(F.struct("ts", "command_id") <= F.struct("last_ts", "last_cmd"),
+                         F.lit(False))
+    j = cut_lineage(j.withColumn("_late", is_late))
+    late = j.where("_late").select(*KEY, "command_id", "ts")
+    fresh = j.where(~F.col("_late")).select(*KEY, "command_id", "ts", F.lit(1).alias("weight"))
+    anchors = (state.join(fresh.select(*KEY).distinct(), KEY, "left_semi")
+               .select(*KEY, F.lit(ANCHOR_ID).cast("bigint").alias("command_id"),
+                       F.col("window_start").alias("ts"), F.col("strikes").alias("weight")))
+    # The batch's events and the anchors are written once as one table, so the
+    # numbering below starts from a plain scan.
+    combined = write_and_read(fresh.unionByName(anchors), "abuse-blocking-input")
+    numbered = number_strikes(combined, policy)
+    strikes = cut_lineage(numbered.where(F.col("command_id") != ANCHOR_ID))
+    last = strikes.groupBy(*KEY).agg(F.max_by(
+        F.struct(F.col("window_start"), F.col("strike").cast("bigint").alias("strikes"),
+                 F.col("ts").alias("last_ts"), F.col("command_id").alias("last_cmd")),
+        F.struct("ts", "command_id")).alias("_s")).select(*KEY, "_s.*")
+    carried = state.join(last.select(*KEY), KEY, "left_anti")
+    new_state = carried.unionByName(last)
+    # A key whose last event is older than one window plus the allowed lateness can
+    # only see new events that open a fresh window, so its state is dropped.
+    horizon = keyed.agg(F.max("ts")).first()[0]
+    if horizon is not None:
+        keep = policy.strike_window_minutes + lateness_minutes
+        new_state = new_state.where(
+            F.col("last_ts") >= F.lit(horizon) - F.make_dt_interval(F.lit(0), F.lit(0),
+                                                                    F.lit(keep)))
+    return strikes, late, new_state
 
 
 def abuse_blocking(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
                    feed_dir: str | None = None, max_files_per_trigger: int | None = None,
-                   watermark: str = "2 hours", policy: Policy = DEFAULT_POLICY) -> DataFrame:
+                   lateness_minutes: int = 120, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Run the abandon-event stream available now and return the blocks table.
 
     Blocks accumulate under ``<run_dir>/blocks`` (one folder per micro-batch);
@@ -121,14 +85,32 @@ def abuse_blocking(spark: SparkSession, tables_dir: str, run_dir: str | None = N
     """
     run_dir = run_dir or new_run_dir(spark, "abuse_blocking")
     stream = read_feed(spark, feed_dir or tables_dir, "abandon_events", max_files_per_trigger)
-    folded = strike_stream(stream, watermark, policy)
-    run_available(folded.writeStream.outputMode("append")
-                  .option("checkpointLocation", f"{run_dir}/checkpoint")
-                  .foreachBatch(batch_writer(run_dir, _split_blocks(policy))))
+    events = (stream.withColumn("_wts", F.col("ts").cast("timestamp"))
+              .withWatermark("_wts", f"{lateness_minutes} minutes")
+              .dropDuplicatesWithinWatermark(["command_id"]).drop("_wts"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        # Keep the batch's input; the rest of the batch works from this copy.
+        batch.write.mode("overwrite").parquet(f"{run_dir}/events/batch_id={batch_id}")
+        events_in = spark.read.schema(SCHEMAS["abandon_events"]).parquet(
+            f"{run_dir}/events/batch_id={batch_id}")
+        prior = read_batches(spark, f"{run_dir}/state/batch_id={batch_id - 1}", STATE_SCHEMA)
+        if events_in.isEmpty():
+            # Nothing arrived (a batch that only moves the watermark): carry the state over.
+            if prior is not None:
+                prior.write.mode("overwrite").parquet(f"{run_dir}/state/batch_id={batch_id}")
+            return
+        strikes, late, state = fold_batch(events_in, prior, lateness_minutes, policy)
+        blocks = blocks_from_strikes(strikes, policy).select(*BLOCK_COLUMNS, "command_id")
+        blocks.write.mode("overwrite").parquet(f"{run_dir}/blocks/batch_id={batch_id}")
+        late.write.mode("overwrite").parquet(f"{run_dir}/late/batch_id={batch_id}")
+        state.write.mode("overwrite").parquet(f"{run_dir}/state/batch_id={batch_id}")
+
+    run_available(events.writeStream.option("checkpointLocation", f"{run_dir}/checkpoint")
+                  .foreachBatch(apply))
     blocks = read_batches(spark, f"{run_dir}/blocks")
     if blocks is None:
         return spark.createDataFrame(
             [], "key_type string, key string, window_start timestamp_ntz, strike int, "
                 "blocked_from timestamp_ntz, blocked_until timestamp_ntz")
-    return blocks.select("key_type", "key", "window_start", "strike", "blocked_from",
-                         "blocked_until")
+    return blocks.select(*BLOCK_COLUMNS)

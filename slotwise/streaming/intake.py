@@ -43,7 +43,12 @@ def hold_intake(spark: SparkSession, tables_dir: str, run_dir: str | None = None
                                                         F.col("remote_address"))))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        verdicts, holds = ch.place_holds(batch, blocks, policy)
+        # Keep the batch's input once; the rest of the batch works from this copy.
+        batch.write.mode("overwrite").parquet(f"{run_dir}/input/batch_id={batch_id}")
+        requests_in = spark.read.parquet(f"{run_dir}/input/batch_id={batch_id}")
+        if requests_in.isEmpty():
+            return
+        verdicts, holds = ch.place_holds(requests_in, blocks, policy)
         verdicts.write.mode("overwrite").parquet(f"{run_dir}/verdicts/batch_id={batch_id}")
         holds.write.mode("overwrite").parquet(f"{run_dir}/new_bookings/batch_id={batch_id}")
 

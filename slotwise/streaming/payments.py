@@ -17,6 +17,7 @@ from slotwise.operators import outbox as ob
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.session import new_run_dir
 from slotwise.sources import Tables
+from slotwise.sources.schemas import SCHEMAS
 from slotwise.streaming.feeds import read_batches, read_feed, run_available
 
 VERDICT_SCHEMA = ("command_id bigint, booking_id string, verdict string, revived boolean, "
@@ -43,11 +44,17 @@ def payment_confirmation(spark: SparkSession, tables_dir: str, run_dir: str | No
               .dropDuplicatesWithinWatermark(["command_id"]).drop("_wts"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        # Keep the batch's input once; the rest of the batch works from this copy.
+        batch.write.mode("overwrite").parquet(f"{run_dir}/input/batch_id={batch_id}")
+        events_in = spark.read.schema(SCHEMAS["payment_events"]).parquet(
+            f"{run_dir}/input/batch_id={batch_id}")
+        if events_in.isEmpty():
+            return
         prior = read_batches(spark, f"{run_dir}/confirmations", CONFIRMATION_SCHEMA +
                              ", batch_id int")
         if prior is not None:
             prior = prior.where(F.col("batch_id") < batch_id)
-        result = ch.confirm_payments(batch, t.payments, t.bookings, policy, prior)
+        result = ch.confirm_payments(events_in, t.payments, t.bookings, policy, prior)
         for name, df in (("verdicts", result.verdicts),
                          ("confirmations", result.appends["confirmations"]),
                          ("booking_status_logs", result.appends["booking_status_logs"])):
