@@ -513,3 +513,31 @@ def upsert_users(users: DataFrame, commands: DataFrame,
                        utrim(F.col("_new_phone")).alias("phone"), "role", "created_at"))
     out = replace_rows(users, conform(changed, "users")).unionByName(conform(new, "users"))
     return ChangeResult(verdicts, {"users": out})
+
+
+def delete_staff(users: DataFrame, bookings: DataFrame, logs: DataFrame, audit_logs: DataFrame,
+                 commands: DataFrame, policy: Policy = DEFAULT_POLICY) -> ChangeResult:
+    """Delete staff accounts by id.  Refused for the actor's own account, for
+    accounts that are not staff, and for accounts other rows still refer to
+    (bookings, status logs, audit rows); those are reported, not failed.
+
+    ``commands``: command_id, user_id, actor_id.
+    """
+    refs = (bookings.select(F.col("user_id").alias("ref"))
+            .unionByName(bookings.select(F.col("updated_by").alias("ref")))
+            .unionByName(logs.select(F.col("changed_by").alias("ref")))
+            .unionByName(audit_logs.select(F.col("user_id").alias("ref")))
+            .where(F.col("ref").isNotNull())
+            .groupBy("ref").agg(F.count(F.lit(1)).alias("referencing")))
+    u = users.select(F.col("id").alias("user_id"), "role").dropDuplicates(["user_id"])
+    c = (commands.join(u, "user_id", "left")
+         .join(refs, F.col("user_id") == F.col("ref"), "left").drop("ref"))
+    n = F.coalesce(F.col("referencing"), F.lit(0)).cast("bigint")
+    reason = (F.when(F.col("user_id") == F.col("actor_id"), F.lit("own_account"))
+              .when(~F.coalesce(F.col("role").isin(*policy.staff_roles), F.lit(False)),
+                    F.lit("not_staff"))
+              .when(n > 0, F.lit("referenced")))
+    c = c.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    verdicts = c.select("command_id", "user_id", "accepted", "reason", n.alias("referencing"))
+    gone = verdicts.where("accepted").select(F.col("user_id").alias("id"))
+    return ChangeResult(verdicts, {"users": users.join(gone, "id", "left_anti")})

@@ -108,6 +108,17 @@ def apply_account_changes(spark: SparkSession, tables_dir: str, commands: DataFr
     return result.verdicts
 
 
+def apply_staff_deletions(spark: SparkSession, tables_dir: str, commands: DataFrame,
+                          output_dir: str | None = None,
+                          policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Staff account deletions; referenced accounts and the actor's own are refused."""
+    t = Tables(spark, tables_dir)
+    result = adm.delete_staff(t.users, t.bookings, t.booking_status_logs, t.audit_logs,
+                              commands, policy)
+    write_result(result, output_dir)
+    return result.verdicts
+
+
 def snapshot_ingest(spark: SparkSession, tables_dir: str,
                     output_dir: str | None = None) -> DataFrame:
     """Ingest the nine table exports of ``tables_dir``: typed tables partitioned

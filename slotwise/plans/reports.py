@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slotwise.operators import enrich, reports as rp
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.sources import Tables
-from slotwise.sources.sinks import write_table
+from slotwise.sources.sinks import export_json, write_table
 
 
 def booking_details(spark: SparkSession, tables_dir: str,
@@ -170,10 +170,17 @@ def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.table_row_counts({n: t.get(n) for n in names})
 
 
-def service_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Active services with their active variants nested by price."""
+def service_catalog(spark: SparkSession, tables_dir: str,
+                    output_dir: str | None = None) -> DataFrame:
+    """Active services with their active variants nested by price.
+
+    With ``output_dir`` the catalog is also exported as JSON lines, variants
+    nested, for the storefront."""
     t = Tables(spark, tables_dir)
-    return rp.service_catalog(t.services, t.service_variants)
+    out = rp.service_catalog(t.services, t.service_variants)
+    if output_dir:
+        export_json(out, output_dir)
+    return out
 
 
 def payment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

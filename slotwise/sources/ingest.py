@@ -13,6 +13,8 @@ same tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,13 +77,16 @@ def snapshot_ingest(spark: SparkSession, exports: dict[str, list[str]],
     """Ingest every table in ``exports`` (table name -> export paths) into
     ``output_dir`` and return the load report (also written to
     ``<output_dir>/load_report``)."""
-    for table, paths in exports.items():
-        ingest_table(spark, paths, table, output_dir)
-    rows = []
-    for table in exports:
+    def load(table: str) -> tuple[str, int, int, int]:
+        ingest_table(spark, exports[table], table, output_dir)
         written = spark.read.parquet(f"{output_dir}/tables/{table}").count()
         quarantined = spark.read.parquet(f"{output_dir}/quarantine/{table}").count()
-        rows.append((table, written + quarantined, written, quarantined))
+        return table, written + quarantined, written, quarantined
+
+    # The tables are independent, so their jobs are submitted side by side and
+    # share the cluster instead of queueing one table behind another.
+    with ThreadPoolExecutor(max_workers=max(1, len(exports))) as pool:
+        rows = list(pool.map(load, list(exports)))
     report = spark.createDataFrame(
         rows, "table_name string, rows_read bigint, rows_written bigint, rows_quarantined bigint")
     report.coalesce(1).write.mode("overwrite").parquet(f"{output_dir}/load_report")

@@ -255,3 +255,21 @@ def test_capacity_requests_follow_the_rule_order(spark):
     assert got == {1: "OK", 2: "LOW_STAFF", 3: "OK", 4: "BELOW_CONFIRMED", 5: "PAST_DATE",
                    6: "REQUIRED"}
     assert res.tables["availability"].count() == 3
+
+
+def test_staff_deletion_refuses_own_and_referenced_accounts(spark):
+    users = conform(spark.createDataFrame(
+        [("a1", "admin"), ("s1", "staff"), ("s2", "staff"), ("c1", "customer")],
+        "id string, role string"), "users")
+    b = conform(spark.createDataFrame([("b1", "c1", "s1")],
+                                      "id string, user_id string, updated_by string"), "bookings")
+    logs = conform(spark.createDataFrame([], "id string"), "booking_status_logs")
+    audits = conform(spark.createDataFrame([], "id string"), "audit_logs")
+    cmds = spark.createDataFrame([(1, "a1", "a1"), (2, "s1", "a1"), (3, "s2", "a1"),
+                                  (4, "c1", "a1"), (5, "zz", "a1")],
+                                 "command_id long, user_id string, actor_id string")
+    res = admin.delete_staff(users, b, logs, audits, cmds)
+    got = {r.command_id: (r.accepted, r.reason) for r in res.verdicts.collect()}
+    assert got == {1: (False, "own_account"), 2: (False, "referenced"), 3: (True, None),
+                   4: (False, "not_staff"), 5: (False, "not_staff")}
+    assert sorted(r.id for r in res.tables["users"].collect()) == ["a1", "c1", "s1"]
