@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.operators.joins import latest_per_key, small
+from slotwise.operators.joins import latest_per_key, left_join_nullable, small
 
 
 def micros(ts: Column) -> Column:
@@ -70,8 +70,9 @@ def booking_details(bookings: DataFrame, users: DataFrame, services: DataFrame,
     b = bookings.select(F.col("id").alias("booking_id"), "reference_code", "booking_status",
                         "status", "user_id", "service_id", "variant_id", "availability_id",
                         "created_at")
-    out = (b.join(u, "user_id", "left").join(s, "service_id", "left")
-           .join(v, "variant_id", "left").join(a, "availability_id", "left")
+    b = left_join_nullable(b, u, "user_id", "booking_id")
+    b = left_join_nullable(b, a, "availability_id", "booking_id")
+    out = (b.join(s, "service_id", "left").join(v, "variant_id", "left")
            .join(p, "booking_id", "left"))
     return out.select("booking_id", "reference_code", "booking_status", "status", "user_name",
                       "user_email", "service_name", "variant_name", "slot_date", "capacity",

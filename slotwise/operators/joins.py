@@ -43,3 +43,18 @@ def earliest_per_key(df: DataFrame, key: str, order: list[str], cols: list[str],
     payload = F.struct(*[F.col(c).alias(c) for c in cols])
     picked = df.groupBy(key).agg(F.min_by(payload, order_key).alias("_p"))
     return picked.select(F.col(key), *[F.col(f"_p.{c}").alias(prefix + c) for c in cols])
+
+
+def left_join_nullable(left: DataFrame, right: DataFrame, key: str, salt: str) -> DataFrame:
+    """``left`` left-joined to ``right`` on ``key``, where ``key`` is often null on
+    the left (guest bookings have no account, some bookings no slot).
+
+    A plain shuffle join sends every null key to the same task.  Here a null
+    key is replaced, for the join only, by a value built from the row's own
+    unique ``salt`` column that can never match, so those rows spread over
+    all tasks and come out with null right-hand columns as before.
+    """
+    lk = F.coalesce(F.col(key), F.concat(F.lit("\u0000"), F.col(salt).cast("string")))
+    r = right.withColumnRenamed(key, "_join_rk")
+    out = left.withColumn("_join_lk", lk).join(r, F.col("_join_lk") == F.col("_join_rk"), "left")
+    return out.drop("_join_lk", "_join_rk")

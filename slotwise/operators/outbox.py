@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from slotwise.functions import codes
 from slotwise.functions.contacts import client_address, prefer_guest
 from slotwise.operators.enrich import catalog_names, latest_payment, slot_dates
+from slotwise.operators.joins import left_join_nullable
 from slotwise.policy import DEFAULT_POLICY, Policy
 
 # Placeholder printed on a slip for missing text.
@@ -29,9 +30,10 @@ def booking_slips(bookings: DataFrame, users: DataFrame, services: DataFrame,
     lp = latest_payment(payments, ["amount", "amount_paid", "remaining_balance"])
     s, v = catalog_names(services, variants)
     u = users.select(F.col("id").alias("user_id"), F.col("name").alias("_user_name"))
-    b = (bookings.where(F.col("booking_status") == "confirmed")
-         .join(u, "user_id", "left").join(s, "service_id", "left").join(v, "variant_id", "left")
-         .join(slot_dates(availability), "availability_id", "left")
+    b = bookings.where(F.col("booking_status") == "confirmed")
+    b = left_join_nullable(b, u, "user_id", "id")
+    b = left_join_nullable(b, slot_dates(availability), "availability_id", "id")
+    b = (b.join(s, "service_id", "left").join(v, "variant_id", "left")
          .join(lp.withColumnRenamed("booking_id", "id"), "id", "left"))
     zero = F.lit(0).cast(T.DecimalType(10, 2))
     return b.select(
@@ -59,9 +61,10 @@ def notification_outbox(logs: DataFrame, bookings: DataFrame, users: DataFrame,
     u = users.select(F.col("id").alias("user_id"), F.col("name").alias("_un"),
                      F.col("email").alias("_ue"))
     s, v = catalog_names(services, variants)
-    b = (bookings.select(F.col("id").alias("booking_id"), "user_id", "service_id", "variant_id",
-                         "guest_name", "guest_email", "reference_code", "queue_number")
-         .join(u, "user_id", "left").join(s, "service_id", "left").join(v, "variant_id", "left"))
+    b = bookings.select(F.col("id").alias("booking_id"), "user_id", "service_id", "variant_id",
+                        "guest_name", "guest_email", "reference_code", "queue_number")
+    b = left_join_nullable(b, u, "user_id", "booking_id")
+    b = b.join(s, "service_id", "left").join(v, "variant_id", "left")
 
     def guest_or(guest, account):
         return F.when(guest.isNull() | (guest == F.lit("")), account).otherwise(guest)

@@ -19,7 +19,8 @@ from slotwise.functions import display
 from slotwise.functions.contacts import prefer_guest
 from slotwise.operators.enrich import (catalog_names, latest_payment, slot_dates,
                                        with_user_name)
-from slotwise.operators.joins import earliest_per_key, latest_per_key, small
+from slotwise.operators.joins import (earliest_per_key, latest_per_key, left_join_nullable,
+                                      small)
 from slotwise.operators.positions import positions
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.session import date_lit, ts_lit
@@ -44,7 +45,7 @@ def booking_days(bookings: DataFrame, availability: DataFrame) -> DataFrame:
     date when the booking has no slot.  Bookings pointing at a missing slot get
     no day and are dropped."""
     b = confirmed(bookings)
-    joined = b.join(slot_dates(availability), "availability_id", "left")
+    joined = left_join_nullable(b, slot_dates(availability), "availability_id", "id")
     day = F.when(F.col("availability_id").isNull(), F.to_date("created_at")).otherwise(
         F.col("slot_date"))
     return joined.withColumn("day", day).where(F.col("day").isNotNull())
@@ -571,7 +572,7 @@ def arrival_blocks(bookings: DataFrame, availability: DataFrame,
                    policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Recommended arrival block of each confirmed booking."""
     a = availability.select(F.col("id").alias("availability_id"), "capacity")
-    b = confirmed(bookings).join(a, "availability_id", "left")
+    b = left_join_nullable(confirmed(bookings), a, "availability_id", "id")
     used = display.arrival_capacity(F.col("capacity"), policy)
     b = b.withColumn("capacity_used", used.cast("int"))
     block, time = display.arrival_block(F.col("queue_number"), F.col("capacity_used"))
@@ -590,7 +591,7 @@ def resolve_contacts(bookings: DataFrame, users: DataFrame) -> DataFrame:
     """Each booking's contact: the guest's entry, falling back to the account's."""
     u = users.select(F.col("id").alias("user_id"), F.col("name").alias("_un"),
                      F.col("email").alias("_ue"), F.col("phone").alias("_up"))
-    b = bookings.join(u, "user_id", "left")
+    b = left_join_nullable(bookings, u, "user_id", "id")
     return b.select(F.col("id").alias("booking_id"),
                     prefer_guest(F.col("guest_name"), F.col("_un")).alias("contact_name"),
                     prefer_guest(F.col("guest_email"), F.col("_ue")).alias("contact_email"),
