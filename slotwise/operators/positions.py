@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotwise.operators.joins import small
 from slotwise.session import cut_lineage
 
 
@@ -47,7 +48,9 @@ def positions(df: DataFrame, order: list[Column | str], by: list[str] | None = N
         "_pos_first", "_pos_before")
     cond = [F.col("_pos_task") == F.col("_pos_task_r")] + [
         F.col(c).eqNullSafe(F.col(f"_pos_by{i}")) for i, c in enumerate(by)]
-    joined = tagged.join(renamed, on=cond, how="inner")
+    # The offsets hold one row per (task, group) pair; they are broadcast when
+    # that is small (always without groups), so the tagged rows are not shuffled again.
+    joined = tagged.join(small(renamed), on=cond, how="inner")
     return joined.select(
         *[F.col(c) for c in df.columns],
         (F.col("_pos_before") + F.col("_pos_row") - F.col("_pos_first") + F.lit(1))
