@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotwise.operators.joins import small
-from slotwise.session import cut_lineage
 
 
 def _sort_col(spec: Column | str) -> Column:
@@ -32,9 +30,10 @@ def positions(df: DataFrame, order: list[Column | str], by: list[str] | None = N
     tagged = (df.orderBy(*sort_cols)
               .withColumn("_pos_task", F.spark_partition_id())
               .withColumn("_pos_row", F.monotonically_increasing_id()))
-    # The numbering below reads the tagged rows twice; materialize them once so
-    # both reads see the same task assignment.
-    tagged = cut_lineage(tagged)
+    # The numbering below reads the tagged rows twice within one query.  Both
+    # reads share the one sort exchange (Spark reuses identical exchanges), and
+    # the order ends with a unique column, so every row gets the same task and
+    # the same place in it on both reads, also after a task retry.
     per_task = tagged.groupBy("_pos_task", *by).agg(
         F.min("_pos_row").alias("_pos_first"), F.count(F.lit(1)).alias("_pos_n"))
     w = Window.partitionBy(*[F.col(c) for c in by]).orderBy("_pos_task").rowsBetween(
@@ -48,9 +47,12 @@ def positions(df: DataFrame, order: list[Column | str], by: list[str] | None = N
         "_pos_first", "_pos_before")
     cond = [F.col("_pos_task") == F.col("_pos_task_r")] + [
         F.col(c).eqNullSafe(F.col(f"_pos_by{i}")) for i, c in enumerate(by)]
-    # The offsets hold one row per (task, group) pair; they are broadcast when
-    # that is small (always without groups), so the tagged rows are not shuffled again.
-    joined = tagged.join(small(renamed), on=cond, how="inner")
+    # The offsets hold one row per (task, group) pair.  Without groups that is one
+    # row per task and is always broadcast; with groups, adaptive execution
+    # broadcasts it when its measured size is small and shuffles otherwise.
+    # Keeping the whole numbering in one query lets both reads of ``tagged``
+    # share the same sort stage.
+    joined = tagged.join(F.broadcast(renamed) if not by else renamed, on=cond, how="inner")
     return joined.select(
         *[F.col(c) for c in df.columns],
         (F.col("_pos_before") + F.col("_pos_row") - F.col("_pos_first") + F.lit(1))
