@@ -25,7 +25,7 @@ from slotwise.operators.changes import (MONEY, ChangeResult, audit_rows, conform
 from slotwise.operators.joins import earliest_per_key, latest_per_key, small
 from slotwise.operators.positions import positions
 from slotwise.policy import DEFAULT_POLICY, Policy
-from slotwise.session import date_lit, ts_lit
+from slotwise.session import cut_lineage, date_lit, ts_lit
 
 GUEST_FIELDS = ["guest_name", "guest_email", "guest_phone", "motorcycle_plate",
                 "motorcycle_model", "motorcycle_color", "motorcycle_description"]
@@ -64,7 +64,8 @@ def _walkins(availability: DataFrame, bookings: DataFrame, services: DataFrame,
         over = over & (F.col("date") == today)
     reason = F.when(no_slot, F.lit("no_slot")).when(over, F.lit("full"))
     c = c.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
-    return c, slots
+    # Verdicts, new bookings, payments and logs all read the ranked commands.
+    return cut_lineage(c), slots
 
 
 def staff_walkins(availability: DataFrame, bookings: DataFrame, services: DataFrame,

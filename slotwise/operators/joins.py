@@ -15,10 +15,17 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
+# Size checks already made, by the plan's semantic hash: the same dimension
+# read from the same snapshot is counted once per process.
+_checked: dict[tuple[int, int], bool] = {}
+
+
 def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` with a broadcast hint when it has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.semanticHash(), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _checked[key] else df
 
 
 def latest_per_key(df: DataFrame, key: str, order: list[str], cols: list[str],
