@@ -271,33 +271,28 @@ def staff_directory(users: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
 
 
 def variant_list(variants: DataFrame) -> DataFrame:
-    """Variants of each service by price: all (admin) and active only (staff).
-
-    The variant catalog is a small dimension, so a per-service window is used.
-    """
-    w = Window.partitionBy("service_id").orderBy(F.col("price").asc_nulls_last(),
-                                                 F.col("id").asc())
-    active = F.coalesce(F.col("is_active"), F.lit(False))
-    ws = Window.partitionBy("service_id", active).orderBy(F.col("price").asc_nulls_last(),
-                                                          F.col("id").asc())
-    return variants.select(
-        F.col("id").alias("variant_id"), "service_id", "name", "price", "duration_hours",
-        "is_active",
-        F.row_number().over(w).alias("admin_rank"),
-        F.when(active, F.row_number().over(ws)).alias("staff_rank"))
+    """Variants of each service by price: all (admin) and active only (staff)."""
+    v = variants.select(F.col("id").alias("variant_id"), "service_id", "name", "price",
+                        "duration_hours", "is_active")
+    order = [F.col("price").asc_nulls_last(), F.col("variant_id").asc()]
+    ranked = positions(v, order, by=["service_id"], name="admin_rank")
+    active = ranked.where(F.coalesce(F.col("is_active"), F.lit(False)))
+    staff = positions(active, order, by=["service_id"], name="staff_rank").select(
+        "variant_id", "staff_rank")
+    out = ranked.join(staff, "variant_id", "left")
+    return out.select("variant_id", "service_id", "name", "price", "duration_hours", "is_active",
+                      F.col("admin_rank").cast("int"), F.col("staff_rank").cast("int"))
 
 
 def closure_list(closed_dates: DataFrame) -> DataFrame:
-    """Closures newest first, labelled with the weekday name or the date.
-
-    Closures are a handful of rows per shop, so one ordered window is used.
-    """
+    """Closures newest first, labelled with the weekday name or the date."""
     label = F.when(F.col("type") == "recurring", display.weekday_name(F.col("day_of_week"))) \
         .otherwise(F.date_format("date", "yyyy-MM-dd"))
-    w = Window.orderBy(F.col("created_at").desc_nulls_last(), F.col("id").asc())
-    return closed_dates.select(F.col("id").alias("closure_id"), "type", "day_of_week", "date",
-                               "reason", label.alias("label"),
-                               F.row_number().over(w).alias("position"))
+    rows = closed_dates.select(F.col("id").alias("closure_id"), "type", "day_of_week", "date",
+                               "reason", label.alias("label"), "created_at")
+    out = positions(rows, [F.col("created_at").desc_nulls_last(), F.col("closure_id").asc()])
+    return out.select("closure_id", "type", "day_of_week", "date", "reason", "label",
+                      F.col("position").cast("int"))
 
 
 def service_catalog(services: DataFrame, variants: DataFrame) -> DataFrame:
