@@ -25,7 +25,7 @@ from slotwise.operators.changes import (MONEY, ChangeResult, audit_rows, conform
 from slotwise.operators.joins import earliest_per_key, latest_per_key, small
 from slotwise.operators.positions import positions
 from slotwise.policy import DEFAULT_POLICY, Policy
-from slotwise.session import cut_lineage, date_lit, ts_lit
+from slotwise.session import cut_lineage, date_lit
 
 GUEST_FIELDS = ["guest_name", "guest_email", "guest_phone", "motorcycle_plate",
                 "motorcycle_model", "motorcycle_color", "motorcycle_description"]

@@ -19,8 +19,7 @@ from slotwise.functions import display
 from slotwise.functions.contacts import prefer_guest
 from slotwise.operators.enrich import (catalog_names, latest_payment, slot_dates,
                                        with_user_name)
-from slotwise.operators.joins import (earliest_per_key, latest_per_key, left_join_nullable,
-                                      small)
+from slotwise.operators.joins import earliest_per_key, left_join_nullable, small
 from slotwise.operators.positions import positions
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.session import date_lit, ts_lit

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from slotwise.operators import abuse as ab
 from slotwise.policy import DEFAULT_POLICY, Policy

@@ -3,8 +3,6 @@
 import datetime as dt
 from decimal import Decimal as D
 
-from pyspark.sql import functions as F
-
 from slotwise.operators import abuse, admin, capacity, changes, quality, reports
 from slotwise.operators.changes import conform
 

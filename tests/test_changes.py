@@ -1,7 +1,6 @@
 """Table changes on small made-up snapshots, against sequential models."""
 
 import datetime as dt
-import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
