@@ -107,3 +107,18 @@ def test_payment_confirmation_stream_equals_batch_and_replay_only_repeats(spark)
     assert len(pairs) == new.count()
     for first, verdict in pairs:
         assert verdict == ("repeat" if first in ("confirmed", "repeat") else first)
+
+
+def test_hold_intake_restart_neither_loses_nor_repeats_commands(spark):
+    feed = tempfile.mkdtemp(prefix="feed-")
+    run = tempfile.mkdtemp(prefix="run-")
+    staging = tempfile.mkdtemp(prefix="staging-")
+    paths = split_feed("hold_requests", "odd", 3, staging)
+    os.link(paths[0], os.path.join(feed, os.path.basename(paths[0])))
+    first = hold_intake(spark, tables("odd"), run_dir=run, feed_dir=feed).count()
+    for p in paths[1:]:
+        os.link(p, os.path.join(feed, os.path.basename(p)))
+    got = hold_intake(spark, tables("odd"), run_dir=run, feed_dir=feed)
+    assert 0 < first < got.count()
+    assert got.select("command_id").distinct().count() == got.count()
+    assert same(got, plans.hold_intake_batch(spark, tables("odd")))
