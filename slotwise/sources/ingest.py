@@ -64,6 +64,7 @@ def ingest_table(spark: SparkSession, paths: list[str], table: str, output_dir:
     good = typed.where(F.col("_rule").isNull()).drop("_rule")
     bad = typed.where(F.col("_rule").isNotNull())
     (good.withColumn("month", F.date_format(F.col(MONTH_OF[table]), "yyyy-MM"))
+     .sortWithinPartitions("month")
      .write.mode("overwrite").partitionBy("month").parquet(f"{output_dir}/tables/{table}"))
     (bad.select(F.lit(table).alias("table_name"), F.col("_rule").alias("rule"),
                 F.col("id").alias("row_id"),

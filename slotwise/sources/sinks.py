@@ -20,6 +20,10 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
     if partition_by_month_of:
         df = df.withColumn("month", F.date_format(F.col(partition_by_month_of), "yyyy-MM"))
         parts.append("month")
+    if parts:
+        # Each task then writes one partition folder at a time instead of keeping
+        # a file open per folder it holds rows for.
+        df = df.sortWithinPartitions(*parts)
     writer = df.write.mode(mode)
     if parts:
         writer = writer.partitionBy(*parts)
