@@ -420,7 +420,8 @@ def confirm_payments(events: DataFrame, payments: DataFrame, bookings: DataFrame
         F.col("ts").alias("confirmed_at"), "command_id")
     return ChangeResult(verdicts, {"bookings": replace_rows(bookings, new_b),
                                    "payments": replace_rows(payments, new_p)},
-                        {"booking_status_logs": logs, "confirmations": confirmations})
+                        {"booking_status_logs": logs, "confirmations": confirmations,
+                         "booking_changes": new_b, "payment_changes": new_p})
 
 
 # ---------------------------------------------------------------- staff steps

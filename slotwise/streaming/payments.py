@@ -32,9 +32,10 @@ def payment_confirmation(spark: SparkSession, tables_dir: str, run_dir: str | No
                          watermark: str = "1 day", policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Apply the gateway callbacks available now; returns every verdict so far.
 
-    Per micro-batch it writes verdicts, confirmations, 'confirmed' status logs
-    and confirmation messages under ``run_dir``.  ``confirmed_snapshot`` turns
-    the confirmations into the new bookings and payments tables.
+    Per micro-batch it writes verdicts, confirmations, the changed booking and
+    payment rows, 'confirmed' status logs and confirmation messages under
+    ``run_dir``.  ``confirmed_snapshot`` applies all confirmations to a
+    snapshot to give the new bookings and payments tables.
     """
     run_dir = run_dir or new_run_dir(spark, "payment_confirmation")
     t = Tables(spark, tables_dir)
@@ -57,7 +58,9 @@ def payment_confirmation(spark: SparkSession, tables_dir: str, run_dir: str | No
         result = ch.confirm_payments(events_in, t.payments, t.bookings, policy, prior)
         for name, df in (("verdicts", result.verdicts),
                          ("confirmations", result.appends["confirmations"]),
-                         ("booking_status_logs", result.appends["booking_status_logs"])):
+                         ("booking_status_logs", result.appends["booking_status_logs"]),
+                         ("booking_changes", result.appends["booking_changes"]),
+                         ("payment_changes", result.appends["payment_changes"])):
             df.write.mode("overwrite").parquet(f"{run_dir}/{name}/batch_id={batch_id}")
         msgs = ob.notification_outbox(result.appends["booking_status_logs"], t.bookings, t.users,
                                       t.services, t.service_variants)

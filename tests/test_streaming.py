@@ -8,6 +8,7 @@ import tempfile
 import pyarrow as pa
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 import pytest
 
 import slotwise.plans as plans
@@ -122,3 +123,19 @@ def test_hold_intake_restart_neither_loses_nor_repeats_commands(spark):
     assert 0 < first < got.count()
     assert got.select("command_id").distinct().count() == got.count()
     assert same(got, plans.hold_intake_batch(spark, tables("odd")))
+
+
+def test_confirmations_update_the_snapshot(spark):
+    from slotwise.sources import Tables
+    from slotwise.streaming.payments import confirmed_snapshot
+    run = tempfile.mkdtemp(prefix="run-")
+    verdicts = payment_confirmation(spark, tables(), run_dir=run)
+    conf = spark.read.parquet(f"{run}/confirmations")
+    t = Tables(spark, tables())
+    bookings, payments_ = confirmed_snapshot(t.bookings, t.payments, conf)
+    ids = conf.select(F.col("booking_id").alias("id"))
+    assert conf.count() == verdicts.where(F.col("verdict") == "confirmed").count()
+    assert bookings.count() == t.bookings.count()
+    assert bookings.join(ids, "id").where(F.col("booking_status") != "confirmed").count() == 0
+    paid = payments_.join(conf.select("booking_id"), "booking_id")
+    assert paid.where(F.col("status") != "paid").count() == 0
