@@ -36,3 +36,24 @@ def test_positions_do_not_depend_on_partition_count(spark):
     a = positions(df.repartition(1), [F.col("id")], by=["g"])
     b = positions(df.repartition(13), [F.col("id")], by=["g"])
     assert a.exceptAll(b).count() == 0
+
+
+def test_positions_with_shuffled_offsets(spark):
+    """Without broadcasts the offsets are joined by shuffle; the result is the same."""
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    old = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        df = spark.createDataFrame([(i % 5 if i % 4 else 0, i) for i in range(4000)],
+                                   "g int, id int").repartition(9)
+        got = positions(df, [F.col("id").desc()], by=["g"])
+        w = Window.partitionBy("g").orderBy(F.col("id").desc())
+        want = df.withColumn("position", F.row_number().over(w).cast("bigint"))
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
