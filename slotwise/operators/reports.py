@@ -605,3 +605,25 @@ def display_fields(bookings: DataFrame, payments: DataFrame, availability: DataF
                     display.long_date_text(F.col("slot_date")).alias("date_text"),
                     display.service_label(F.col("service_name"), F.col("variant_name"))
                     .alias("service_label"))
+
+
+def booking_funnel(bookings: DataFrame) -> DataFrame:
+    """Per service and month of creation: holds taken and how they ended.
+
+    Counts every booking row (holds, expired holds, confirmed bookings) and the
+    share of them that got confirmed; a single aggregation pass with map-side
+    combining.
+    """
+    bs, st = F.col("booking_status"), F.col("status")
+    confirmed_ = bs == "confirmed"
+    out = (bookings.withColumn("month", F.trunc(F.to_date("created_at"), "month"))
+           .groupBy("service_id", "month")
+           .agg(F.count(F.lit(1)).alias("bookings"),
+                F.count_if(bs == "locked").alias("held"),
+                F.count_if(bs == "expired").alias("expired"),
+                F.count_if(confirmed_).alias("confirmed"),
+                F.count_if(confirmed_ & (st == "cancelled")).alias("cancelled"),
+                F.count_if(confirmed_ & (st == "picked_up")).alias("picked_up"),
+                F.count_if(F.coalesce(F.col("is_walkin"), F.lit(False))).alias("walkins")))
+    return out.withColumn("confirm_rate",
+                          F.col("confirmed").cast("double") / F.col("bookings").cast("double"))

@@ -244,5 +244,10 @@ def display_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
                              t.service_variants)
 
 
+def booking_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per service and month: holds taken, expired, confirmed, cancelled and picked up."""
+    return rp.booking_funnel(Tables(spark, tables_dir).bookings)
+
+
 __all__ = [n for n, f in list(globals().items())
            if callable(f) and getattr(f, "__module__", None) == __name__]
