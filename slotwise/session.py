@@ -16,12 +16,20 @@ from pyspark.sql import types as T
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder configured for checkpoints; raises if none is set."""
+    """The shared folder for checkpoints and intermediate tables.
+
+    ``spark.checkpoint.dir`` as the cluster names it; else the checkpoint folder
+    already set on the context; else a ``checkpoints`` folder inside the
+    session's warehouse folder, the cluster's shared table location.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for checkpoints"
-        )
+        root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("no shared folder configured: set spark.checkpoint.dir")
+        root = f"{warehouse.rstrip('/')}/checkpoints"
     return root.rstrip("/")
 
 
