@@ -149,12 +149,13 @@ def _chain_members(ev: DataFrame) -> DataFrame:
         reached = (flags.where("member").join(jump, ids)
                    .select(*KEY, F.col("target").alias("command_id")).distinct()
                    .withColumn("hit", F.lit(True)))
-        step = flags.join(reached, ids, "left")
-        added = step.where(~F.col("member") & F.col("hit").isNotNull())
-        if added.isEmpty():
-            return flags.where("member").select(*ids)
-        flags = cut_lineage(step.select(
-            *ids, (F.col("member") | F.col("hit").isNotNull()).alias("member")))
+        step = flags.join(reached, ids, "left").select(
+            *ids, (F.col("member") | F.col("hit").isNotNull()).alias("member"),
+            (~F.col("member") & F.col("hit").isNotNull()).alias("added"))
+        step = cut_lineage(step)
+        if step.where("added").isEmpty():
+            return step.where("member").select(*ids)
+        flags = step.drop("added")
         ahead = jump.select(*KEY, F.col("command_id").alias("target"),
                             F.col("target").alias("target2"))
         jump = cut_lineage(jump.join(ahead, KEY + ["target"]).select(
