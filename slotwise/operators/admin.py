@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +23,7 @@ from slotwise.operators.capacity import assign_queue_numbers, slot_counts
 from slotwise.operators.changes import (MONEY, ChangeResult, audit_rows, conform, derived_id,
                                         price_of_booking, replace_rows, status_log_rows)
 from slotwise.operators.joins import earliest_per_key, latest_per_key, small
-from slotwise.operators.positions import positions
+from slotwise.operators.positions import positions, running_sums
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.session import cut_lineage, date_lit
 
@@ -191,7 +191,8 @@ def bulk_reschedule(bookings: DataFrame, availability: DataFrame, users: DataFra
     ``commands``: command_id, ts, booking_ids (array), service_id, new_date,
     actor_id.  Eligible members are confirmed and neither cancelled nor picked
     up.  Groups aimed at one slot are judged in order against the room the slot
-    had before the batch with a running total, so the batch never overbooks.
+    had before the batch with a running total (``running_sums``, skew-safe), so
+    the batch never overbooks.
     Queue numbers are kept.  Reports requested, eligible, moved and notified
     (moved bookings with an email to write to).
     """
@@ -216,10 +217,9 @@ def bulk_reschedule(bookings: DataFrame, availability: DataFrame, users: DataFra
     slots = slots.join(room, "target_slot", "left").withColumn(
         "room", F.col("capacity") - F.coalesce(F.col("_taken"), F.lit(0)))
     c = commands.join(sizes, "command_id", "left").join(slots, ["service_id", "new_date"], "left")
-    # Commands aimed at one slot are few next to the bookings they move.
-    run = Window.partitionBy("target_slot").orderBy("ts", "command_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    c = c.withColumn("_running", F.sum("eligible").over(run))
+    c = running_sums(c.withColumn("_eligible", F.coalesce(F.col("eligible"), F.lit(0))),
+                     "_eligible", [F.col("ts").asc_nulls_first(), F.col("command_id").asc()],
+                     by=["target_slot"], name="_running")
     reason = (F.when(F.col("target_slot").isNull() | ~F.coalesce(F.col("is_open"), F.lit(False)),
                      F.lit("no_slot"))
               .when(F.col("eligible") == 0, F.lit("nothing_eligible"))

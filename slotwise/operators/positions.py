@@ -58,3 +58,31 @@ def positions(df: DataFrame, order: list[Column | str], by: list[str] | None = N
         (F.col("_pos_before") + F.col("_pos_row") - F.col("_pos_first") + F.lit(1))
         .cast("bigint").alias(name),
     )
+
+
+def running_sums(df: DataFrame, value: str, order: list[Column | str], by: list[str],
+                 name: str = "running") -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows of the same ``by`` group
+    up to and including this one, in ``order``.
+
+    Like ``positions``, the rows are sorted globally so a large group spans
+    many tasks.  Each task sums its own stretch of a group (a window over one
+    (task, group) stretch, never a whole group), and the totals of the
+    stretches in earlier tasks are added from a small per-(task, group) table.
+    """
+    sort_cols = [F.col(c).asc_nulls_first() for c in by] + [_sort_col(o) for o in order]
+    tagged = df.orderBy(*sort_cols).withColumn("_rs_task", F.spark_partition_id())
+    local = Window.partitionBy("_rs_task", *by).orderBy(*[_sort_col(o) for o in order]) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    tagged = tagged.withColumn("_rs_local", F.sum(value).over(local))
+    per_task = tagged.groupBy("_rs_task", *by).agg(F.sum(value).alias("_rs_total"))
+    w = Window.partitionBy(*[F.col(c) for c in by]).orderBy("_rs_task").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = per_task.select(
+        F.col("_rs_task").alias("_rs_task_r"), *[F.col(c).alias(f"_rs_by{i}") for i, c in enumerate(by)],
+        F.coalesce(F.sum("_rs_total").over(w), F.lit(0)).alias("_rs_before"))
+    cond = [F.col("_rs_task") == F.col("_rs_task_r")] + [
+        F.col(c).eqNullSafe(F.col(f"_rs_by{i}")) for i, c in enumerate(by)]
+    joined = tagged.join(offsets, on=cond, how="inner")
+    return joined.select(*[F.col(c) for c in df.columns],
+                         (F.col("_rs_before") + F.col("_rs_local")).alias(name))

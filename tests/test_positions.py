@@ -57,3 +57,13 @@ def test_positions_with_shuffled_offsets(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_running_sums_match_a_window_with_a_hot_group(spark):
+    from slotwise.operators.positions import running_sums
+    rows = [("hot" if i % 2 else f"g{i % 7}", i, (i * 37) % 11) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, id int, v int").repartition(6)
+    got = running_sums(df, "v", [F.col("id")], by=["g"])
+    w = Window.partitionBy("g").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.withColumn("running", F.sum("v").over(w))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
