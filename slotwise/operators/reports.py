@@ -627,3 +627,21 @@ def booking_funnel(bookings: DataFrame) -> DataFrame:
                 F.count_if(F.coalesce(F.col("is_walkin"), F.lit(False))).alias("walkins")))
     return out.withColumn("confirm_rate",
                           F.col("confirmed").cast("double") / F.col("bookings").cast("double"))
+
+
+def staff_workload(logs: DataFrame, users: DataFrame) -> DataFrame:
+    """Per staff member and day: the status steps they logged and the bookings
+    they touched.  System rows (no actor) are left out."""
+    st = F.col("status")
+    per = (logs.where(F.col("changed_by").isNotNull())
+           .withColumn("day", F.to_date("created_at"))
+           .groupBy(F.col("changed_by").alias("staff_id"), "day")
+           .agg(F.count(F.lit(1)).alias("steps"),
+                F.count_if(st == "confirmed").alias("confirmed"),
+                F.count_if(st == "in_progress").alias("started"),
+                F.count_if(st == "done").alias("finished"),
+                F.count_if(st == "picked_up").alias("picked_up"),
+                F.count_distinct("booking_id").alias("bookings")))
+    per = with_user_name(per, "staff_id", users, "staff_name")
+    return per.select("staff_id", "staff_name", "day", "steps", "confirmed", "started",
+                      "finished", "picked_up", "bookings")

@@ -249,5 +249,11 @@ def booking_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.booking_funnel(Tables(spark, tables_dir).bookings)
 
 
+def staff_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per staff member and day, the status steps they logged."""
+    t = Tables(spark, tables_dir)
+    return rp.staff_workload(t.booking_status_logs, t.users)
+
+
 __all__ = [n for n, f in list(globals().items())
            if callable(f) and getattr(f, "__module__", None) == __name__]
