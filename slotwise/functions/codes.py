@@ -29,8 +29,10 @@ def staff_walkin_code(booking_id: Column, policy: Policy = DEFAULT_POLICY) -> Co
 def admin_walkin_code(booking_id: Column, created_at: Column,
                       policy: Policy = DEFAULT_POLICY) -> Column:
     """Admin walk-in: prefix, the last 6 base-36 digits of the creation time in
-    milliseconds, then 3 base-36 digits drawn from a hash of the booking id."""
-    millis = F.unix_micros(created_at.cast("timestamp")) / F.lit(1000)
+    milliseconds, then 3 base-36 digits drawn from a hash of the booking id.  Without
+    a creation time all digits come from the id."""
+    millis = F.coalesce(F.unix_micros(created_at.cast("timestamp")) / F.lit(1000),
+                        F.pmod(F.xxhash64(booking_id), F.lit(36 ** 6)))
     clock36 = F.conv(F.floor(millis).cast("bigint").cast("string"), 10, 36)
     clock6 = F.lpad(F.substring(clock36, -6, 6), 6, "0")
     digest = F.sha2(F.concat(F.lit("admin-walkin:"), booking_id), 256)

@@ -228,27 +228,23 @@ def screen_requests(requests: DataFrame, blocks: DataFrame,
     else of its account, covers its time.
 
     ``requests`` has command_id, ts, client_ip and user_id; ``blocks`` has
-    key_type, key, blocked_from, blocked_until.  A block lasts less than
-    ``block_minutes`` past its start, so the covering blocks of a request are
-    found with an as-of lookup of the latest block start at or before the
-    request, inside (key, hour) cells: each block is copied into the at most
-    three cells its interval touches, and never paired with every request.
+    key_type, key, blocked_from, blocked_until.  Each block is copied into the
+    hours it touches, and a request finds the latest end among the blocks that
+    began before it in its own (key, hour) cell; requests and blocks are never
+    paired.
     """
     cell_us = 3600 * 1_000_000
-    per_block_cells = policy.block_minutes // 60 + 2
     b = blocks.select(*KEY, "blocked_from", "blocked_until")
     b = b.withColumn("_c0", _cell(F.col("blocked_from"), cell_us)).withColumn(
         "_c1", _cell(F.col("blocked_until"), cell_us))
     b = b.select(*KEY, "blocked_from", "blocked_until",
-                 F.explode(F.sequence(F.col("_c0"), F.least(
-                     F.col("_c1"), F.col("_c0") + per_block_cells))).alias("cell"))
+                 F.explode(F.sequence(F.col("_c0"), F.col("_c1"))).alias("cell"))
     r = requests.select("command_id", "ts", "client_ip", "user_id")
     probes = r.select("command_id", "ts",
                       F.inline(F.array(
                           F.struct(F.lit("ip").alias("key_type"), F.col("client_ip").alias("key")),
                           F.struct(F.lit("user").alias("key_type"), F.col("user_id").alias("key")))))
     probes = probes.where(F.col("key").isNotNull()).withColumn("cell", _cell(F.col("ts"), cell_us))
-    # The latest-ending covering block is the latest-starting one, as all last equally long.
     u = (probes.select(*KEY, "cell", "ts", F.lit(1).alias("kind"), "command_id",
                        F.lit(None).cast("timestamp_ntz").alias("blocked_until"))
          .unionByName(b.select(*KEY, "cell", F.col("blocked_from").alias("ts"),

@@ -22,7 +22,7 @@ from slotwise.operators import quality
 from slotwise.operators.capacity import assign_queue_numbers, slot_counts
 from slotwise.operators.changes import (MONEY, ChangeResult, audit_rows, conform, derived_id,
                                         price_of_booking, replace_rows, status_log_rows)
-from slotwise.operators.joins import earliest_per_key, latest_per_key, small
+from slotwise.operators.joins import earliest_per_key, latest_per_key
 from slotwise.operators.positions import positions, running_sums
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.session import cut_lineage, date_lit
@@ -183,6 +183,30 @@ def override_status(bookings: DataFrame, commands: DataFrame,
                         {"audit_logs": audits})
 
 
+def _fitting_groups(groups: DataFrame) -> DataFrame:
+    """``command_id`` of the groups that fit when each slot takes them in order of time.
+
+    A running total accepts all groups before the first that is too large for what is
+    left; groups too large by themselves drop out, and the rest is judged again.
+    Every round fills a place of each slot still in question, so there are at most as
+    many rounds as a slot has places.
+    """
+    accepted = None
+    pending = groups.where(F.col("eligible") <= F.col("room"))
+    while not pending.isEmpty():
+        judged = cut_lineage(running_sums(
+            pending, "eligible", [F.col("ts").asc_nulls_first(), F.col("command_id").asc()],
+            by=["target_slot"], name="_running"))
+        fit = judged.where(F.col("_running") <= F.col("room"))
+        accepted = fit.select("command_id") if accepted is None else accepted.unionByName(
+            fit.select("command_id"))
+        used = fit.groupBy("target_slot").agg(F.sum("eligible").alias("_used"))
+        pending = (judged.where(F.col("_running") > F.col("room")).join(used, "target_slot")
+                   .withColumn("room", F.col("room") - F.col("_used")).drop("_used", "_running")
+                   .where(F.col("eligible") <= F.col("room")))
+    return groups.select("command_id").limit(0) if accepted is None else accepted
+
+
 def bulk_reschedule(bookings: DataFrame, availability: DataFrame, users: DataFrame,
                     commands: DataFrame, policy: Policy = DEFAULT_POLICY) -> ChangeResult:
     """Move groups of bookings to an open slot of a new date when the whole
@@ -190,9 +214,9 @@ def bulk_reschedule(bookings: DataFrame, availability: DataFrame, users: DataFra
 
     ``commands``: command_id, ts, booking_ids (array), service_id, new_date,
     actor_id.  Eligible members are confirmed and neither cancelled nor picked
-    up.  Groups aimed at one slot are judged in order against the room the slot
-    had before the batch with a running total (``running_sums``, skew-safe), so
-    the batch never overbooks.
+    up.  Groups aimed at one slot are judged in order against the room that the
+    moves accepted before them leave, so the batch never overbooks and a refused
+    group takes no room.
     Queue numbers are kept.  Reports requested, eligible, moved and notified
     (moved bookings with an email to write to).
     """
@@ -217,13 +241,14 @@ def bulk_reschedule(bookings: DataFrame, availability: DataFrame, users: DataFra
     slots = slots.join(room, "target_slot", "left").withColumn(
         "room", F.col("capacity") - F.coalesce(F.col("_taken"), F.lit(0)))
     c = commands.join(sizes, "command_id", "left").join(slots, ["service_id", "new_date"], "left")
-    c = running_sums(c.withColumn("_eligible", F.coalesce(F.col("eligible"), F.lit(0))),
-                     "_eligible", [F.col("ts").asc_nulls_first(), F.col("command_id").asc()],
-                     by=["target_slot"], name="_running")
+    c = cut_lineage(c)
+    fits = _fitting_groups(c.where(F.col("is_open") & (F.col("eligible") > 0)).select(
+        "command_id", "ts", "target_slot", "eligible", "room")).withColumn("_fits", F.lit(True))
+    c = c.join(fits, "command_id", "left")
     reason = (F.when(F.col("target_slot").isNull() | ~F.coalesce(F.col("is_open"), F.lit(False)),
                      F.lit("no_slot"))
               .when(F.col("eligible") == 0, F.lit("nothing_eligible"))
-              .when(F.col("_running") > F.col("room"), F.lit("does_not_fit")))
+              .when(F.col("_fits").isNull(), F.lit("does_not_fit")))
     c = c.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
     ok = F.col("accepted")
     verdicts = c.select("command_id", "accepted", "reason", "target_slot",
@@ -269,7 +294,7 @@ def capacity_verdicts(requests: DataFrame, services: DataFrame, users: DataFrame
     """
     today = date_lit((as_of or policy.as_of).date())
     staff = users.where(F.col("role").isin(*policy.staff_roles)).select(F.count(F.lit(1))).scalar()
-    hours = small(services.select(F.col("id").alias("service_id"),
+    hours = (services.select(F.col("id").alias("service_id"),
                                   F.col("duration_hours").alias("_hours")))
     r = requests.join(hours, "service_id", "left")
     if confirmed_counts is not None:
@@ -358,8 +383,8 @@ def upsert_catalog(services: DataFrame, variants: DataFrame, commands: DataFrame
     """
     c = commands
     name = utrim(F.col("name"))
-    price = F.col("price").cast(T.DecimalType(12, 2))
-    svc = small(services.select(F.col("id").alias("_sid"), F.col("duration_hours").alias("_sh"),
+    price = F.col("price").try_cast(T.DecimalType(12, 2))  # a text that is no number counts as missing
+    svc = (services.select(F.col("id").alias("_sid"), F.col("duration_hours").alias("_sh"),
                                 F.col("is_active").alias("_sa")))
     c = c.join(svc, F.coalesce(F.col("target_id"), F.col("service_id")) == F.col("_sid"), "left")
     required = name.isNull() | (name == "") | price.isNull() | (price == 0)
@@ -386,13 +411,13 @@ def upsert_catalog(services: DataFrame, variants: DataFrame, commands: DataFrame
     old = services.select("id", F.col("created_at").alias("_created"))
     svc_rows = (svc_rows.withColumnRenamed("row_id", "id").join(old, "id", "left")
                 .select("id", F.col("_name").alias("name"), F.col("_desc").alias("description"),
-                        F.col("price").cast(MONEY).alias("price"), "duration_hours",
+                        F.col("price").try_cast(MONEY).alias("price"), "duration_hours",
                         utrim(F.col("image_url")).alias("image_url"),
                         F.lit(True).alias("is_active"),
                         F.coalesce("_created", "ts").alias("created_at")))
     var_rows = acc.where(~is_service).select(
         F.col("row_id").alias("id"), "service_id", F.col("_name").alias("name"),
-        F.col("price").cast(MONEY).alias("price"), "duration_hours",
+        F.col("price").try_cast(MONEY).alias("price"), "duration_hours",
         F.lit(True).alias("is_active"), F.col("ts").alias("created_at"))
     return ChangeResult(verdicts, {
         "services": replace_rows(services, conform(svc_rows, "services")),
@@ -492,11 +517,13 @@ def upsert_users(users: DataFrame, commands: DataFrame,
               .when(F.col("error").isNotNull(), F.col("error"))
               .when(taken, F.lit("email_taken")))
     c = c.withColumn("reason", reason)
-    # Within the batch the first command claiming an email keeps it.
+    # Within the batch the first account claiming an email keeps it, and may claim it again.
+    claimant = F.when(upd, F.concat(F.lit("user "), "user_id")).otherwise(
+        F.concat(F.lit("command "), F.col("command_id").cast("string")))
     first = c.where(F.col("reason").isNull()).groupBy("_email").agg(
-        F.min(F.struct("ts", "command_id")).alias("_first"))
+        F.min_by(claimant, F.struct("ts", "command_id")).alias("_first"))
     c = c.join(first, "_email", "left").withColumn(
-        "reason", F.when(F.col("reason").isNull() & (F.col("_first") != F.struct("ts", "command_id")),
+        "reason", F.when(F.col("reason").isNull() & (F.col("_first") != claimant),
                          F.lit("email_taken")).otherwise(F.col("reason")))
     c = c.withColumn("accepted", F.col("reason").isNull())
     c = c.withColumn("user_id", F.when(upd, F.col("user_id")).otherwise(

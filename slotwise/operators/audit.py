@@ -31,7 +31,7 @@ def audit_events(audit_logs: DataFrame) -> DataFrame:
     changed = a.startswith(STATUS_CHANGED_PREFIX)
     updated = a.rlike(STATUS_UPDATED_PATTERN)
     old = F.when(updated, F.regexp_extract(a, STATUS_UPDATED_PATTERN, 1))
-    new = (F.when(changed, F.substring(a, len(STATUS_CHANGED_PREFIX) + 1, 1 << 20))
+    new = (F.when(changed, F.substr(a, F.lit(len(STATUS_CHANGED_PREFIX) + 1)))
            .when(updated, F.regexp_extract(a, STATUS_UPDATED_PATTERN, 2)))
     key = F.when(changed | updated, F.lit("status_change")).otherwise(action_key(a))
     d = utrim(F.col("details"))

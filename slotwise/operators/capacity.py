@@ -13,7 +13,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.operators.joins import small
 from slotwise.operators.positions import positions
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.session import date_lit
@@ -65,7 +64,7 @@ def closures_by_kind(closed_dates: DataFrame) -> tuple[DataFrame, DataFrame]:
     weekdays = (closed_dates.where((F.col("type") == "recurring")
                                    & F.col("day_of_week").isNotNull())
                 .select(F.col("day_of_week").alias("closed_dow")).distinct())
-    return small(dates), small(weekdays)
+    return dates, weekdays
 
 
 def without_closures(slots: DataFrame, closed_dates: DataFrame, date_col: str = "date") -> DataFrame:

@@ -21,7 +21,7 @@ from slotwise.functions import codes
 from slotwise.operators import quality
 from slotwise.operators.abuse import screen_requests
 from slotwise.operators.capacity import assign_queue_numbers, confirmed_queue_base
-from slotwise.operators.joins import latest_per_key, small
+from slotwise.operators.joins import latest_per_key
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.session import cut_lineage, date_lit, ts_lit
 from slotwise.sources.schemas import SCHEMAS
@@ -233,8 +233,8 @@ def update_details(bookings: DataFrame, commands: DataFrame) -> ChangeResult:
 
 def price_of_booking(bookings: DataFrame, services: DataFrame, variants: DataFrame) -> DataFrame:
     """Price per booking: its variant's when the variant exists, else its service's."""
-    v = small(variants.select(F.col("id").alias("variant_id"), F.col("price").alias("_vp")))
-    s = small(services.select(F.col("id").alias("service_id"), F.col("price").alias("_sp")))
+    v = variants.select(F.col("id").alias("variant_id"), F.col("price").alias("_vp"))
+    s = services.select(F.col("id").alias("service_id"), F.col("price").alias("_sp"))
     b = bookings.join(v, "variant_id", "left").join(s, "service_id", "left")
     return b.select(F.col("id").alias("booking_id"), "booking_status",
                     F.coalesce("_vp", "_sp").alias("price"))
@@ -283,7 +283,7 @@ def reprice_variants(bookings: DataFrame, variants: DataFrame, payments: DataFra
     never drops below zero, and an overpayment is reported as a refund.
     """
     now = ts_lit(as_of or policy.as_of)
-    v = small(variants.select(F.col("id").alias("variant_id"), F.col("price").alias("_price")))
+    v = variants.select(F.col("id").alias("variant_id"), F.col("price").alias("_price"))
     lp = latest_per_key(payments.withColumnRenamed("id", "payment_id"), "booking_id",
                         ["created_at", "payment_id"], ["amount_paid"])
     j = commands.join(v, "variant_id", "left").join(lp, "booking_id", "left")
@@ -351,7 +351,8 @@ def confirm_payments(events: DataFrame, payments: DataFrame, bookings: DataFrame
     it is already confirmed; only the booking's first such callback counts, later
     ones are repeats.  A confirmed booking gets its online reference code and the
     next queue numbers of its slot (in order of callback time, then booking id);
-    all its payments are marked paid and one 'confirmed' status log is written.
+    all its payments are marked paid and one 'confirmed' status log is written, if
+    the booking exists.
     Expired holds are revived, and flagged as such.
 
     ``prior`` (booking_id, availability_id, queue_number) lists confirmations
@@ -364,7 +365,7 @@ def confirm_payments(events: DataFrame, payments: DataFrame, bookings: DataFrame
     p = payments.select(F.col("id").alias("payment_id"), "booking_id",
                         F.lit(True).alias("_known"))
     b = bookings.select(F.col("id").alias("booking_id"), F.col("booking_status").alias("_bs"),
-                        "availability_id")
+                        "availability_id", F.lit(True).alias("_booked"))
     j = e.join(p, "payment_id", "left").join(b, "booking_id", "left")
     if prior is not None:
         seen = prior.select("booking_id").distinct().withColumn("_prior", F.lit(True))
@@ -405,15 +406,15 @@ def confirm_payments(events: DataFrame, payments: DataFrame, bookings: DataFrame
                           "verdict", "revived", "reference_code", "queue_number")
     conf = out.where(F.col("verdict") == "confirmed").select(
         "booking_id", F.col("ts").alias("_ts"), F.col("queue_number").alias("_q"),
-        F.col("reference_code").alias("_code"), "command_id")
-    new_b = (bookings.join(conf.withColumnRenamed("booking_id", "id"), "id", "inner")
+        F.col("reference_code").alias("_code"), "command_id", "_booked")
+    new_b = (bookings.join(conf.drop("_booked").withColumnRenamed("booking_id", "id"), "id", "inner")
              .withColumn("booking_status", F.lit("confirmed"))
              .withColumn("reference_code", F.col("_code")).withColumn("queue_number", F.col("_q"))
              .withColumn("updated_at", F.col("_ts")).select(*bookings.columns))
     new_p = (payments.join(conf.select("booking_id", "_ts"), "booking_id", "inner")
              .withColumn("status", F.lit("paid")).withColumn("paid_at", F.col("_ts"))
              .select(*payments.columns))
-    logs = status_log_rows(conf, F.col("booking_id"), F.lit("confirmed"),
+    logs = status_log_rows(conf.where("_booked"), F.col("booking_id"), F.lit("confirmed"),
                            F.lit(None).cast("string"), F.col("_ts"), F.col("command_id"))
     confirmations = out.where(F.col("verdict") == "confirmed").select(
         "booking_id", "availability_id", "queue_number", "reference_code", "revived",
@@ -426,39 +427,44 @@ def confirm_payments(events: DataFrame, payments: DataFrame, bookings: DataFrame
 
 # ---------------------------------------------------------------- staff steps
 
-def advance_status(bookings: DataFrame, commands: DataFrame,
-                   policy: Policy = DEFAULT_POLICY) -> ChangeResult:
-    """Apply staff status steps per booking in (ts, command_id) order, from
-    'pending'; a step is accepted only when it is the one right after the
-    booking's current status.
+def advance_status(bookings: DataFrame, commands: DataFrame, policy: Policy = DEFAULT_POLICY,
+                   start: str | None = None) -> ChangeResult:
+    """Apply staff status steps per booking in (ts, command_id) order, from its
+    stored status, or from ``start`` to replay a whole history; a step is accepted
+    only when it is the one right after the booking's current status.
 
     ``commands`` has command_id, booking_id, target, actor_id, ts.  As the
     status only moves forward one step at a time, the accepted commands are:
-    the first command for step 1, the first command for step 2 after it, and
-    so on.  Each is found with one aggregate per step, so no per-booking fold
+    the first command for the step after the initial status, the first command
+    for the next step after it, and so on.  Each is found with one aggregate per step, so no per-booking fold
     is needed.
     """
     seq = list(policy.status_sequence)
     order = F.struct("ts", "command_id")
     c = commands.withColumn("_ord", order)
     b = bookings.select(F.col("id").alias("booking_id"), F.col("booking_status").alias("_bs"),
+                        (F.lit(start) if start else F.col("status")).alias("_initial"),
                         F.lit(True).alias("_found"))
+    b = b.withColumn("_start", F.array_position(F.array(*map(F.lit, seq)), F.col("_initial")) - 1)
     c = c.join(b, "booking_id", "left")
     ok_booking = F.col("_found").isNotNull() & F.coalesce(F.col("_bs") == "confirmed", F.lit(False))
     live = c.where(ok_booking)
     accepted_at = None
     steps = []
-    for target in seq[1:]:
+    for i, target in enumerate(seq[1:]):
         cand = live.where(F.col("target") == target)
-        if accepted_at is not None:
-            cand = cand.join(accepted_at, "booking_id", "inner").where(
-                F.col("_ord") > F.col("_prev_at")).drop("_prev_at")
+        first_step = F.col("_start") == i
+        if accepted_at is None:
+            cand = cand.where(first_step)
+        else:
+            cand = cand.join(accepted_at, "booking_id", "left").where(
+                first_step | (F.col("_ord") > F.col("_prev_at"))).drop("_prev_at")
         step = cand.groupBy("booking_id").agg(F.min("_ord").alias(f"_at_{target}"))
         steps.append((target, step))
         accepted_at = step.select("booking_id", F.col(f"_at_{target}").alias("_prev_at"))
     for target, step in steps:
         c = c.join(step, "booking_id", "left")
-    before = F.lit(seq[0])
+    before = F.col("_initial")
     for target in seq[1:]:
         before = F.when(F.col(f"_at_{target}").isNotNull()
                         & (F.col("_ord") > F.col(f"_at_{target}")), F.lit(target)).otherwise(before)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.operators.joins import latest_per_key, left_join_nullable, small
+from slotwise.operators.joins import latest_per_key, left_join_nullable
 
 
 def micros(ts: Column) -> Column:
@@ -26,7 +26,7 @@ def with_user_name(df: DataFrame, key: str, users: DataFrame, out: str,
     ids = df.select(F.col(key).alias("_uid")).where(F.col("_uid").isNotNull()).distinct()
     names = ids.join(users.select(F.col("id").alias("_uid"), F.col(field).alias(out)),
                      "_uid", "inner")
-    return df.join(small(names), F.col(key) == F.col("_uid"), "left").drop("_uid")
+    return df.join(names, F.col(key) == F.col("_uid"), "left").drop("_uid")
 
 
 def slot_dates(availability: DataFrame) -> DataFrame:
@@ -42,10 +42,10 @@ def latest_payment(payments: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def catalog_names(services: DataFrame, variants: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Service and variant name tables, broadcast when small."""
-    s = small(services.select(F.col("id").alias("service_id"),
+    """Service and variant name tables, which are small."""
+    s = (services.select(F.col("id").alias("service_id"),
                               F.col("name").alias("service_name")))
-    v = small(variants.select(F.col("id").alias("variant_id"),
+    v = (variants.select(F.col("id").alias("variant_id"),
                               F.col("name").alias("variant_name"),
                               F.col("price").alias("variant_price")))
     return s, v

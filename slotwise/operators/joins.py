@@ -1,32 +1,10 @@
-"""Join helpers.
-
-``small`` broadcasts a side only after counting it: a table under the row
-limit is shipped to every task, anything larger falls back to the shuffle join
-the optimizer would pick.  The count reads a small table once, which is far
-cheaper than shuffling the large side.
-"""
+"""Join helpers: one row per key, and left joins on keys that are often null."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is broadcast without further thought.
-BROADCAST_MAX_ROWS = 200_000
-
-
-# Size checks already made, by the plan's semantic hash: the same dimension
-# read from the same snapshot is counted once per process.
-_checked: dict[tuple[int, int], bool] = {}
-
-
-def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows."""
-    key = (df.semanticHash(), max_rows)
-    if key not in _checked:
-        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _checked[key] else df
-
 
 def latest_per_key(df: DataFrame, key: str, order: list[str], cols: list[str],
                    prefix: str = "") -> DataFrame:
@@ -65,3 +43,12 @@ def left_join_nullable(left: DataFrame, right: DataFrame, key: str, salt: str) -
     r = right.withColumnRenamed(key, "_join_rk")
     out = left.withColumn("_join_lk", lk).join(r, F.col("_join_lk") == F.col("_join_rk"), "left")
     return out.drop("_join_lk", "_join_rk")
+
+
+def look_up(few: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """``few`` left-joined to ``table`` on ``key``, for a handful of rows and a large table.
+
+    A left join cannot send its left side to all tasks, so the table is cut down
+    to the keys asked for first; it is scanned, but never shuffled."""
+    keys = few.select(key).where(F.col(key).isNotNull()).distinct()
+    return few.join(F.broadcast(table.join(F.broadcast(keys), key, "left_semi")), key, "left")

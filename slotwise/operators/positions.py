@@ -1,11 +1,15 @@
-"""Row positions (1, 2, 3, ...) within groups, without a per-group window.
+"""Row positions (1, 2, 3, ...) and running sums within groups, without a per-group window.
 
 A window partitioned by a key sends the whole group to one task; when one key
 holds a large share of the rows (one shop date, one busy account) that task
-becomes the straggler.  ``positions`` instead sorts globally, so the range
-partitioner splits a large group over many tasks, then numbers rows locally and
-adds, per task, the number of rows of the same group held by earlier tasks.
-The per-task offsets form a table of at most (groups + tasks) rows.
+becomes the straggler.  Here the rows are sorted globally, so the range
+partitioner splits a large group over many tasks.  Each task numbers or sums its
+own stretch, and the totals of the stretches in earlier tasks are added from a
+table of at most (groups + tasks) rows.
+
+The sorted rows are read twice, for those totals and for the result.  They are
+stored once with their task and place, so that both reads see the same stretches:
+a sort that is run twice may cut the rows at other places.
 """
 
 from __future__ import annotations
@@ -13,12 +17,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotwise.session import write_and_read
 
 
 def _sort_col(spec: Column | str) -> Column:
     return F.col(spec) if isinstance(spec, str) else spec
 
 
+def _stored_in_order(df: DataFrame, order: list[Column | str], by: list[str]) -> DataFrame:
+    """``df`` sorted by group and ``order``, stored with each row's task and place in it."""
+    sort_cols = [F.col(c).asc_nulls_first() for c in by] + [_sort_col(o) for o in order]
+    return write_and_read(
+        df.orderBy(*sort_cols).withColumn("_pos_task", F.spark_partition_id())
+        .withColumn("_pos_row", F.monotonically_increasing_id()), "sorted-rows")
+
+
 def positions(df: DataFrame, order: list[Column | str], by: list[str] | None = None,
               name: str = "position") -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order`` within ``by``.
@@ -26,14 +39,7 @@ def positions(df: DataFrame, order: list[Column | str], by: list[str] | None = N
     ``order`` should end with a unique column so the numbering is deterministic.
     """
     by = list(by or [])
-    sort_cols = [F.col(c).asc_nulls_first() for c in by] + [_sort_col(o) for o in order]
-    tagged = (df.orderBy(*sort_cols)
-              .withColumn("_pos_task", F.spark_partition_id())
-              .withColumn("_pos_row", F.monotonically_increasing_id()))
-    # The numbering below reads the tagged rows twice within one query.  Both
-    # reads share the one sort exchange (Spark reuses identical exchanges), and
-    # the order ends with a unique column, so every row gets the same task and
-    # the same place in it on both reads, also after a task retry.
+    tagged = _stored_in_order(df, order, by)
     per_task = tagged.groupBy("_pos_task", *by).agg(
         F.min("_pos_row").alias("_pos_first"), F.count(F.lit(1)).alias("_pos_n"))
     w = Window.partitionBy(*[F.col(c) for c in by]).orderBy("_pos_task").rowsBetween(
@@ -47,11 +53,8 @@ def positions(df: DataFrame, order: list[Column | str], by: list[str] | None = N
         "_pos_first", "_pos_before")
     cond = [F.col("_pos_task") == F.col("_pos_task_r")] + [
         F.col(c).eqNullSafe(F.col(f"_pos_by{i}")) for i, c in enumerate(by)]
-    # The offsets hold one row per (task, group) pair.  Without groups that is one
-    # row per task and is always broadcast; with groups, adaptive execution
-    # broadcasts it when its measured size is small and shuffles otherwise.
-    # Keeping the whole numbering in one query lets both reads of ``tagged``
-    # share the same sort stage.
+    # Without groups the offsets are one row per task and are always broadcast; with
+    # groups, adaptive execution broadcasts them when their measured size is small.
     joined = tagged.join(F.broadcast(renamed) if not by else renamed, on=cond, how="inner")
     return joined.select(
         *[F.col(c) for c in df.columns],
@@ -70,9 +73,8 @@ def running_sums(df: DataFrame, value: str, order: list[Column | str], by: list[
     (task, group) stretch, never a whole group), and the totals of the
     stretches in earlier tasks are added from a small per-(task, group) table.
     """
-    sort_cols = [F.col(c).asc_nulls_first() for c in by] + [_sort_col(o) for o in order]
-    tagged = df.orderBy(*sort_cols).withColumn("_rs_task", F.spark_partition_id())
-    local = Window.partitionBy("_rs_task", *by).orderBy(*[_sort_col(o) for o in order]) \
+    tagged = _stored_in_order(df, order, by).withColumnRenamed("_pos_task", "_rs_task")
+    local = Window.partitionBy("_rs_task", *by).orderBy("_pos_row") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     tagged = tagged.withColumn("_rs_local", F.sum(value).over(local))
     per_task = tagged.groupBy("_rs_task", *by).agg(F.sum(value).alias("_rs_total"))

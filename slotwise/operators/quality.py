@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from slotwise.functions.text import (EMAIL_PATTERN, PHONE_PATTERN, STAFF_NAME_PATTERN,
                                      char_length, full_match, is_blank, utrim)
-from slotwise.operators.joins import small
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.session import date_lit
 from slotwise.sources.schemas import FOREIGN_KEYS, TEXT_LIMITS
@@ -73,7 +72,7 @@ def validate_capacity(availability: DataFrame, services: DataFrame, users: DataF
     today = date_lit((as_of or policy.as_of).date())
     staff_count = users.where(F.col("role").isin(*policy.staff_roles)).select(
         F.count(F.lit(1))).scalar()
-    hours = small(services.select(F.col("id").alias("service_id"),
+    hours = (services.select(F.col("id").alias("service_id"),
                                   F.col("duration_hours").alias("_hours")))
     a = availability.join(hours, "service_id", "left")
     cap = F.col("capacity")
@@ -103,7 +102,7 @@ def validate_catalog(services: DataFrame, variants: DataFrame) -> DataFrame:
                         F.when(required(services), F.lit("REQUIRED"))
                         .when(F.col("price") < 0, F.lit("NEGATIVE_PRICE"))
                         .otherwise(F.lit("OK")).alias("verdict"))
-    hours = small(services.select(F.col("id").alias("service_id"),
+    hours = (services.select(F.col("id").alias("service_id"),
                                   F.col("duration_hours").alias("_service_hours")))
     v = variants.join(hours, "service_id", "left")
     exceeds = F.coalesce(F.col("duration_hours") > F.col("_service_hours"), F.lit(False))

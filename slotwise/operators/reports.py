@@ -19,10 +19,10 @@ from slotwise.functions import display
 from slotwise.functions.contacts import prefer_guest
 from slotwise.operators.enrich import (catalog_names, latest_payment, slot_dates,
                                        with_user_name)
-from slotwise.operators.joins import earliest_per_key, left_join_nullable, small
+from slotwise.operators.joins import earliest_per_key, left_join_nullable, look_up
 from slotwise.operators.positions import positions
 from slotwise.policy import DEFAULT_POLICY, Policy
-from slotwise.session import date_lit, ts_lit
+from slotwise.session import date_lit, ts_lit, write_and_read
 
 
 def _today(as_of: _dt.datetime | None, policy: Policy) -> _dt.date:
@@ -71,7 +71,7 @@ def alert_feed(bookings: DataFrame, availability: DataFrame,
                as_of: _dt.datetime | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The admin alert lists in one scan; a booking may appear in several."""
     today = date_lit(_today(as_of, policy))
-    today_slots = small(availability.where(F.col("date") == today)
+    today_slots = (availability.where(F.col("date") == today)
                         .select(F.col("id").alias("availability_id"),
                                 F.lit(True).alias("_slot_today")))
     b = bookings.where(F.col("booking_status").isin("confirmed", "expired"))
@@ -96,7 +96,7 @@ def todays_bookings(bookings: DataFrame, availability: DataFrame, services: Data
                     policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Today's confirmed bookings, newest first."""
     today = date_lit(_today(as_of, policy))
-    today_slots = small(availability.where(F.col("date") == today)
+    today_slots = (availability.where(F.col("date") == today)
                         .select(F.col("id").alias("availability_id"),
                                 F.col("date").alias("booking_date")))
     b = confirmed(bookings).join(today_slots, "availability_id", "left")
@@ -169,7 +169,7 @@ def pickup_pending(bookings: DataFrame, payments: DataFrame, availability: DataF
     """Confirmed bookings that are done, one row per payment, in the admin order
     (latest update first) and the staff order (earliest slot first)."""
     b = bookings.where((F.col("booking_status") == "confirmed") & (F.col("status") == "done"))
-    s = small(services.select(F.col("id").alias("service_id"),
+    s = (services.select(F.col("id").alias("service_id"),
                               F.col("name").alias("service_name")))
     p = payments.select("booking_id", F.col("id").alias("payment_id"), "is_fully_paid",
                         "remaining_balance")
@@ -226,7 +226,7 @@ def search_bookings(bookings: DataFrame, availability: DataFrame, services: Data
     w = Window.orderBy(F.col("created_at").desc_nulls_last(), F.col("id").asc())
     top = top.withColumn("rank", F.row_number().over(w))
     s, v = catalog_names(services, variants)
-    out = (top.join(slot_dates(availability), "availability_id", "left")
+    out = (look_up(write_and_read(top, "newest-bookings"), slot_dates(availability), "availability_id")
            .join(s, "service_id", "left").join(v, "variant_id", "left"))
     return out.select(F.col("id").alias("booking_id"), "reference_code", "guest_name",
                       "guest_email", "status", F.col("slot_date").alias("booking_date"),
@@ -241,7 +241,7 @@ def payment_ledger(payments: DataFrame, bookings: DataFrame,
     w = Window.orderBy(F.col("created_at").desc_nulls_last(), F.col("id").asc())
     top = top.withColumn("rank", F.row_number().over(w))
     b = bookings.select(F.col("id").alias("booking_id"), "reference_code", "guest_name")
-    out = F.broadcast(top).join(b, "booking_id", "left")
+    out = look_up(write_and_read(top, "newest-payments"), b, "booking_id")
     return out.select(F.col("id").alias("payment_id"), "created_at", "amount", "amount_paid",
                       "remaining_balance", "payment_type",
                       F.col("status").alias("payment_status"), "booking_id",
@@ -256,7 +256,7 @@ def audit_trail(audit_logs: DataFrame, users: DataFrame,
     w = Window.orderBy(F.col("created_at").desc_nulls_last(), F.col("id").asc())
     top = top.withColumn("rank", F.row_number().over(w))
     u = users.select(F.col("id").alias("user_id"), F.col("name").alias("actor_name"))
-    out = F.broadcast(top).join(u, "user_id", "left")
+    out = look_up(write_and_read(top, "newest-audit-rows"), u, "user_id")
     return out.select(F.col("id").alias("audit_id"), "created_at", "user_id", "actor_name",
                       "action", "target_table", "target_id", "details", "rank")
 
@@ -305,7 +305,7 @@ def service_catalog(services: DataFrame, variants: DataFrame) -> DataFrame:
         x["variant_id"].alias("variant_id"), x["name"].alias("name"),
         x["price"].alias("price"), x["duration_hours"].alias("duration_hours")))
     s = services.where(F.col("is_active"))
-    out = s.join(small(v), s["id"] == v["service_id"], "left")
+    out = s.join(v, s["id"] == v["service_id"], "left")
     return out.select(F.col("id").alias("service_id"), "name", "description", "price",
                       "duration_hours", "image_url", "created_at",
                       nested.alias("variants"))
@@ -398,6 +398,7 @@ def booking_milestones(bookings: DataFrame, logs: DataFrame, users: DataFrame,
 def booking_tracking(bookings: DataFrame, availability: DataFrame, services: DataFrame,
                      logs: DataFrame, users: DataFrame) -> DataFrame:
     """Each booking with a slot and a service, with its status history in time order."""
+    logs = logs.where(F.col("booking_id").isNotNull())
     named = with_user_name(logs.select("booking_id", "status", "created_at", "id", "changed_by"),
                            "changed_by", users, "changed_by_name")
     hist = named.groupBy("booking_id").agg(F.sort_array(F.collect_list(F.struct(
@@ -407,7 +408,7 @@ def booking_tracking(bookings: DataFrame, availability: DataFrame, services: Dat
         x["changed_by_name"].alias("changed_by_name")))
     empty = F.array().cast("array<struct<status:string,created_at:timestamp_ntz,"
                            "changed_by_name:string>>")
-    s = small(services.select(F.col("id").alias("service_id"),
+    s = (services.select(F.col("id").alias("service_id"),
                               F.col("name").alias("service_name")))
     b = (bookings.select(F.col("id").alias("booking_id"), "reference_code", "user_id",
                          "booking_status", "status", "availability_id", "service_id")
@@ -423,7 +424,7 @@ def customer_history(bookings: DataFrame, availability: DataFrame,
     """Each customer's confirmed and expired bookings that have a slot, newest first."""
     b = bookings.where(F.col("user_id").isNotNull()
                        & F.col("booking_status").isin("confirmed", "expired"))
-    s = small(services.select(F.col("id").alias("service_id"),
+    s = (services.select(F.col("id").alias("service_id"),
                               F.col("name").alias("service_name")))
     b = b.join(slot_dates(availability), "availability_id", "inner").join(s, "service_id", "left")
     active = (F.col("booking_status") == "confirmed") & F.coalesce(
@@ -504,8 +505,8 @@ def lookup_by_reference(bookings: DataFrame) -> DataFrame:
         F.upper("reference_code").alias("_k"))
     # Both forms imply equal upper-case text, so one equi join finds every candidate.
     j = typed.join(b, "_k", "inner")
-    staff = (F.upper("typed_code") == F.col("reference_code")) & (
-        F.col("booking_status") == "confirmed")
+    staff = (F.upper("typed_code") == F.col("reference_code")) & F.coalesce(
+        F.col("booking_status") == "confirmed", F.lit(False))
     track = F.col("typed_code") == F.col("reference_code")
     return j.select("typed_code", "booking_id", staff.alias("staff_match"),
                     track.alias("track_match")).where(F.col("staff_match") | F.col("track_match"))

@@ -76,13 +76,14 @@ def apply_variant_changes(spark: SparkSession, tables_dir: str, commands: DataFr
 
 
 def apply_status_steps(spark: SparkSession, tables_dir: str, commands: DataFrame,
-                       output_dir: str | None = None,
-                       policy: Policy = DEFAULT_POLICY) -> DataFrame:
+                       output_dir: str | None = None, policy: Policy = DEFAULT_POLICY,
+                       start: str | None = None) -> DataFrame:
     """Apply staff status steps (command_id, booking_id, target, actor_id, ts)
-    in order, refusing steps out of sequence; accepted steps yield status logs,
+    in order from each booking's stored status, or from ``start`` to replay a
+    history, refusing steps out of sequence; accepted steps yield status logs,
     audit rows and customer notifications."""
     t = Tables(spark, tables_dir)
-    result = ch.advance_status(t.bookings, commands, policy)
+    result = ch.advance_status(t.bookings, commands, policy, start)
     logs = result.appends["booking_status_logs"]
     result.appends["notifications"] = ob.notification_outbox(
         logs, t.bookings, t.users, t.services, t.service_variants)

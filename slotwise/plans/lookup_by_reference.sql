@@ -5,7 +5,7 @@ WITH typed AS (
   SELECT lower(reference_code) FROM bookings WHERE reference_code IS NOT NULL
 ), m AS (
   SELECT t.typed_code, b.id AS booking_id,
-         (upper(t.typed_code) = b.reference_code AND b.booking_status = 'confirmed') AS staff_match,
+         (upper(t.typed_code) = b.reference_code AND coalesce(b.booking_status = 'confirmed', false)) AS staff_match,
          (t.typed_code = b.reference_code) AS track_match
   FROM typed t JOIN bookings b ON upper(t.typed_code) = upper(b.reference_code)
 )

@@ -18,18 +18,17 @@ from pyspark.sql import types as T
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    ``spark.checkpoint.dir`` as the cluster names it; else the checkpoint folder
-    already set on the context; else a ``checkpoints`` folder inside the
-    session's warehouse folder, the cluster's shared table location.
+    ``spark.checkpoint.dir`` as the cluster names it, else the checkpoint folder
+    already set on the context.  A session on one machine may leave both unset and
+    then uses its warehouse folder; on a cluster that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("no shared folder configured: set spark.checkpoint.dir")
-        root = f"{warehouse.rstrip('/')}/checkpoints"
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
     return root.rstrip("/")
 
 

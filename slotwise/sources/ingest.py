@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.sources.schemas import DEFAULTS, REQUIRED, SCHEMAS
@@ -57,20 +57,24 @@ def read_export(spark: SparkSession, paths: list[str], table: str) -> DataFrame:
     return out
 
 
-def ingest_table(spark: SparkSession, paths: list[str], table: str, output_dir: str) -> None:
+def ingest_table(spark: SparkSession, paths: list[str], table: str, output_dir: str) -> int:
     """Write the typed rows of one table, partitioned by month, and its
-    quarantined rows with the rule they break."""
+    quarantined rows with the rule they break.  Returns the number of rows read,
+    counted as they pass; only an export with rows to quarantine is read again."""
+    seen = Observation()
     typed = read_export(spark, paths, table).withColumn("_rule", quarantine_rule(table))
-    good = typed.where(F.col("_rule").isNull()).drop("_rule")
-    bad = typed.where(F.col("_rule").isNotNull())
+    good = typed.observe(seen, F.count(F.lit(1)).alias("read"), F.count("_rule").alias("bad")).where(
+        F.col("_rule").isNull()).drop("_rule")
     (good.withColumn("month", F.date_format(F.col(MONTH_OF[table]), "yyyy-MM"))
      .sortWithinPartitions("month")
      .write.mode("overwrite").partitionBy("month").parquet(f"{output_dir}/tables/{table}"))
+    bad = typed.where(F.col("_rule").isNotNull() if seen.get["bad"] else F.lit(False))
     (bad.select(F.lit(table).alias("table_name"), F.col("_rule").alias("rule"),
                 F.col("id").alias("row_id"),
                 F.to_json(F.struct(*[F.col(c) for c in SCHEMAS[table].fieldNames()]))
                 .alias("row_json"))
      .write.mode("overwrite").parquet(f"{output_dir}/quarantine/{table}"))
+    return seen.get["read"]
 
 
 def snapshot_ingest(spark: SparkSession, exports: dict[str, list[str]],
@@ -79,10 +83,10 @@ def snapshot_ingest(spark: SparkSession, exports: dict[str, list[str]],
     ``output_dir`` and return the load report (also written to
     ``<output_dir>/load_report``)."""
     def load(table: str) -> tuple[str, int, int, int]:
-        ingest_table(spark, exports[table], table, output_dir)
+        read = ingest_table(spark, exports[table], table, output_dir)
         written = spark.read.parquet(f"{output_dir}/tables/{table}").count()
         quarantined = spark.read.parquet(f"{output_dir}/quarantine/{table}").count()
-        return table, written + quarantined, written, quarantined
+        return table, read, written, quarantined
 
     # The tables are independent, so their jobs are submitted side by side and
     # share the cluster instead of queueing one table behind another.

@@ -13,13 +13,26 @@ from slotwise.sources.schemas import SCHEMAS
 
 def read_feed(spark: SparkSession, folder: str, name: str,
               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files ``<name>*.parquet`` arriving in ``folder`` with the
-    feed's declared schema."""
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    """Stream the files ``<name>*.parquet`` arriving in ``folder``, or the part files in
+    folders of that name, with the feed's declared schema.  Raises an error if there is none."""
+    path = f"{folder}/{name}*.parquet"
+    spark.read.schema(SCHEMAS[name]).parquet(path)  # finds out now whether the feed exists
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
+
+
+def new_commands(spark: SparkSession, batch: DataFrame, run_dir: str, batch_id: int) -> DataFrame:
+    """The commands of a micro-batch without copies and without those that an earlier
+    batch gave a verdict, however long ago; kept under ``<run_dir>/input``."""
+    fresh = batch.dropDuplicates(["command_id"])
+    done = read_batches(spark, f"{run_dir}/verdicts", "command_id bigint, batch_id int")
+    if done is not None:
+        fresh = fresh.join(done.where(F.col("batch_id") < batch_id), "command_id", "left_anti")
+    path = f"{run_dir}/input/batch_id={batch_id}"
+    fresh.select(*batch.columns).write.mode("overwrite").parquet(path)
+    return spark.read.schema(batch.schema).parquet(path)
 
 
 def batch_writer(root: str, split: Callable[[DataFrame], dict[str, DataFrame]] | None = None):

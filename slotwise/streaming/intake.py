@@ -15,7 +15,7 @@ from slotwise.operators import changes as ch
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.session import cut_lineage, new_run_dir
 from slotwise.sources import load_table
-from slotwise.streaming.feeds import read_batches, read_feed, run_available
+from slotwise.streaming.feeds import new_commands, read_batches, read_feed, run_available
 
 VERDICT_SCHEMA = ("command_id bigint, accepted boolean, reason string, client_ip string, "
                   "minutes_left int, booking_id string")
@@ -23,12 +23,12 @@ VERDICT_SCHEMA = ("command_id bigint, accepted boolean, reason string, client_ip
 
 def hold_intake(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
                 feed_dir: str | None = None, blocks: DataFrame | None = None,
-                max_files_per_trigger: int | None = None, watermark: str = "1 day",
+                max_files_per_trigger: int | None = None,
                 policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Screen the hold requests available now and place holds for accepted ones.
 
     ``blocks`` defaults to the blocks computed from the abandon feed in the
-    tables folder.  Copies of a command are dropped within ``watermark``.
+    tables folder.  A command gets one verdict, however late it or a copy of it arrives.
     Returns all verdicts written so far under ``run_dir``.
     """
     run_dir = run_dir or new_run_dir(spark, "hold_intake")
@@ -36,16 +36,11 @@ def hold_intake(spark: SparkSession, tables_dir: str, run_dir: str | None = None
         blocks = ab.abuse_blocks(load_table(spark, tables_dir, "abandon_events"), policy)
     blocks = cut_lineage(blocks.select("key_type", "key", "blocked_from", "blocked_until"))
     stream = read_feed(spark, feed_dir or tables_dir, "hold_requests", max_files_per_trigger)
-    requests = (stream.withColumn("_wts", F.col("ts").cast("timestamp"))
-                .withWatermark("_wts", watermark)
-                .dropDuplicatesWithinWatermark(["command_id"]).drop("_wts")
-                .withColumn("client_ip", client_address(F.col("forwarded_for"),
-                                                        F.col("remote_address"))))
+    requests = stream.withColumn("client_ip", client_address(F.col("forwarded_for"),
+                                                             F.col("remote_address")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # Keep the batch's input once; the rest of the batch works from this copy.
-        batch.write.mode("overwrite").parquet(f"{run_dir}/input/batch_id={batch_id}")
-        requests_in = spark.read.parquet(f"{run_dir}/input/batch_id={batch_id}")
+        requests_in = new_commands(spark, batch, run_dir, batch_id)
         if requests_in.isEmpty():
             return
         verdicts, holds = ch.place_holds(requests_in, blocks, policy)

@@ -17,8 +17,7 @@ from slotwise.operators import outbox as ob
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.session import new_run_dir
 from slotwise.sources import Tables
-from slotwise.sources.schemas import SCHEMAS
-from slotwise.streaming.feeds import read_batches, read_feed, run_available
+from slotwise.streaming.feeds import new_commands, read_batches, read_feed, run_available
 
 VERDICT_SCHEMA = ("command_id bigint, booking_id string, verdict string, revived boolean, "
                   "reference_code string, queue_number int")
@@ -29,7 +28,7 @@ CONFIRMATION_SCHEMA = ("booking_id string, availability_id string, queue_number
 
 def payment_confirmation(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
                          feed_dir: str | None = None, max_files_per_trigger: int | None = None,
-                         watermark: str = "1 day", policy: Policy = DEFAULT_POLICY) -> DataFrame:
+                         policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Apply the gateway callbacks available now; returns every verdict so far.
 
     Per micro-batch it writes verdicts, confirmations, the changed booking and
@@ -40,15 +39,9 @@ def payment_confirmation(spark: SparkSession, tables_dir: str, run_dir: str | No
     run_dir = run_dir or new_run_dir(spark, "payment_confirmation")
     t = Tables(spark, tables_dir)
     stream = read_feed(spark, feed_dir or tables_dir, "payment_events", max_files_per_trigger)
-    events = (stream.withColumn("_wts", F.col("ts").cast("timestamp"))
-              .withWatermark("_wts", watermark)
-              .dropDuplicatesWithinWatermark(["command_id"]).drop("_wts"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # Keep the batch's input once; the rest of the batch works from this copy.
-        batch.write.mode("overwrite").parquet(f"{run_dir}/input/batch_id={batch_id}")
-        events_in = spark.read.schema(SCHEMAS["payment_events"]).parquet(
-            f"{run_dir}/input/batch_id={batch_id}")
+        events_in = new_commands(spark, batch, run_dir, batch_id)
         if events_in.isEmpty():
             return
         prior = read_batches(spark, f"{run_dir}/confirmations", CONFIRMATION_SCHEMA +
@@ -62,11 +55,12 @@ def payment_confirmation(spark: SparkSession, tables_dir: str, run_dir: str | No
                          ("booking_changes", result.appends["booking_changes"]),
                          ("payment_changes", result.appends["payment_changes"])):
             df.write.mode("overwrite").parquet(f"{run_dir}/{name}/batch_id={batch_id}")
-        msgs = ob.notification_outbox(result.appends["booking_status_logs"], t.bookings, t.users,
+        msgs = ob.notification_outbox(result.appends["booking_status_logs"],
+                                      result.appends["booking_changes"], t.users,
                                       t.services, t.service_variants)
         msgs.write.mode("overwrite").parquet(f"{run_dir}/notifications/batch_id={batch_id}")
 
-    run_available(events.writeStream.option("checkpointLocation", f"{run_dir}/checkpoint")
+    run_available(stream.writeStream.option("checkpointLocation", f"{run_dir}/checkpoint")
                   .foreachBatch(apply))
     out = read_batches(spark, f"{run_dir}/verdicts")
     if out is None:
