@@ -199,6 +199,7 @@ def main_text(pages: DataFrame, html_col: str = "html", url_col: str = "url") ->
     keyed = pages.withColumn("_host", host(F.col(url_col)))
     low = write_and_read(low_importance_nodes(
         keyed.select(F.col("_host").alias("host"), filled(F.col(html_col)).alias("html"))), "site-style")
-    return (keyed.join(low.withColumnRenamed("host", "_site"), F.col("_host") == F.col("_site"), "left")
-            .withColumn("main_text", _kept_text(filled(F.col(html_col)), F.col("low")))
-            .select(*pages.columns, "main_text"))
+    low = low.select(F.col("host").alias("_site"), F.col("low").alias("_low"))
+    return (keyed.join(low, F.col("_host") == F.col("_site"), "left")
+            .withColumn("main_text", _kept_text(filled(F.col(html_col)), F.col("_low")))
+            .select(*[c for c in pages.columns if c != "main_text"], "main_text"))
