@@ -3,17 +3,20 @@
 The encoding of a prefix ends in one token, and the rest of it is the encoding
 of the shorter prefix before that token.  So a word is encoded from left to
 right by keeping the last token of every prefix: it is the token that ends there
-and fits behind the last token of the prefix it leaves.  Distinct words are put
-into a trie and walked depth first, so that a prefix that many words share is
-worked out once.
+and fits behind the last token of the prefix it leaves.  Distinct words
+form a trie that is walked depth first, so that a prefix that many words share is
+worked out once.  The trie is kept flat, as the sorted list of words: the next word
+leaves the path of the one before it where their common prefix ends.
 
 The tokenizer file's own normalizer and splitting rules cut texts into words.
 """
 
 from __future__ import annotations
 
+import itertools
 import json
 import re
+from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 from pathlib import Path
@@ -24,9 +27,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-# Distinct stretches between blanks whose ids a task keeps at a time.
-KEPT_WORDS = 500_000
-WORD = object()
+# Distinct stretches between blanks whose ids a task keeps at a time, twice over, and
+# the characters of the texts it works on at a time.
+KEPT_WORDS, BLOCK_CHARS = 400_000, 1 << 22
 
 
 class TrieEncoder:
@@ -47,11 +50,18 @@ class TrieEncoder:
             a, b = merge.split(" ") if isinstance(merge, str) else merge
             self.rank[a, b] = i
             self.parts.setdefault(a + b, (a, b))
-        self.longest = max(map(len, self.vocab)) if self.vocab else 0
-        self.fits = lru_cache(1 << 20)(self._fits)
+        # The sizes of the tokens with a given end of up to three characters, longest first.
+        sizes: dict[str, set[int]] = {}
+        for token in self.vocab:
+            plain = token.removesuffix(self.suffix) if self.suffix else token
+            sizes.setdefault(plain[-3:] + token[len(plain):], set()).add(len(plain))
+        self.sizes = {end: sorted(found, reverse=True) for end, found in sizes.items()}
+        self.candidates: dict[tuple[str, str], list[int]] = {}
+        self.fits = lru_cache(1 << 18)(self._fits)
         self.edges = {0: lru_cache(None)(lambda t: self._edge(t, 0)),
                       1: lru_cache(None)(lambda t: self._edge(t, 1))}
         self.kept: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def _edge(self, token: str, side: int) -> list[tuple[str, float]]:
         """The pieces at one end of ``token`` while it is being merged, each with the
@@ -73,41 +83,41 @@ class TrieEncoder:
                     return False
         return True
 
-    def _last(self, path: str, tokens: list[tuple[str, int]], end: str) -> tuple[str, int]:
-        """The last token of the encoding of ``path``, and how many characters it covers.
+    def _last(self, word: str, n: int, tokens: list[tuple[str, int]], end: str) -> tuple[str, int]:
+        """The last token of the encoding of the first ``n`` letters, and how many it covers.
         ``tokens`` has the same for every shorter prefix; ``end`` marks a whole word."""
-        n = len(path)
-        for size in range(min(n, self.longest), 0, -1):
-            token = path[n - size:] + end
-            if token in self.vocab and (size == n or self.fits(tokens[n - size][0], token)):
-                return token, size
-        raise ValueError(f"no token for {path[-1]!r}")
+        close = word[max(0, n - 3):n]
+        sizes = self.candidates.get((close, end))
+        if sizes is None:
+            tails = (close, close[-2:], close[-1:])
+            sizes = self.candidates[close, end] = sorted(
+                {size for tail in tails for size in self.sizes.get(tail + end, ())}, reverse=True)
+        vocab, fits = self.vocab, self.fits
+        for size in sizes:
+            if size <= n:
+                token = word[n - size:n] + end
+                if token in vocab and (size == n or fits(tokens[n - size][0], token)):
+                    return token, size
+        raise ValueError(f"no token for {word[n - 1]!r}")
 
     def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
         """The ids of each distinct word."""
-        trie: dict = {}
-        for word in words:
-            node = trie
-            for letter in word[:-1]:
-                node = node.setdefault(letter, {})
-            node.setdefault(WORD, []).append(word)
         found: dict[str, list[int]] = {}
-        tokens: list[tuple[str, int]] = [("", 0)]  # the last token of each prefix on the way here
-        todo = [("", trie)]
-        while todo:
-            path, node = todo.pop()
-            if path:
-                del tokens[len(path):]
-                tokens.append(self._last(path, tokens, ""))
-            for word in node.get(WORD, ()):
-                token, size = self._last(word, tokens, self.suffix)
-                ids, at = [self.vocab[token]], len(word) - size
-                while at:
-                    token, size = tokens[at]
-                    ids.append(self.vocab[token])
-                    at -= size
-                found[word] = ids[::-1]
-            todo += [(path + letter, below) for letter, below in node.items() if letter is not WORD]
+        before, tokens = "", [("", 0)]  # the last token of each prefix on the path of the word before
+        for word in sorted(set(words)):
+            shared, most = 0, min(len(before), len(word)) - 1
+            while shared < most and before[shared] == word[shared]:
+                shared += 1
+            del tokens[shared + 1:]
+            for n in range(shared + 1, len(word)):
+                tokens.append(self._last(word, n, tokens, ""))
+            token, size = self._last(word, len(word), tokens, self.suffix)
+            ids, at = [self.vocab[token]], len(word) - size
+            while at:
+                token, size = tokens[at]
+                ids.append(self.vocab[token])
+                at -= size
+            found[word], before = ids[::-1], word
         return found
 
     def _words(self, stretch: str) -> list[str | int]:
@@ -121,17 +131,52 @@ class TrieEncoder:
                 out += [w for w, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain) if w]
         return out
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text, as little-endian 32-bit integers."""
-        split = [(t or "").encode().split() for t in texts]
+    def _split(self, stretches: list[str]) -> list[list[str | int]]:
+        """``_words`` of many stretches at once, which have no blanks or special tokens inside."""
+        plain = self.tokenizer.normalizer.normalize_str(" ".join(stretches))
+        ends = list(itertools.accumulate(len(p) + 1 for p in plain.split(" ")))
+        if len(ends) != len(stretches):  # the normalizer doesn't keep them apart
+            return [self._words(s) for s in stretches]
+        out: list[list[str | int]] = [[] for _ in stretches]
+        at = 0
+        for word, (start, _) in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain):
+            while start >= ends[at]:
+                at += 1
+            out[at].append(word)
+        return out
+
+    def _keep(self, stretches: set[bytes]) -> None:
+        """Work out the ids of ``stretches`` that are not kept yet."""
         if len(self.kept) > KEPT_WORDS:
-            self.kept.clear()
-        new = {s: self._words(s.decode()) for s in {s for t in split for s in t} - self.kept.keys()}
-        ids = self.encode_words({w for ws in new.values() for w in ws if isinstance(w, str)})
-        for stretch, parts in new.items():
+            self.kept, self.older = {}, self.kept
+        simple, others = [], []
+        for s in stretches - self.kept.keys():
+            if s in self.older:
+                self.kept[s] = self.older[s]
+            else:
+                text = s.decode()
+                whole = text.split() == [text] and not (self.cut and self.cut.search(text))
+                (simple if whole else others).append(text)
+        split = self._split(simple) if simple else []
+        split += map(self._words, others)
+        ids = self.encode_words(w for ws in split for w in ws if isinstance(w, str))
+        for stretch, parts in zip(simple + others, split):
             flat = [i for p in parts for i in (ids[p] if isinstance(p, str) else (p,))]
-            self.kept[stretch] = np.array(flat, dtype="<i4").tobytes()
-        return [b"".join(map(self.kept.__getitem__, t)) for t in split]
+            self.kept[stretch.encode()] = array("i", flat).tobytes()
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text, as 32-bit integers."""
+        out: list[bytes] = []
+        block: list[list[bytes]] = []
+        size = 0
+        for i, text in enumerate(texts):
+            block.append((text or "").encode().split())
+            size += len(text or "")
+            if size >= BLOCK_CHARS or i == len(texts) - 1:
+                self._keep({s for words in block for s in words})
+                out += [b"".join(map(self.kept.__getitem__, words)) for words in block]
+                block, size = [], 0
+        return out
 
     def decode(self, ids: list[int]) -> str:
         return " ".join(map(self.by_id.__getitem__, ids))
@@ -159,7 +204,7 @@ def encode(text: Column, tokenizer_file: str) -> Column:
     def ids(texts: pa.Array) -> pa.Array:
         rows = _encoder(definition).encode(texts.to_pylist())
         ends = np.cumsum([0, *(len(r) // 4 for r in rows)])
-        flat = np.frombuffer(b"".join(rows), dtype="<i4")
+        flat = np.frombuffer(b"".join(rows), dtype="i4")
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))
 
     return ids(text)
