@@ -17,11 +17,10 @@ import itertools
 import json
 import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -164,19 +163,22 @@ class TrieEncoder:
             flat = [i for p in parts for i in (ids[p] if isinstance(p, str) else (p,))]
             self.kept[stretch.encode()] = array("i", flat).tobytes()
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, as 32-bit integers."""
-        out: list[bytes] = []
         block: list[list[bytes]] = []
         size = 0
-        for i, text in enumerate(texts):
+        for text in texts:
             block.append((text or "").encode().split())
             size += len(text or "")
-            if size >= BLOCK_CHARS or i == len(texts) - 1:
-                self._keep({s for words in block for s in words})
-                out += [b"".join(map(self.kept.__getitem__, words)) for words in block]
+            if size >= BLOCK_CHARS:
+                yield from self._block(block)
                 block, size = [], 0
-        return out
+        yield from self._block(block)
+
+    def _block(self, block: list[list[bytes]]) -> Iterator[bytes]:
+        self._keep({s for words in block for s in words})
+        for words in block:
+            yield b"".join(map(self.kept.__getitem__, words))
 
     def decode(self, ids: list[int]) -> str:
         return " ".join(map(self.by_id.__getitem__, ids))
@@ -202,10 +204,12 @@ def encode(text: Column, tokenizer_file: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        rows = _encoder(definition).encode(texts.to_pylist())
-        ends = np.cumsum([0, *(len(r) // 4 for r in rows)])
-        flat = np.frombuffer(b"".join(rows), dtype="i4")
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))
+        flat, ends = bytearray(), [0]  # one buffer for all ids: a batch is large enough as it is
+        for row in _encoder(definition).encode(t.as_py() for t in texts):
+            flat += row
+            ends.append(len(flat) // 4)
+        values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(flat)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
     return ids(text)
 
@@ -217,7 +221,7 @@ def decode(ids: Column, tokenizer_file: str) -> Column:
     @F.arrow_udf("string")
     def text(rows: pa.Array) -> pa.Array:
         decode_one = _encoder(definition).decode
-        return pa.array([decode_one(r.values.to_numpy().tolist() if r.is_valid else []) for r in rows],
-                        pa.string())
+        return pa.array((decode_one(r.values.to_numpy().tolist() if r.is_valid else []) for r in rows),
+                        pa.string(), size=len(rows))
 
     return text(ids)

@@ -41,7 +41,7 @@ def test_odd_strings_equal_the_tokenizer():
     letters = "aaabbeeinorstthé'’ΣσİßK  ́\x1c\n\t 0129!?.<|>日本語🙂"
     texts = ["".join(rnd.choices(letters, k=rnd.randint(0, 40))) for _ in range(3000)]
     texts += ["a" * 500, "<|endoftext|>x<|startoftext|>", "I'LL they've", "ΟΔΟΣ", "ab<|endoftext|>", "ẛ̣"]
-    got = encoder.encode(texts)
+    got = list(encoder.encode(texts))
     for text, ids in zip(texts, got):
         want = tokenizer.encode(text, add_special_tokens=False).ids
         ids = [int.from_bytes(ids[i:i + 4], "little") for i in range(0, len(ids), 4)]
