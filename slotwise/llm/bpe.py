@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 
 # Distinct stretches between blanks whose ids a task keeps at a time, twice over, and
 # the characters of the texts it works on at a time.
-KEPT_WORDS, BLOCK_CHARS = 400_000, 1 << 22
+KEPT_WORDS, BLOCK_CHARS = 300_000, 1 << 22
 
 
 class TrieEncoder:

@@ -132,10 +132,11 @@ def least_p_values(found: DataFrame, max_false: float) -> dict[str, float]:
     limits = {}
     for name, by_step in counts.items():
         random = 2 * sum(by_step[P_STEPS // 2:])
-        for first in range(P_STEPS):
+        for first in range(1, P_STEPS):
             passing = sum(by_step[first:])
-            if passing and passing - random * (1 - first / P_STEPS) <= max_false * passing:
-                limits[name] = max(first / P_STEPS, 0.01)
+            # Counts vary by their square root, which matters where a class has few strings.
+            if passing - random * (1 - first / P_STEPS) <= max_false * passing + math.sqrt(passing):
+                limits[name] = first / P_STEPS
                 break
     return limits
 

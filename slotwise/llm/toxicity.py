@@ -45,7 +45,7 @@ class ToxicityModel:
 
     def scorer(self) -> Callable[[str], list[tuple[int, int, float]]]:
         """A function that gives (start, end, log-odds) of every sentence of a text."""
-        @lru_cache(1 << 18)
+        @lru_cache(1 << 16)
         def weight(word: str) -> float:
             return sum(self.weights.get(f, 0.0) for f in features(word))
 
