@@ -28,11 +28,11 @@ from tokenizers import Tokenizer
 
 # Distinct stretches between blanks whose ids a task keeps at a time, twice over, and
 # the characters of the texts it works on at a time.
-KEPT_WORDS, BLOCK_CHARS = 300_000, 1 << 22
+KEPT_WORDS, BLOCK_CHARS = 200_000, 1 << 18
 
 
 class TrieEncoder:
-    """Encodes and decodes texts as the tokenizer described by ``definition`` (its JSON) does."""
+    """Encodes texts as the tokenizer described by ``definition`` (its JSON) does."""
 
     def __init__(self, definition: str):
         data = json.loads(definition)
@@ -41,7 +41,6 @@ class TrieEncoder:
         self.suffix = model.get("end_of_word_suffix") or ""
         self.vocab = model["vocab"]
         self.special = {t["content"]: t["id"] for t in added}
-        self.by_id = {i: t for t, i in {**self.vocab, **self.special}.items()}
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if added else None
         self.rank: dict[tuple[str, str], int] = {}
         self.parts: dict[str, tuple[str, str]] = {}
@@ -180,9 +179,6 @@ class TrieEncoder:
         for words in block:
             yield b"".join(map(self.kept.__getitem__, words))
 
-    def decode(self, ids: list[int]) -> str:
-        return " ".join(map(self.by_id.__getitem__, ids))
-
 
 @lru_cache(2)
 def _encoder(definition: str) -> TrieEncoder:
@@ -216,12 +212,8 @@ def encode(text: Column, tokenizer_file: str) -> Column:
 
 def decode(ids: Column, tokenizer_file: str) -> Column:
     """The tokens of ``ids`` joined by one space; null or no ids give an empty text."""
-    definition = _definition(tokenizer_file)
-
-    @F.arrow_udf("string")
-    def text(rows: pa.Array) -> pa.Array:
-        decode_one = _encoder(definition).decode
-        return pa.array((decode_one(r.values.to_numpy().tolist() if r.is_valid else []) for r in rows),
-                        pa.string(), size=len(rows))
-
-    return text(ids)
+    data = json.loads(_definition(tokenizer_file))
+    by_id = {i: t for t, i in data["model"]["vocab"].items()} | {t["id"]: t["content"] for t in data["added_tokens"]}
+    names = json.dumps([by_id.get(i) for i in range(max(by_id) + 1)])
+    tokens = F.from_json(F.lit(names), "array<string>")  # a constant, parsed once while planning
+    return F.coalesce(F.array_join(F.transform(ids, lambda i: F.get(tokens, i)), " "), F.lit(""))

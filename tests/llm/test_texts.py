@@ -34,19 +34,22 @@ def test_tokens_equal_the_tokenizer(spark, scale):
     assert cases.rows(queries.tokens(spark, corpus(scale)), "doc_id", "n_tokens", "ids_sha256", "decoded_sha256") == sorted(want)
 
 
-def test_odd_strings_equal_the_tokenizer():
+def test_odd_strings_equal_the_tokenizer(spark):
     with open(queries.tokenizer_file(), encoding="utf-8") as f:
         definition = f.read()
     tokenizer, encoder, rnd = Tokenizer.from_str(definition), bpe.TrieEncoder(definition), random.Random(3)
     letters = "aaabbeeinorstthé'’ΣσİßK  ́\x1c\n\t 0129!?.<|>日本語🙂"
     texts = ["".join(rnd.choices(letters, k=rnd.randint(0, 40))) for _ in range(3000)]
     texts += ["a" * 500, "<|endoftext|>x<|startoftext|>", "I'LL they've", "ΟΔΟΣ", "ab<|endoftext|>", "ẛ̣"]
-    got = list(encoder.encode(texts))
+    got, pairs = list(encoder.encode(texts)), []
     for text, ids in zip(texts, got):
         want = tokenizer.encode(text, add_special_tokens=False).ids
         ids = [int.from_bytes(ids[i:i + 4], "little") for i in range(0, len(ids), 4)]
         assert ids == want, text
-        assert encoder.decode(ids) == tokenizer.decode(want, skip_special_tokens=False)
+        pairs.append((ids, tokenizer.decode(want, skip_special_tokens=False)))
+    decoded = spark.createDataFrame(pairs, "ids array<int>, want string").withColumn(
+        "text", bpe.decode(F.col("ids"), queries.tokenizer_file()))
+    assert decoded.where("text is null or text != want").count() == 0
 
 
 def test_every_token_of_the_vocabulary_is_its_own_encoding():
