@@ -11,3 +11,4 @@ from slotwise.plans.outbox import *
 from slotwise.plans.abuse import *
 from slotwise.plans.changes import *
 from slotwise.plans.admin import *
+from slotwise.plans.planning import *
