@@ -8,14 +8,17 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotwise.operators import admin as adm
 from slotwise.operators import audit
+from slotwise.operators.changes import audit_rows
 from slotwise.plans.changes import write_result
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.session import new_run_dir
 from slotwise.sources import Tables
 from slotwise.sources import ingest
+from slotwise.sources.sinks import write_table
 
 
 def apply_staff_walkins(spark: SparkSession, tables_dir: str, commands: DataFrame,
@@ -133,5 +136,19 @@ def audit_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.audit_events(Tables(spark, tables_dir).audit_logs)
 
 
+def change_audit(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The audit row each staff change must leave, and whether the audit log has it.
+
+    With ``output_dir`` the missing rows are written to its ``appends/audit_logs``; once
+    they are in the audit log, a further run finds nothing missing."""
+    t = Tables(spark, tables_dir)
+    found = audit.change_audit(t.booking_status_logs, t.bookings, t.audit_logs)
+    if output_dir:
+        missing = audit_rows(found.where(~F.col("recorded")), F.col("action"), "bookings", F.col("target_id"),
+                             F.col("user_id"), F.col("details"), F.col("created_at"), F.col("log_id"))
+        write_table(missing, f"{output_dir}/appends/audit_logs")
+    return found.drop("created_at")
+
+
 __all__ = [n for n, f in list(globals().items())
            if callable(f) and getattr(f, "__module__", None) == __name__]

@@ -7,6 +7,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 import slotwise.plans as plans
+from slotwise.operators import audit
+from slotwise.sources import Tables
 
 
 def tables(scale="sf0.01"):
@@ -64,3 +66,13 @@ def test_rerun_writes_the_same_tables(spark):
     assert pa_.exceptAll(pb).count() == 0 and pb.exceptAll(pa_).count() == 0
     audits = spark.read.parquet(f"{a}/appends/audit_logs")
     assert audits.select("id").distinct().count() == audits.count()
+
+
+def test_change_audit_appends_every_missing_row_once(spark):
+    out = tempfile.mkdtemp(prefix="change-audit-")
+    missing = plans.change_audit(spark, tables(), output_dir=out).where("not recorded").count()
+    added = spark.read.parquet(f"{out}/appends/audit_logs")
+    assert missing and added.count() == missing == added.select("id").distinct().count()
+    t = Tables(spark, tables())
+    again = audit.change_audit(t.booking_status_logs, t.bookings, t.audit_logs.unionByName(added))
+    assert again.where("not recorded").count() == 0
