@@ -274,3 +274,19 @@ def request_client_ips(hold_requests: DataFrame) -> DataFrame:
     r = hold_requests.dropDuplicates(["command_id"])
     return r.withColumn("client_ip", client_address(F.col("forwarded_for"),
                                                     F.col("remote_address")))
+
+
+def ip_block_collateral(hold_requests: DataFrame, abandon_events: DataFrame,
+                        policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Requests refused per blocked address, and the accounts among them that never
+    abandoned a hold there."""
+    screened = screen_requests(request_client_ips(hold_requests), abuse_blocks(abandon_events, policy), policy)
+    clients = (screened.where(F.col("reason") == "ip_blocked").groupBy("client_ip", "user_id")
+               .agg(F.count(F.lit(1)).alias("n")))
+    culprits = abandon_events.select(F.col("ip_address").alias("client_ip"), "user_id",
+                                     F.lit(True).alias("abandoned")).distinct()
+    account = F.col("user_id").isNotNull()
+    return (clients.join(culprits, ["client_ip", "user_id"], "left").groupBy("client_ip")
+            .agg(F.sum("n").alias("refused"), F.coalesce(F.sum(F.when(~account, F.col("n"))), F.lit(0)).alias("guests"),
+                 F.count_if(account).alias("accounts"),
+                 F.count_if(account & F.col("abandoned").isNull()).alias("bystanders")))

@@ -37,5 +37,12 @@ def hold_intake_batch(spark: SparkSession, tables_dir: str,
     return verdicts
 
 
+def ip_block_collateral(spark: SparkSession, tables_dir: str,
+                        policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Whom address blocks hit: requests refused per address, and uninvolved accounts among them."""
+    t = Tables(spark, tables_dir)
+    return ab.ip_block_collateral(t.hold_requests, t.abandon_events, policy)
+
+
 __all__ = [n for n, f in list(globals().items())
            if callable(f) and getattr(f, "__module__", None) == __name__]

@@ -69,10 +69,14 @@ def test_rerun_writes_the_same_tables(spark):
 
 
 def test_change_audit_appends_every_missing_row_once(spark):
-    out = tempfile.mkdtemp(prefix="change-audit-")
-    missing = plans.change_audit(spark, tables(), output_dir=out).where("not recorded").count()
+    folder, out = tempfile.mkdtemp(prefix="audit-tables-"), tempfile.mkdtemp(prefix="change-audit-")
+    for name in ("bookings", "booking_status_logs"):
+        os.symlink(f"{tables()}/{name}.parquet", f"{folder}/{name}.parquet")
+    # Half of the audit log is left out for the test.
+    Tables(spark, tables()).audit_logs.where(F.crc32("id") % 2 == 0).write.parquet(f"{folder}/audit_logs.parquet")
+    missing = plans.change_audit(spark, folder, output_dir=out).where("not recorded").count()
     added = spark.read.parquet(f"{out}/appends/audit_logs")
     assert missing and added.count() == missing == added.select("id").distinct().count()
-    t = Tables(spark, tables())
+    t = Tables(spark, folder)
     again = audit.change_audit(t.booking_status_logs, t.bookings, t.audit_logs.unionByName(added))
     assert again.where("not recorded").count() == 0
