@@ -33,6 +33,11 @@ def confirmed(bookings: DataFrame) -> DataFrame:
     return bookings.where(F.col("booking_status") == "confirmed")
 
 
+def with_slot_date(bookings: DataFrame, availability: DataFrame) -> DataFrame:
+    """Add ``slot_date``; bookings without a slot, which are many, stay spread over all tasks."""
+    return left_join_nullable(bookings, slot_dates(availability), "availability_id", "booking_id")
+
+
 def _pages(position: str, page_size: int):
     return F.ceil(F.col(position) / F.lit(page_size)).cast("bigint")
 
@@ -176,7 +181,7 @@ def pickup_pending(bookings: DataFrame, payments: DataFrame, availability: DataF
     rows = (b.select(F.col("id").alias("booking_id"), "reference_code", "guest_name",
                      "service_id", "availability_id", "updated_at")
             .join(s, "service_id", "left")
-            .join(slot_dates(availability), "availability_id", "left")
+            .transform(with_slot_date, availability)
             .join(p, "booking_id", "left"))
     rows = rows.select("booking_id", "reference_code", "guest_name", "service_name",
                        "payment_id", "is_fully_paid", "remaining_balance", "slot_date",
@@ -524,8 +529,7 @@ def outstanding_balances(bookings: DataFrame, payments: DataFrame,
                   & (F.col("remaining_balance") > 0))
     out = (b.select(F.col("id").alias("booking_id"), "user_id", "reference_code", "status",
                     "availability_id")
-           .join(lp, "booking_id", "inner").join(slot_dates(availability), "availability_id",
-                                                 "left"))
+           .join(lp, "booking_id", "inner").transform(with_slot_date, availability))
     return out.select("booking_id", "user_id", "reference_code", "status", "slot_date",
                       "payment_id", "remaining_balance", "amount_paid", "amount")
 
@@ -537,7 +541,7 @@ def allowed_actions(bookings: DataFrame, payments: DataFrame, availability: Data
     today = date_lit(_today(as_of, policy))
     lp = latest_payment(payments, ["is_fully_paid"])
     b = (confirmed(bookings).select(F.col("id").alias("booking_id"), "status", "availability_id")
-         .join(lp, "booking_id", "left").join(slot_dates(availability), "availability_id", "left"))
+         .join(lp, "booking_id", "left").transform(with_slot_date, availability))
     st = F.col("status")
 
     def flag(*values):
@@ -600,7 +604,7 @@ def display_fields(bookings: DataFrame, payments: DataFrame, availability: DataF
     s, v = catalog_names(services, variants)
     b = (confirmed(bookings).select(F.col("id").alias("booking_id"), "availability_id",
                                     "service_id", "variant_id")
-         .join(lp, "booking_id", "left").join(slot_dates(availability), "availability_id", "left")
+         .join(lp, "booking_id", "left").transform(with_slot_date, availability)
          .join(s, "service_id", "left").join(v, "variant_id", "left"))
     return b.select("booking_id", display.money_text(F.col("amount")).alias("amount_text"),
                     display.long_date_text(F.col("slot_date")).alias("date_text"),
