@@ -22,7 +22,7 @@ from slotwise.operators import quality
 from slotwise.operators.capacity import assign_queue_numbers, slot_counts
 from slotwise.operators.changes import (MONEY, ChangeResult, audit_rows, conform, derived_id,
                                         price_of_booking, replace_rows, status_log_rows)
-from slotwise.operators.joins import earliest_per_key, latest_per_key
+from slotwise.operators.joins import earliest_per_key, latest_per_key, left_join_nullable
 from slotwise.operators.positions import positions, running_sums
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.session import cut_lineage, date_lit
@@ -225,7 +225,7 @@ def bulk_reschedule(bookings: DataFrame, availability: DataFrame, users: DataFra
         (F.col("booking_status") == "confirmed")
         & ~F.coalesce(F.col("status").isin("cancelled", "picked_up"), F.lit(False)))
     u = users.select(F.col("id").alias("user_id"), F.col("email").alias("_ue"))
-    el = eligible_b.join(u, "user_id", "left").select(
+    el = left_join_nullable(eligible_b, u, "user_id", "id").select(
         F.col("id").alias("booking_id"),
         (~(F.coalesce(F.col("guest_email"), F.lit("")) == "")
          | ~(F.coalesce(F.col("_ue"), F.lit("")) == "")).alias("_mail"))
