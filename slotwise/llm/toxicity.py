@@ -5,6 +5,12 @@ if at least one of its sentences is: its score is the noisy-or of its sentences'
 scores, 1 - (1 - p1)(1 - p2)...  The sentence model, a logistic model over words,
 is trained through that formula from document labels alone, and then also names
 the offending sentences.
+
+A score must not grow with length alone.  So sentences without a known word say
+nothing, and one leak term per document stands for what the words don't explain.
+Faint doubts about thousands of clean sentences would still add up to certainty:
+only sentences that are toxic by themselves add up, and a document without any
+has the score of its worst sentence.
 """
 
 from __future__ import annotations
@@ -38,23 +44,30 @@ def features(word: str) -> list[str]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``bias`` of a sentence, and the weight of each word or stem that counts."""
+    """``bias`` of a sentence with known words, the weight of each word or stem that
+    counts, and ``leak``, the log-odds of a document without known words."""
 
     bias: float
     weights: dict[str, float]
+    leak: float = -20.0
 
     def scorer(self) -> Callable[[str], list[tuple[int, int, float]]]:
-        """A function that gives (start, end, log-odds) of every sentence of a text."""
+        """A function that gives (start, end, log-odds) of every sentence with known words."""
         @lru_cache(1 << 16)
         def weight(word: str) -> float:
             return sum(self.weights.get(f, 0.0) for f in features(word))
 
         def score(text: str) -> list[tuple[int, int, float]]:
-            return [(m.start(), m.end(), self.bias + sum(map(weight, dict.fromkeys(WORD.findall(m[0].lower())))))
-                    for m in SENTENCE.finditer(text)]
+            return [(m.start(), m.end(), self.bias + known) for m in SENTENCE.finditer(text)
+                    if (known := sum(map(weight, dict.fromkeys(WORD.findall(m[0].lower())))))]
 
         return score
 
+    def document_score(self, log_odds: list[float]) -> float:
+        """The score of a document from those of its sentences with known words."""
+        offending = [z for z in log_odds if z >= 0] or [max([self.leak, *log_odds])]
+        return -math.expm1(-sum(math.log1p(math.exp(z)) if z < 30 else z for z in offending))
+
 
 def _softplus(z):
     return np.logaddexp(0, z)
@@ -64,33 +77,33 @@ def _sigmoid(z):
     return 0.5 * (1 + np.tanh(0.5 * np.asarray(z)))
 
 
-def fit_noisy_or(bags: list[list[list[int]]], plain: np.ndarray, toxic: np.ndarray, n_words: int,
-                 steps: int = 600, rate: float = 0.1, ridge: float = 1e-5) -> tuple[float, np.ndarray]:
-    """Bias and word weights that make the noisy-or of sentence scores fit the labels.
+def fit_noisy_or(bags: list[list[list[int]]], toxic: np.ndarray, n_words: int, steps: int = 600,
+                 rate: float = 0.1, ridge: float = 1e-5) -> tuple[float, float, np.ndarray]:
+    """Bias, leak and word weights that make the noisy-or of sentence scores fit the labels.
 
     ``bags[d]`` has the word numbers of each sentence of document ``d`` with any
-    known word or stem, ``plain[d]`` the number of its other sentences.
+    known word or stem.
     """
     doc = np.array([d for d, bag in enumerate(bags) for _ in bag], dtype=np.int64)
     word = np.array([w for bag in bags for s in bag for w in s], dtype=np.int64)
     row = np.repeat(np.arange(len(doc)), [len(s) for bag in bags for s in bag])
-    theta = np.zeros(n_words + 1)
-    theta[-1] = -4.0
+    theta = np.zeros(n_words + 2)
+    theta[-2:] = -4.0
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     for t in range(1, steps + 1):
-        bias = theta[-1]
+        bias, leak = theta[-2:]
         z = bias + np.bincount(row, theta[word], minlength=len(doc))
-        total = np.bincount(doc, _softplus(z), minlength=len(bags)) + plain * _softplus(bias)
+        total = np.bincount(doc, _softplus(z), minlength=len(bags)) + _softplus(leak)
         # The loss is -log(1 - exp(-total)) for toxic documents, total for the others.
         slope = np.where(toxic, -1 / np.expm1(np.clip(total, 1e-9, 700)), 1.0)
         dz = slope[doc] * _sigmoid(z)
         grad = np.append(np.bincount(word, dz[row], minlength=n_words),
-                         dz.sum() + (slope * plain).sum() * _sigmoid(bias)) / len(bags)
-        grad[:-1] += ridge * theta[:-1]
+                         [dz.sum(), slope.sum() * _sigmoid(leak)]) / len(bags)
+        grad[:-2] += ridge * theta[:-2]
         first = 0.9 * first + 0.1 * grad
         second = 0.999 * second + 0.001 * grad ** 2
         theta = theta - rate * (first / (1 - 0.9 ** t)) / (np.sqrt(second / (1 - 0.999 ** t)) + 1e-8)
-    return float(theta[-1]), theta[:-1]
+    return float(theta[-2]), float(theta[-1]), theta[:-2]
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000,
@@ -130,20 +143,20 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_0
              .orderBy(chi.desc(), "word").limit(max_words).select("word").collect()]
     number = {w: i for i, w in enumerate(known)}
 
-    @F.arrow_udf("struct<bag: array<array<int>>, plain: int>")
+    @F.arrow_udf("array<array<int>>")
     def bags(texts: pa.Array) -> pa.Array:
         out = []
         for text in texts.to_pylist():
             found = [sorted(number[f] for w in set(WORD.findall(s.lower())) for f in features(w) if f in number)
                      for s in SENTENCE.findall(text)]
-            out.append({"bag": [f for f in found if f], "plain": sum(not f for f in found)})
-        return pa.array(out, pa.struct([("bag", pa.list_(pa.list_(pa.int32()))), ("plain", pa.int32())]))
+            out.append([f for f in found if f])
+        return pa.array(out, pa.list_(pa.list_(pa.int32())))
 
-    rows = sample.select("toxic", bags("text").alias("b")).select("toxic", "b.*").collect()
-    rows.sort(key=lambda r: (r["bag"], r["plain"], r["toxic"]))  # the same sums in every run
-    bias, weights = fit_noisy_or([r["bag"] for r in rows], np.array([r["plain"] for r in rows]),
-                                 np.array([r["toxic"] for r in rows]), len(known))
-    return ToxicityModel(bias, {w: float(x) for w, x in zip(known, weights) if abs(x) > 0.01})
+    rows = sample.select("toxic", bags("text").alias("bag")).collect()
+    rows.sort(key=lambda r: (r["bag"], r["toxic"]))  # the same sums in every run
+    bias, leak, weights = fit_noisy_or(
+        [r["bag"] for r in rows], np.array([r["toxic"] for r in rows]), len(known))
+    return ToxicityModel(bias, {w: float(x) for w, x in zip(known, weights) if abs(x) > 0.01}, leak)
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
@@ -155,8 +168,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
         score, out = model.scorer(), []
         for text in texts.to_pylist():
             found = score(text or "")
-            total = sum(math.log1p(math.exp(z)) if z < 30 else z for _, _, z in found)
-            out.append({"score": -math.expm1(-total), "sentences": [
+            out.append({"score": model.document_score([z for _, _, z in found]) if text else 0.0, "sentences": [
                 {"start": a, "end": b, "score": float(_sigmoid(z))} for a, b, z in found if z >= 0]})
         return pa.array(out, pa.struct([("score", pa.float64()), ("sentences", pa.list_(pa.struct(
             [("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])))]))

@@ -137,6 +137,21 @@ def test_offending_sentences_are_found(spark):
     assert tox.train_toxicity(cases.empty(spark), labels).weights == {}
 
 
+def test_long_clean_documents_stay_clean(spark):
+    """Clean documents strung together to 10,000 sentences, alone and with one toxic document."""
+    docs = queries.table(spark, corpus("sf0.1"), "documents")
+    model = queries.toxicity_model(spark, docs, corpus("sf0.1"))
+    labelled = docs.join(queries.table(spark, corpus("sf0.1"), "labels"), "doc_id").where(queries.held_out(F.col("doc_id")))
+    scored = labelled.select("toxic", "text", tox.toxicity(F.col("text"), model)["score"].alias("s")).orderBy("doc_id").collect()
+    clean = "\n".join(r.text for r in scored if r.toxic == 0 and r.s < 0.5)
+    while len(tox.SENTENCE.findall(clean)) < 10_000:
+        clean += "\n" + clean
+    toxic = next(r.text for r in scored if r.toxic == 1 and r.s > 0.5)
+    long = spark.createDataFrame([(0, clean), (1, clean + "\n" + toxic), (2, "Nothing known. " * 100_000)], "doc_id int, text string")
+    got = dict(cases.rows(long.select("doc_id", tox.toxicity(F.col("text"), model)["score"].alias("s")), "doc_id", "s"))
+    assert got[0] < 0.5 and got[2] < 0.5 < got[1]
+
+
 def test_mix_meets_its_targets(spark):
     rnd = random.Random(4)
     rows = [(i, " ".join(["w"] * rnd.randint(1, 300)), rnd.choice(["a"] * 6 + ["b", "c", None])) for i in range(3000)]
