@@ -8,7 +8,8 @@ random strings and near zero for others.
 
 Short strings pass by luck more often than long ones.  So for each encoding and
 length the p-values of the whole corpus show how many passing strings are not
-random, and the least p-value is set where those stay under a given share.
+random, and the least p-value is set where those stay under a given share.  A
+string counts once there, however many copies of its document the corpus has.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import re
 import string
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,27 +91,28 @@ def randomness(token: str, encoding: str) -> float:
     return _upper_tail(-2 * sum(math.log(max(p, 1e-300)) for p in (even, runs, serial)), 6)
 
 
-def scan(text: str | None) -> list[tuple[int, int, int, str | None, float]]:
-    """(start, number of the kind, end, class, p-value) of every span; class and
-    p-value for random strings only, which never overlap a known form."""
+def scan(text: str | None) -> list[tuple[int, int, int, str | None, float, int | None]]:
+    """(start, number of the kind, end, class, p-value, hash) of every span; class, p-value
+    and hash for random strings only, which never overlap a known form."""
     text, found = text or "", []
     for kind, (pattern, group, least) in enumerate(FORMS):
-        found += [(m.start(), kind, m.end(), None, 1.0) for m in pattern.finditer(text)
+        found += [(m.start(), kind, m.end(), None, 1.0, None) for m in pattern.finditer(text)
                   if m.end(group) - m.start(group) >= least]
     known = sorted(found)
     for m in CANDIDATE.finditer(text):
         encoding = infer_encoding(m[0])
-        if encoding and not any(a < m.end() and m.start() < b for a, _, b, _, _ in known):
+        if encoding and not any(a < m.end() and m.start() < b for a, _, b, *_ in known):
             length = min(len(m[0]) // 8, 8) * 8
-            found.append((m.start(), 3, m.end(), f"{encoding} {length}", randomness(m[0], encoding)))
+            found.append((m.start(), 3, m.end(), f"{encoding} {length}", randomness(m[0], encoding),
+                          xxhash.xxh64_intdigest(m[0]) - (1 << 63)))
     return sorted(found, key=lambda x: x[:3])
 
 
 def _spans(text: Column) -> Column:
     kind = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32()),
-                      ("class", pa.string()), ("p", pa.float64())])
+                      ("class", pa.string()), ("p", pa.float64()), ("hash", pa.int64())])
 
-    @F.arrow_udf("array<struct<start: int, kind: int, end: int, class: string, p: double>>")
+    @F.arrow_udf("array<struct<start: int, kind: int, end: int, class: string, p: double, hash: bigint>>")
     def found(texts: pa.Array) -> pa.Array:
         names = kind.names
         return pa.array([[dict(zip(names, s)) for s in scan(t)] for t in texts.to_pylist()], pa.list_(kind))
@@ -118,14 +121,15 @@ def _spans(text: Column) -> Column:
 
 
 def least_p_values(found: DataFrame, max_false: float) -> dict[str, float]:
-    """For each class of strings, the least p-value at which they count as random.
+    """For each class of distinct strings, the least p-value at which they count as random.
 
     Random strings spread evenly over the p-values, so those above one half, times two,
     count them all.  What a limit lets through beyond its part of them is false.
     """
     step = F.least(F.floor(F.col("s.p") * P_STEPS), F.lit(P_STEPS - 1)).cast("int")
-    rows = found.select(F.explode("found").alias("s")).where("s.class is not null").groupBy(
-        F.col("s.class").alias("class"), step.alias("step")).count().collect()
+    rows = (found.select(F.explode("found").alias("s")).where("s.class is not null")
+            .select(F.col("s.class").alias("class"), step.alias("step"), "s.hash").distinct()
+            .groupBy("class", "step").count().collect())
     counts: dict[str, list[int]] = {}
     for r in rows:  # as many classes and steps as there are encodings, lengths and P_STEPS
         counts.setdefault(r["class"], [0] * P_STEPS)[r["step"]] = r["count"]

@@ -76,6 +76,20 @@ def test_base_secrets_and_random_strings(spark):
     assert secret_scan.find_secrets(cases.documents(spark)).count() == 14
 
 
+def test_copies_of_a_random_string_count_once(spark):
+    # Made-up strings; none of them opens anything.
+    rnd, letters = random.Random(7), secret_scan.ENCODINGS["base64"][:62]
+    noise = ["".join(rnd.choices(letters, k=40)) for _ in range(200)]
+    low = next(n for n in noise if 0.3 < secret_scan.randomness(n, "base64") < 0.4)
+
+    def found(texts):
+        df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        return {texts[r.doc_id] for r in secret_scan.find_secrets(df).where("size(spans) > 0").collect()}
+
+    assert found([low] * 2) == {low}
+    assert found(noise + [low] * 500) == found(noise) and low in found(noise)
+
+
 def test_randomness_tells_noise_from_words():
     rnd = random.Random(2)
     noise = ["".join(rnd.choices(secret_scan.ENCODINGS["base64"], k=64)) for _ in range(300)]
