@@ -17,6 +17,8 @@ BOILERPLATE = (
     r"(?i)\b(?:all rights reserved|cookie policy|privacy policy|terms of (?:use|service)"
     r"|enable javascript|we use cookies|accept cookies|subscribe to our|sign up for"
     r"|click here|read more|log in|licensed under|lorem ipsum)\b")
+# A phrase for every so many words makes a line boilerplate; a paragraph may well have one.
+WORDS_PER_PHRASE = 20
 # Characters between the entries of a navigation bar.
 SEPARATORS = r"[|›»•·>]"
 SENTENCE_END = r"[.!?…。！？।؟:;]"
@@ -25,13 +27,14 @@ SENTENCE_END = r"[.!?…。！？।؟:;]"
 def line_fails(line: Column, max_plain_words: int = 30) -> Column:
     """Whether a line is boilerplate, navigation or unpunctuated.
 
+    Boilerplate has one of its phrases for every ``WORDS_PER_PHRASE`` words or more.
     Navigation has a separator for every four words or more, and three at least.
     A line without sentence punctuation fails if it has over ``max_plain_words``
     words: shorter ones may be headings or list items.
     """
     def judged(n_words: Column) -> Column:
         separators = F.regexp_count(line, F.lit(SEPARATORS))
-        return (F.regexp_like(line, F.lit(BOILERPLATE))
+        return ((F.regexp_count(line, F.lit(BOILERPLATE)) * WORDS_PER_PHRASE >= F.greatest(n_words, F.lit(1)))
                 | ((separators >= 3) & (separators * 4 >= n_words))
                 | ((n_words > max_plain_words) & ~F.regexp_like(line, F.lit(SENTENCE_END))))
 

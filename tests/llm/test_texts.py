@@ -128,6 +128,16 @@ def test_lines_are_cleaned_before_documents_are_judged(spark):
     assert quality_lines.clean_lines(cases.documents(spark)).count() == 14
 
 
+def test_a_common_phrase_does_not_fail_a_paragraph(spark):
+    rnd = random.Random(9)
+    prose = [" ".join(f"w{rnd.randint(0, 9999)}" for _ in range(12)) + "." for _ in range(200)]
+    one_line = " ".join([*prose[:100], "Then log in to read more.", *prose[100:]])
+    rows = [(0, one_line), (1, "\n".join([*prose, "Privacy policy | Terms of use | All rights reserved."]))]
+    got = {r.doc_id: r for r in quality_lines.clean_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert got[0].quality.kept and got[0].quality.lost == 0 and got[0].clean_text == one_line
+    assert got[1].quality.kept and got[1].clean_text == "\n".join(prose)
+
+
 def test_toxicity_of_held_out_documents(spark):
     scored = queries.toxic_documents(spark, corpus("sf0.1")).join(
         queries.table(spark, corpus("sf0.1"), "labels").select("doc_id", "toxic"), "doc_id").where("held_out").collect()
