@@ -50,17 +50,17 @@ def _where_repeated(rows: DataFrame, key: Column, found: DataFrame, then: Column
 
 
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 head_chars: int = 64) -> DataFrame:
+                 head_chars: int = 64, carried: tuple[str, ...] = ()) -> DataFrame:
     """Which document stays of each group of equal texts.
 
     Returns one row per input row: ``doc_id``, ``keep_id`` (the largest id with
     the same text), ``group_size`` and ``kept``.  A null text counts as empty,
     and all empty texts are equal.  Rows that repeat an id and its text count
     in the group size and are kept or dropped alike.  A null id is kept only
-    where every id of its group is null.  Other columns are ignored; an empty
-    table gives an empty result.
+    where every id of its group is null.  The columns ``carried`` come along,
+    others are ignored; an empty table gives an empty result.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), filled(F.col(text_col)).alias("text"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), filled(F.col(text_col)).alias("text"), *carried)
     size = F.octet_length("text")
     head = F.xxhash64(size, ascii_lower(F.substring("text", 1, head_chars)))
     digest = F.sha2(ascii_lower(F.col("text")), 256)
@@ -69,7 +69,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     heads = _where_repeated(rows, size, same_size, head, "key").select("key")
     same_head = _repeated(heads)
     hashed = write_and_read(
-        _where_repeated(rows, head, same_head, digest, "digest").select("doc_id", "digest"),
+        _where_repeated(rows, head, same_head, digest, "digest").select("doc_id", "digest", *carried),
         "text-digests")
 
     groups = write_and_read(
@@ -79,9 +79,9 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     several = hashed.where("digest is not null").join(groups, "digest", "left").select(
         "doc_id", F.when(F.col("group_size").isNull(), F.col("doc_id"))
         .otherwise(F.col("keep_id")).alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"))
+        F.coalesce("group_size", F.lit(1)).alias("group_size"), *carried)
     single = hashed.where("digest is null").select(
-        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
+        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), *carried)
     return several.unionByName(single).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
 

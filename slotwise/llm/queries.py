@@ -125,6 +125,6 @@ def toxic_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def exact_copy_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The document that stays of each group of equal texts, with every text's digest."""
-    docs = table(spark, corpus_dir, "documents")
-    digests = docs.select("doc_id", F.sha2(ascii_lower(filled(F.col("text"))), 256).alias("text_sha256"))
-    return exact_dedup.exact_copies(docs).join(digests, "doc_id")
+    docs = table(spark, corpus_dir, "documents").select(
+        "doc_id", "text", F.sha2(ascii_lower(filled(F.col("text"))), 256).alias("text_sha256"))
+    return exact_dedup.exact_copies(docs, carried=("text_sha256",))

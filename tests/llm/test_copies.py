@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tempfile
 
 import numpy as np
 import pytest
@@ -43,6 +44,14 @@ def test_exact_copies_of_odd_rows(spark):
     assert cases.rows(kept, "doc_id") == [(None,), (1,), (2,), (4,), (5,), (7,), (8,), (10,), (11,)]
 
 
+def test_every_row_has_its_digest_whatever_its_id(spark):
+    folder = tempfile.mkdtemp(prefix="copies-")
+    cases.documents(spark).write.parquet(os.path.join(folder, "documents.parquet"))
+    want = [(r.doc_id, hashlib.sha256(lower(r.text).encode()).hexdigest()) for r in cases.documents(spark).collect()]
+    got = cases.rows(queries.exact_copy_groups(spark, folder), "doc_id", "text_sha256")
+    assert got == sorted(want, key=lambda r: (r[0] is not None, r[0]))
+
+
 def test_texts_that_differ_after_their_heads_stay(spark):
     texts = ["x" * 5000 + c for c in "abcA"]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
