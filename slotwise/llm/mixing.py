@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from slotwise.llm.words import word_count
 from slotwise.operators.positions import positions
-from slotwise.session import write_and_read
+from slotwise.session import with_row_keys, write_and_read
 
 # Documents in a block, and blocks whose open documents form the next block.
 BLOCK_ROWS, BLOCK_FAN = 500, 250
@@ -108,31 +108,33 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...], max_repeats: int)
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3,
                 seed: int = 0, id_col: str = "doc_id", text_col: str = "text",
-                source_col: str = "source") -> DataFrame:
+                source_col: str = "source", carried: tuple[str, ...] = ()) -> DataFrame:
     """How often the mix takes each document.
 
     Returns one row per input row: ``doc_id``, ``size`` (words), ``source``,
     ``source_size``, ``target`` (words of its source in the mix) and ``copies``
-    (0 to ``max_repeats``).  The same rows and seed give the same result.  A null
+    (0 to ``max_repeats``), and the columns ``carried``.  The same rows and seed give the same result.  A null
     text has no words; a null source is a source of its own; documents of a source
     without words are not taken; an empty table gives an empty result.
     """
     sized = write_and_read(docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-        word_count(F.col(text_col)).alias("size")), "document-sizes")
+        word_count(F.col(text_col)).alias("size"), F.xxhash64(text_col).alias("mark"), *carried), "document-sizes")
     sources = write_and_read(
         source_targets(sized, weights, max_repeats)
         .withColumn("n_blocks", F.ceil(F.col("n_docs") / BLOCK_ROWS))
         .withColumnRenamed("source", "of"), "source-targets")
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    # Rows without an id are dealt out by their texts.
+    dealt_by = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("mark")))
     pending = sized.join(sources, F.col("source").eqNullSafe(F.col("of"))).select(
         "doc_id", "source", "size", "source_size", "target", F.floor(ratio).alias("whole"),
         (ratio - F.floor(ratio)).alias("share"), "n_blocks",
-        F.pmod(F.xxhash64("doc_id"), F.col("n_blocks")).alias("block"))
+        F.pmod(dealt_by, F.col("n_blocks")).alias("block"), "mark", *carried)
     schema = pending.schema
 
     def settle(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["size", "doc_id"])  # the same order in every run
+        group = group.sort_values(["size", "doc_id", "mark"])  # the same order in every run
         sizes, start = group["size"].tolist(), group["share"].tolist()
         shares = flight(sizes, start, random.Random(f"{seed} {key}"))
         if group["n_blocks"].iloc[0] == 1:
@@ -154,15 +156,16 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repea
             "block": F.floor(F.col("block") / BLOCK_FAN),
             "n_blocks": F.ceil(F.col("n_blocks") / BLOCK_FAN)})
     return done.select("doc_id", "size", "source", "source_size", "target",
-                       (F.col("whole") + F.col("share")).cast("int").alias("copies"))
+                       (F.col("whole") + F.col("share")).cast("int").alias("copies"), *carried)
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` as the mix takes them: each document as many times as ``mix_sources``
-    says, possibly never.  Rows that repeat an id are taken equally often."""
+    """``docs`` as the mix takes them: each row as many times as ``mix_sources`` says,
+    possibly never, whether or not it has an id or shares it."""
+    rows = with_row_keys(docs)
     copies = write_and_read(
-        mix_sources(docs, id_col=id_col, **options).where("copies > 0")
-        .groupBy(F.col("doc_id").alias(id_col)).agg(F.max("copies").alias("_copies")), "copies")
-    return (docs.join(copies, id_col)
+        mix_sources(rows, id_col=id_col, carried=("_row",), **options).where("copies > 0")
+        .select("_row", F.col("copies").alias("_copies")), "copies")
+    return (rows.join(copies, "_row")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
             .select(*docs.columns))

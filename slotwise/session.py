@@ -59,6 +59,12 @@ def write_and_read(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(df: DataFrame) -> DataFrame:
+    """``df`` with ``_row``, a number of its own for each row.  The rows are written out
+    with it once, so that every later read sees the same numbers."""
+    return write_and_read(df.withColumn("_row", F.monotonically_increasing_id()), "keyed-rows")
+
+
 def ts_lit(value: _dt.datetime | str) -> Column:
     """A timestamp-without-zone literal."""
     if isinstance(value, _dt.datetime):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from slotwise.llm import bpe, mixing, quality_lines, queries, secret_scan
+from slotwise.llm import bpe, exact_dedup, mixing, quality_lines, queries, secret_scan, simhash
 from slotwise.llm import toxicity as tox
 from tests.llm import cases
 
@@ -210,6 +210,20 @@ def test_mix_of_odd_rows(spark):
     assert mixed.columns == cases.documents(spark).columns and mixed.count() > 0
 
 
+def test_stages_select_rows_whatever_their_ids(spark):
+    """Null ids, repeated rows, and one id with two texts."""
+    rnd = random.Random(11)
+    a, b, c, d = (" ".join(f"w{rnd.randint(0, 9999)}" for _ in range(60)) for _ in range(4))
+    rows = [(1, a), (1, a), (1, a), (2, b), (3, b), (2, c), (None, d), (None, d), (5, c), (4, c), (4, a)]
+    df = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string")
+    for kept, ids in ((exact_dedup.drop_exact_copies(df), {a: 4, b: 3, c: 5, d: None}),
+                      (simhash.drop_near_copies(df, 4, 4), {a: 1, b: 2, c: 2, d: None})):
+        got = kept.collect()
+        assert len(got) == 4 and {r.text: r.doc_id for r in got} == ids
+    # A single source is taken once, row by row.
+    assert Counter((r.doc_id, r.text) for r in mixing.mixed_documents(df).collect()) == Counter(rows)
+
+
 def test_flight_keeps_totals():
     rnd = random.Random(6)
     sizes = [rnd.randint(1, 1000) for _ in range(400)]
