@@ -140,21 +140,21 @@ def importance(presented, varied):
 
 
 def _style_nodes(pages: Column) -> Column:
-    """The containers of each page with text, with hashes of their path and content."""
+    """The containers of each page with text, with hashes of their path and content, and the
+    length of their text, 0 for page furniture."""
     kind = pa.struct([("node", pa.int64()), ("presented", pa.float64()), ("content", pa.int64()),
-                      ("page", pa.int64())])
+                      ("size", pa.int64())])
 
-    @F.arrow_udf("array<struct<node: bigint, presented: double, content: bigint, page: bigint>>")
+    @F.arrow_udf("array<struct<node: bigint, presented: double, content: bigint, size: bigint>>")
     def nodes_of(pages: pa.Array) -> pa.Array:
         out = []
         for page in pages.to_pylist():
             nodes: dict[tuple[str, float], list[str]] = {}
-            found = blocks(page)
-            for b in found:
+            for b in blocks(page):
                 nodes.setdefault((b.node, b.presented), []).append(b.text)
-            whole = _hash("\n".join(b.text for b in found))
             out.append([{"node": _hash(node), "presented": presented, "content": _hash("\n".join(texts)),
-                         "page": whole} for (node, presented), texts in nodes.items()])
+                         "size": sum(map(len, texts)) if presented != OTHER else 0}
+                        for (node, presented), texts in nodes.items()])
         return pa.array(out, pa.list_(kind))
 
     return nodes_of(pages)
@@ -178,11 +178,32 @@ def host(url: Column) -> Column:
     return F.lower(F.regexp_extract(filled(url), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
 
 
+def _distinct_pages(styles: DataFrame) -> DataFrame:
+    """The containers of a site's pages, with copies of an article as one page.
+
+    Copies may stand among other menus and adverts, so pages are told apart by their
+    largest container alone.  That must not be a menu which all pages share: containers
+    count only if their pages have many contents, n pages at least the root of n.
+    """
+    contents = (styles.select("host", F.explode("nodes").alias("n")).where("n.size > 0")
+                .groupBy("host", "n.node", "n.content").count())
+    alike = write_and_read(
+        contents.groupBy("host", "node").agg(F.count("*").alias("contents"), F.sum("count").alias("pages"))
+        .where(F.col("contents") * F.col("contents") < F.col("pages"))
+        .groupBy(F.col("host").alias("site")).agg(F.collect_set("node").alias("alike")), "site-alike")
+    telling = F.transform("nodes", lambda n: F.struct(
+        (~F.coalesce(F.array_contains("alike", n["node"]), F.lit(False)) & (n["size"] > 0)).alias("telling"),
+        n["size"].alias("size"), n["content"].alias("content")))
+    return (styles.join(alike, F.col("host") == F.col("site"), "left")
+            .select("host", F.array_max(telling)["content"].alias("page"), F.explode("nodes").alias("n"))
+            .groupBy("host", "page", "n.node", "n.presented").agg(F.min("n.content").alias("content")))
+
+
 def low_importance_nodes(pages: DataFrame) -> DataFrame:
     """``host`` and ``low``, the containers to leave out of its pages.  ``pages`` has ``host``
-    and ``html``.  Pages with the same text count once."""
-    nodes = pages.select("host", F.explode(_style_nodes(F.col("html"))).alias("n")).select("host", "n.*")
-    per_content = nodes.distinct().groupBy("host", "node", "presented", "content").count()
+    and ``html``.  Copies of an article count as one page."""
+    styles = write_and_read(pages.select("host", _style_nodes(F.col("html")).alias("nodes")), "page-styles")
+    per_content = _distinct_pages(styles).groupBy("host", "node", "presented", "content").count()
     # The entropy of contents found c times in n pages is log(n) - sum(c * log(c)) / n.
     total, spread = F.sum("count"), F.sum(F.col("count") * F.log("count"))
     varied = F.when(total > 1, (F.log(total) - spread / total) / F.log(total)).otherwise(1.0)

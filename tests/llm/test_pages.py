@@ -34,6 +34,16 @@ def test_furniture_and_repeated_containers_are_left_out(spark):
     assert site_style.main_text(pages(spark, [])).count() == 0
 
 
+def test_copies_of_an_article_do_not_blank_a_site(spark):
+    """Six in ten pages have one article among changing adverts; all share a long menu."""
+    menu = "<div class='top'>" + "Home and garden, " * 40 + "</div>"
+    texts = ["The same long story. " * 9 if i % 5 < 3 else f"Story {i} of its own. " * 9 for i in range(1000)]
+    rows = [(i, f"http://h.example.com/{i}", f"<body>{menu}<div class='text'>{t}</div><div class='low'>Buy {i}!</div>", None, 1)
+            for i, t in enumerate(texts)]
+    got = {r.page_id: r.main_text for r in site_style.main_text(pages(spark, rows)).collect()}
+    assert all(t.strip() in got[i] and "garden" not in got[i] for i, t in enumerate(texts))
+
+
 def test_archives_round_trip(spark):
     long = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 20
     rows = [(3, "http://a/ b", long, None, 1), (1, None, long, None, 1), (2, "http://c", None, None, 1),
