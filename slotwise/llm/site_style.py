@@ -5,6 +5,8 @@ for every container element, how it is presented (a menu, an article, a plain
 division) and how much its content differs between pages, measured as entropy.
 Containers that are presented as page furniture, or repeat the same few contents
 all over the site, are of low importance and are left out of each page's text.
+That also holds inside an article.  Plain divisions beside an article are left out
+where the article is the more important part of the page.
 """
 
 from __future__ import annotations
@@ -41,7 +43,8 @@ FURNITURE_NAMES = frozenset(
     "notice notices alert popup modal newsletter subscribe subscription signup login share sharing social "
     "comment comments disqus reply replies related recommended widget toolbar pagination pager search form "
     "navigation contentinfo complementary".split())
-MAIN, PLAIN, OTHER = 1.0, 0.5, 0.0
+# An article, a container inside one, a plain division, and page furniture.
+MAIN, INNER, PLAIN, OTHER = 1.0, 0.65, 0.5, 0.0
 PRESENTATION_WEIGHT, LEAST_IMPORTANCE = 0.6, 0.5
 
 
@@ -64,9 +67,9 @@ def _presented(tag: str, attributes: dict[str, str], inside: float) -> float:
         return inside
     names = set(re.findall("[a-z]+", " ".join(
         attributes.get(a, "") for a in ("class", "id", "role")).lower()))
-    if tag in FURNITURE or names & FURNITURE_NAMES or tag == "header" and inside != MAIN:
+    if tag in FURNITURE or names & FURNITURE_NAMES or tag == "header" and inside == PLAIN:
         return OTHER
-    return inside
+    return INNER if inside == MAIN else inside
 
 
 def blocks(page: str) -> list[Block]:
@@ -122,10 +125,6 @@ def blocks(page: str) -> list[Block]:
     if at < len(page) and not skipping:
         pending.append(page[at:])
     finish()
-    if any(b.presented == MAIN for b in out):  # then plain divisions around it are not the text
-        for b in out:
-            if b.presented == PLAIN:
-                b.presented = OTHER
     return out
 
 
@@ -160,15 +159,28 @@ def _style_nodes(pages: Column) -> Column:
     return nodes_of(pages)
 
 
+def main_blocks(found: list[Block], low: set[int]) -> list[Block]:
+    """The blocks that are the text of a page, on a site with the containers ``low``.
+
+    An article in ``low`` stays, but displaces nothing.  Others displace each plain
+    division that has less text than they, weighed by how both are presented.
+    """
+    is_low = {node: _hash(node) in low for node in {b.node for b in found}}
+    found = [b for b in found if b.presented == MAIN or b.presented != OTHER and not is_low[b.node]]
+    weight = {b.node: 0.0 for b in found}
+    for b in found:
+        weight[b.node] += b.presented * len(b.text)
+    articles = sum(weight[n] for n in {b.node for b in found if b.presented in (MAIN, INNER)} if not is_low[n])
+    return [b for b in found if b.presented != PLAIN or weight[b.node] >= articles]
+
+
 def _kept_text(pages: Column, low: Column) -> Column:
-    """The text of each page without the containers in ``low``."""
+    """The main text of each page on a site with the containers ``low``."""
     @F.arrow_udf("string")
     def kept(pages: pa.Array, low: pa.Array) -> pa.Array:
         out = []
         for page, drop in zip(pages.to_pylist(), low.to_pylist()):
-            drop = set(drop or ())
-            out.append("\n".join(b.text for b in blocks(page) if b.presented != OTHER and (
-                b.presented == MAIN or _hash(b.node) not in drop)))
+            out.append("\n".join(b.text for b in main_blocks(blocks(page), set(drop or ()))))
         return pa.array(out, pa.string())
 
     return kept(pages, low)
@@ -200,15 +212,17 @@ def _distinct_pages(styles: DataFrame) -> DataFrame:
 
 
 def low_importance_nodes(pages: DataFrame) -> DataFrame:
-    """``host`` and ``low``, the containers to leave out of its pages.  ``pages`` has ``host``
-    and ``html``.  Copies of an article count as one page."""
+    """``host`` and ``low``, the containers to leave out of its pages, and articles that matter
+    less than a plain division with another text on every page.  ``pages`` has ``host`` and
+    ``html``.  Copies of an article count as one page."""
     styles = write_and_read(pages.select("host", _style_nodes(F.col("html")).alias("nodes")), "page-styles")
     per_content = _distinct_pages(styles).groupBy("host", "node", "presented", "content").count()
     # The entropy of contents found c times in n pages is log(n) - sum(c * log(c)) / n.
     total, spread = F.sum("count"), F.sum(F.col("count") * F.log("count"))
     varied = F.when(total > 1, (F.log(total) - spread / total) / F.log(total)).otherwise(1.0)
     judged = per_content.groupBy("host", "node", "presented").agg(varied.alias("varied"))
-    return (judged.where(importance(F.col("presented"), F.col("varied")) < LEAST_IMPORTANCE)
+    least = F.when(F.col("presented") == MAIN, importance(PLAIN, 1.0)).otherwise(LEAST_IMPORTANCE)
+    return (judged.where(importance(F.col("presented"), F.col("varied")) < least)
             .where(F.col("presented") != OTHER)  # known from the page alone
             .groupBy("host").agg(F.sort_array(F.collect_set("node")).alias("low")))
 

@@ -44,6 +44,17 @@ def test_copies_of_an_article_do_not_blank_a_site(spark):
     assert all(t.strip() in got[i] and "garden" not in got[i] for i, t in enumerate(texts))
 
 
+def test_articles_are_judged_over_the_site(spark):
+    """A notice inside every article, and stories in plain divisions beside teasers."""
+    story = [f"Story {i} of its own. " * 20 for i in range(60)]
+    inside = [f"<body><article><p>{t}</p><div>Prices may change.</div></article><div>Around {i}</div>" for i, t in enumerate(story)]
+    for teaser in ("Read this too", "Read this too {}"):
+        beside = [f"<body><article>{teaser.format(i)}</article><div>{t}</div>" for i, t in enumerate(story)]
+        rows = [(1000 * k + i, f"http://h{k}.example.com/{i}", p, None, 1) for k, site in enumerate((inside, beside)) for i, p in enumerate(site)]
+        got = {r.page_id: r.main_text for r in site_style.main_text(pages(spark, rows)).collect()}
+        assert all(got[i] == t.strip() and t.strip() in got[1000 + i] for i, t in enumerate(story))
+
+
 def test_archives_round_trip(spark):
     long = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 20
     rows = [(3, "http://a/ b", long, None, 1), (1, None, long, None, 1), (2, "http://c", None, None, 1),
