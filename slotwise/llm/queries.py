@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.llm import bpe, chat, exact_dedup, mixing, quality_lines, secret_scan, simhash, site_style
+from slotwise.llm import bpe, chat, chat_repair, exact_dedup, mixing, quality_lines, secret_scan, simhash, site_style
 from slotwise.llm import toxicity as tox
 from slotwise.llm import warc
 from slotwise.llm.words import ascii_lower, filled
@@ -75,6 +75,15 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         F.length("transcript").cast("long").alias("formatted_chars"))
 
 
+def repaired_chats(turns: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of conversations from rows of ``conv_id``, ``turn``, ``role``
+    and ``text``, with a digest of the repaired turns."""
+    written = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"])), "\n")
+    return chat_repair.repair_conversations(turns).select(
+        "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
+        F.sha2(written, 256).alias("repaired_sha256"))
+
+
 def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The words that a mix of all sources takes from every document."""
     return mixing.mix_sources(table(spark, corpus_dir, "documents")).select(
