@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.llm import bpe, chat, chat_repair, exact_dedup, mixing, quality_lines, secret_scan, simhash, site_style
+from slotwise.llm import top_products as top
 from slotwise.llm import toxicity as tox
 from slotwise.llm import warc
 from slotwise.llm.words import ascii_lower, filled
@@ -15,6 +16,7 @@ from slotwise.session import new_run_dir
 
 SHINGLE_WORDS, MAX_BITS = 4, 4
 FOLDS = 5
+VECTOR_SCALE, QUERY_STEP, N_BEST = 256, 50, 5
 
 
 def table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
@@ -137,3 +139,10 @@ def exact_copy_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
     docs = table(spark, corpus_dir, "documents").select(
         "doc_id", "text", F.sha2(ascii_lower(filled(F.col("text"))), 256).alias("text_sha256"))
     return exact_dedup.exact_copies(docs, carried=("text_sha256",))
+
+
+def best_products(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The highest inner products of every ``QUERY_STEP``-th vector with all others."""
+    vectors = table(spark, corpus_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), top.scaled(F.col("embedding"), VECTOR_SCALE).alias("vector"))
+    return top.top_products(vectors.where(F.col("id") % QUERY_STEP == 0), vectors, N_BEST)
