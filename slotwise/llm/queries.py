@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from slotwise.llm import bpe, chat, chat_repair, exact_dedup, mixing, quality_lines, secret_scan, simhash, site_style
 from slotwise.llm import top_products as top
 from slotwise.llm import toxicity as tox
-from slotwise.llm import warc
+from slotwise.llm import warc, word_runs
 from slotwise.llm.words import ascii_lower, filled
 from slotwise.session import new_run_dir
 
@@ -146,3 +146,21 @@ def best_products(spark: SparkSession, corpus_dir: str) -> DataFrame:
     vectors = table(spark, corpus_dir, "embeddings").select(
         F.col("vec_id").alias("id"), top.scaled(F.col("embedding"), VECTOR_SCALE).alias("vector"))
     return top.top_products(vectors.where(F.col("id") % QUERY_STEP == 0), vectors, N_BEST)
+
+
+def word_run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document: their number, the one with the most periods, and
+    digests of all runs and of the text without their repeats."""
+    def joined(run: Column) -> Column:
+        return F.concat_ws(",", *[run[f].cast("string") for f in ("start", "length", "period")])
+
+    # Of runs with as many periods, the one that starts first, then the one with the smaller period.
+    best = F.array_max(F.transform("runs", lambda r: F.struct(
+        (r["length"] / r["period"]).alias("periods"), (-r["start"]).alias("back"), (-r["period"]).alias("short"),
+        r["length"].alias("length"))))
+    return word_runs.periodic_runs(docs.select("doc_id", "text")).withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("best.back")).alias("start"), "best.length", (-F.col("best.short")).alias("period"),
+        F.floor(F.col("best.length") * 1000 / -F.col("best.short")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", lambda r: F.concat(joined(r), F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"))
