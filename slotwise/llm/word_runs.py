@@ -2,7 +2,8 @@
 
 A text stuck in a loop repeats a word, a phrase or whole pages.  Periods are searched by
 octave (1, 2 to 3, 4 to 7, ...), each at its own scale: a document is cut into overlapping
-tiles of at least 32 times the octave's periods, and every tile is searched by itself.
+tiles of 32 times the octave's shortest period, and every tile is searched by itself.  The
+first few octaves, whose tiles would be tiny, share those of the last of them.
 
 In a tile, boundaries stand as far apart as the octave's shortest period, so that every run
 crosses some.  What a Z-function tells at a boundary is how far the text behind it agrees with
@@ -29,8 +30,9 @@ from slotwise.session import write_and_read
 
 # A run has this many words and periods at least.
 LEAST_WORDS, LEAST_PERIODS = 6, 4
-# Words in a tile at least, and in a tile and an overlap for each word of the octave's shortest period.
-TILE_WORDS, TILE_PERIODS, OVERLAP_PERIODS = 4096, 32, 6
+# The octave whose tiles serve all before it; words in a tile and in an overlap for each word of
+# an octave's shortest period.
+FIRST_OCTAVE, TILE_PERIODS, OVERLAP_PERIODS = 7, 32, 6
 # Words searched at a time.
 BLOCK_WORDS = 1 << 16
 
@@ -51,20 +53,19 @@ def word_numbers(text: Column) -> Column:
 
 
 def tiles(numbers: Column) -> Column:
-    """The tiles of a document for every octave of periods: ``octave``, ``start`` and ``words``."""
+    """The tiles of a document for its octaves of periods: ``octave``, ``start`` and ``words``."""
     n = F.floor(F.octet_length(numbers) / 4).cast("int")
 
     def of_octave(octave: Column) -> Column:
         shortest = F.pow(F.lit(2), octave).cast("int")
-        size = F.greatest(F.lit(TILE_WORDS), shortest * TILE_PERIODS)
-        step = size - shortest * OVERLAP_PERIODS
+        size, step = shortest * TILE_PERIODS, shortest * (TILE_PERIODS - OVERLAP_PERIODS)
         last = F.greatest(F.lit(0), F.ceil((n - size) / step)).cast("int")
         return F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(
             octave.alias("octave"), (i * step).alias("start"),
             F.substring(numbers, i * step * 4 + 1, size * 4).alias("words")))
 
-    most = F.floor(F.log2(n / LEAST_PERIODS)).cast("int")
-    return F.when(n >= LEAST_WORDS, F.flatten(F.transform(F.sequence(F.lit(0), most), of_octave)))
+    most = F.greatest(F.lit(FIRST_OCTAVE), F.floor(F.log2(n / LEAST_PERIODS)).cast("int"))
+    return F.when(n >= LEAST_WORDS, F.flatten(F.transform(F.sequence(F.lit(FIRST_OCTAVE), most), of_octave)))
 
 
 def _hashes(numbers: np.ndarray, levels: int) -> list[np.ndarray]:
@@ -109,20 +110,26 @@ def _has_shorter_period(hashes: list[np.ndarray], start: np.ndarray, period: np.
     return out
 
 
-def find_fragments(octave: int, parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Stretches with a smallest period of this octave in each tile: (tile, start, end, period).
+def find_fragments(octaves: range, parts: list[np.ndarray]) -> np.ndarray:
+    """Stretches with a smallest period of these octaves in each tile, as rows (tile, start, end, period).
 
     They cannot be longer within their tile, and have three periods or more.
     """
-    shortest = 1 << octave
     # A number of its own between the tiles, and many at both ends, so that nothing repeats across them.
     sizes = np.array([len(p) for p in parts])
-    begin = 4 * shortest + np.cumsum(sizes + 1) - sizes
-    text = -1 - np.arange(begin[-1] + sizes[-1] + 8 * shortest, dtype=np.int64)
+    begin = (4 << octaves[-1]) + np.cumsum(sizes + 1) - sizes
+    text = -1 - np.arange(begin[-1] + sizes[-1] + (8 << octaves[-1]), dtype=np.int64)
     for at, part in zip(begin, parts):
         text[at:at + len(part)] = part
-    hashes = _hashes(text, octave + 2)
+    hashes = _hashes(text, octaves[-1] + 2)
+    start, end, period = np.concatenate([_of_octave(octave, hashes) for octave in octaves], axis=1)
+    tile = np.searchsorted(begin, start, side="right") - 1
+    return np.stack([tile, start - begin[tile], end - begin[tile], period])
+
 
+def _of_octave(octave: int, hashes: list[np.ndarray]) -> np.ndarray:
+    """Stretches with a smallest period of one octave, as rows (start, end, period)."""
+    shortest = 1 << octave
     # Row b of the table has the hashes of two periods' words from the places of boundary b on.
     pairs = hashes[octave + 1]
     table = pairs[:len(pairs) // shortest * shortest].reshape(-1, shortest)
@@ -143,8 +150,7 @@ def find_fragments(octave: int, parts: list[np.ndarray]) -> tuple[np.ndarray, np
         size, h = 1 << j, hashes[j]
         end = np.where(h[end] == h[end - period], end + size, end)
         start = np.where(h[start - size] == h[start - size + period], start - size, start)
-    tile = np.searchsorted(begin, start, side="right") - 1
-    return tile, start - begin[tile], end - begin[tile], period
+    return np.stack([start, end, period])
 
 
 def _fragments(tile: Column) -> Column:
@@ -166,7 +172,11 @@ def _fragments(tile: Column) -> Column:
         sizes = np.array([len(w) for w in words])
         found = []
         for at in blocks(octaves, sizes):
-            tile, start, end, period = find_fragments(int(octaves[at[0]]), [words[i] for i in at])
+            octave, longest = int(octaves[at[0]]), int(sizes[at].max()) // LEAST_PERIODS
+            searched = range(0 if octave == FIRST_OCTAVE else octave, min(octave + 1, longest.bit_length()))
+            if not searched:
+                continue
+            tile, start, end, period = find_fragments(searched, [words[i] for i in at])
             tile = at[tile]
             cut_off = (start == 0) | (end == sizes[tile])
             kept = cut_off | (end - start >= np.maximum(LEAST_WORDS, LEAST_PERIODS * period))

@@ -56,9 +56,9 @@ def looping(rnd):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("tile_words,tile_periods", [(4096, 32), (16, 16), (64, 13)])
-def test_runs_are_the_same_however_the_tiles_are_cut(spark, monkeypatch, tile_words, tile_periods):
-    monkeypatch.setattr(word_runs, "TILE_WORDS", tile_words)
+@pytest.mark.parametrize("first_octave,tile_periods", [(7, 32), (0, 16), (2, 13)])
+def test_runs_are_the_same_however_the_tiles_are_cut(spark, monkeypatch, first_octave, tile_periods):
+    monkeypatch.setattr(word_runs, "FIRST_OCTAVE", first_octave)
     monkeypatch.setattr(word_runs, "TILE_PERIODS", tile_periods)
     rnd = random.Random(9)
     texts = [looping(rnd) for _ in range(150)]
