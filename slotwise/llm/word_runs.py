@@ -17,7 +17,9 @@ and period and stitched where they share a period's words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -37,17 +39,25 @@ FIRST_OCTAVE, TILE_PERIODS, OVERLAP_PERIODS = 7, 32, 6
 BLOCK_WORDS = 1 << 16
 
 
+def _in_one_buffer(values: Iterable[bytes], kind: pa.DataType) -> pa.Array:
+    """An Arrow array of texts or binaries, built without a second copy of them."""
+    flat, ends = bytearray(), [0]
+    for value in values:
+        flat += value
+        ends.append(len(flat))
+    return pa.Array.from_buffers(kind, len(ends) - 1, [None, pa.py_buffer(np.array(ends, dtype=np.int32)), pa.py_buffer(flat)])
+
+
 def word_numbers(text: Column) -> Column:
     """The words of ``text`` as 32-bit numbers in one binary; equal words of a text have equal numbers."""
     @F.arrow_udf("binary")
     def numbered(texts: pa.Array) -> pa.Array:
-        out = []
-        for text in texts:
+        def of_text(text: str | None) -> bytes:
             seen: dict[bytes, int] = {}
             # Bytes: only the ASCII blanks separate words.
-            out.append(np.array([seen.setdefault(w, len(seen)) for w in (text.as_py() or "").encode().split()],
-                                dtype="<i4").tobytes())
-        return pa.array(out, pa.binary())
+            return array("i", [seen.setdefault(w, len(seen)) for w in (text or "").encode().split()]).tobytes()
+
+        return _in_one_buffer((of_text(t.as_py()) for t in texts), pa.binary())
 
     return numbered(text)
 
@@ -210,14 +220,15 @@ def collapse(text: Column, runs: Column) -> Column:
     """The words of ``text``, joined by one space, without those that a run repeats."""
     @F.arrow_udf("string")
     def collapsed(texts: pa.Array, runs: pa.Array) -> pa.Array:
-        out = []
-        for text, found in zip(texts, runs.to_pylist()):
-            words = (text.as_py() or "").encode().split()
-            kept = np.ones(len(words), dtype=bool)
+        def of_text(text: str | None, found: list[dict] | None) -> bytes:
+            words = (text or "").encode().split()
+            kept = bytearray(b"\1") * len(words)
             for run in found or ():
-                kept[run["start"] + run["period"]:run["start"] + run["length"]] = False
-            out.append(b" ".join(w for w, k in zip(words, kept) if k) if found else b" ".join(words))
-        return pa.array(out, pa.binary()).cast(pa.string())
+                start, end = run["start"] + run["period"], run["start"] + run["length"]
+                kept[start:end] = bytes(end - start)
+            return b" ".join(itertools.compress(words, kept))
+
+        return _in_one_buffer((of_text(t.as_py(), r.as_py()) for t, r in zip(texts, runs)), pa.string())
 
     return collapsed(text, runs)
 
