@@ -18,8 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotwise.llm import rows as keyed
 from slotwise.llm.words import ascii_lower, filled
-from slotwise.session import with_row_keys, write_and_read
+from slotwise.session import write_and_read
 
 # Bits in the key set between two steps: at most 131,072 rows of 64 bits each.
 KEY_BITS = 1 << 23
@@ -88,10 +89,10 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts: the one with the largest id, and
-    the first of them where several rows have that id."""
-    rows = with_row_keys(docs)
-    keyed = rows.select(F.struct(F.col(id_col).alias("id"), (-F.col("_row")).alias("back")).alias("doc_id"),
-                        F.col(text_col).alias("text"))
-    dropped = write_and_read(
-        exact_copies(keyed).where("not kept").select((-F.col("doc_id.back")).alias("_row")), "dropped-copies")
-    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
+    the last of them where several rows have that id.  Texts of dropped rows alone are shuffled."""
+    key = keyed.unused(docs, "_row")
+    rows = keyed.with_keys(docs, key)
+    ids = rows.select(F.struct(F.col(id_col).alias("id"), F.col(key).alias("row")).alias("doc_id"),
+                      F.col(text_col).alias("text"))
+    dropped = write_and_read(exact_copies(ids).where("not kept").select(F.col("doc_id.row").alias(key)), "dropped-copies")
+    return keyed.without(rows, key, dropped).select(*docs.columns)

@@ -22,9 +22,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotwise.llm import rows as keyed
 from slotwise.llm.words import word_count
 from slotwise.operators.positions import positions
-from slotwise.session import with_row_keys, write_and_read
+from slotwise.session import write_and_read
 
 # Documents in a block, and blocks whose open documents form the next block.
 BLOCK_ROWS, BLOCK_FAN = 500, 250
@@ -162,10 +163,15 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repea
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """``docs`` as the mix takes them: each row as many times as ``mix_sources`` says,
     possibly never, whether or not it has an id or shares it."""
-    rows = with_row_keys(docs)
+    key, times = keyed.unused(docs, "_row"), keyed.unused(docs, "_copies")
+    rows = keyed.with_keys(docs, key)
+    narrow = rows.select(F.col(f"{key}.file").alias("_file"), F.col(f"{key}.place").alias("_place"),
+                         *{id_col, options.get("text_col", "text"), options.get("source_col", "source")})
     copies = write_and_read(
-        mix_sources(rows, id_col=id_col, carried=("_row",), **options).where("copies > 0")
-        .select("_row", F.col("copies").alias("_copies")), "copies")
-    return (rows.join(copies, "_row")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+        mix_sources(narrow, id_col=id_col, carried=("_file", "_place"), **options).where("copies > 0")
+        .select(F.struct(F.col("_file").alias("file"), F.col("_place").alias("place")).alias(key),
+                F.col("copies").alias(times)), "copies")
+    # Most rows are taken, so this is a join of all texts, and the same kind of join at any size.
+    return (rows.join(copies.hint("shuffle_hash"), key)
+            .withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times))))
             .select(*docs.columns))

@@ -25,8 +25,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotwise.llm import rows as keyed
 from slotwise.llm.components import connected_components
-from slotwise.session import with_row_keys, write_and_read
+from slotwise.session import write_and_read
 
 # Variants that one task holds at a time.
 PART_VARIANTS = 1 << 21
@@ -179,11 +180,12 @@ def near_copies(docs: DataFrame, shingle_words: int, max_bits: int, id_col: str
 def drop_near_copies(docs: DataFrame, shingle_words: int, max_bits: int, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of near copies: the one with the smallest id, and
-    the first of them where several rows have that id."""
-    rows = with_row_keys(docs)
-    keyed = rows.select(F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), "_row")
-                        .alias("doc_id"), F.col(text_col).alias("text"))
+    the first of them where several rows have that id.  Texts of dropped rows alone are shuffled."""
+    key = keyed.unused(docs, "_row")
+    rows = keyed.with_keys(docs, key)
+    ids = rows.select(F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col(key).alias("row"))
+                      .alias("doc_id"), F.col(text_col).alias("text"))
     dropped = write_and_read(
-        near_copies(keyed, shingle_words, max_bits)
-        .where(F.col("doc_id._row") != F.col("component_id._row")).select("doc_id._row"), "dropped-near-copies")
-    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
+        near_copies(ids, shingle_words, max_bits)
+        .where(F.col("doc_id.row") != F.col("component_id.row")).select(F.col("doc_id.row").alias(key)), "dropped-near-copies")
+    return keyed.without(rows, key, dropped).select(*docs.columns)

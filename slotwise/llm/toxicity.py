@@ -119,8 +119,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_0
     picked = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
               .groupBy(F.col(id_col).alias("_id")).agg(F.max(label_col).alias("_toxic"))
               .orderBy(F.xxhash64("_id"), "_id").limit(max_documents))
-    sample = docs.join(F.broadcast(picked), F.col(id_col) == F.col("_id")).select(
-        filled(F.col(text_col)).alias("text"), (F.col("_toxic") == 1).alias("toxic"))
+    texts = docs.select(F.col(id_col).alias("_id"), filled(F.col(text_col)).alias("text"))
+    sample = texts.join(F.broadcast(picked), "_id").select("text", (F.col("_toxic") == 1).alias("toxic"))
 
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0)))
     n_toxic, n_clean = (sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first())

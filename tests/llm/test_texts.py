@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tempfile
 from collections import Counter
 
 import pytest
@@ -233,7 +234,10 @@ def test_flight_keeps_totals():
 
 
 def test_pipeline_stages_take_odd_and_empty_documents(spark):
-    for docs in (cases.documents(spark), cases.empty(spark)):
+    folder = os.path.join(tempfile.mkdtemp(prefix="odd-"), "documents")
+    odd = cases.documents(spark).withColumnsRenamed({"key": "_row", "label": "_id", "count": "_copies"})
+    odd.write.parquet(folder)
+    for docs in (odd, spark.read.parquet(folder), odd.limit(0)):
         for _, stage in corpus_pipeline.STAGES[:-1]:
             out = stage(spark, docs, corpus("sf0.001"))
             assert out.columns == docs.columns and (out.count() > 0) == (docs.count() > 0)
