@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from slotwise.llm import exact_dedup, mixing, queries, simhash
 from slotwise.llm import toxicity as tox
-from slotwise.session import write_and_read
+from slotwise.session import delete_folder, new_run_dir, temporary_tables
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
@@ -50,7 +50,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    docs = queries.table(spark, corpus_dir, "documents")
+    """The last stage's result.  Each stage's own tables and the documents it has read go once
+    its result is written."""
+    docs, read_from = queries.table(spark, corpus_dir, "documents"), None
     for name, stage in STAGES:
-        docs = write_and_read(stage(spark, docs, corpus_dir), "corpus-" + name.replace(" ", "-"))
+        path = new_run_dir(spark, "corpus-" + name.replace(" ", "-"))
+        with temporary_tables(spark):
+            stage(spark, docs, corpus_dir).write.parquet(path)
+        if read_from:
+            delete_folder(spark, read_from)
+        docs, read_from = spark.read.parquet(path), path
     return docs

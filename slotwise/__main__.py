@@ -16,6 +16,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from slotwise import plans
+from slotwise.session import temporary_tables
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -33,7 +34,8 @@ def main(argv: list[str] | None = None) -> None:
     kwargs = {}
     if args.as_of and "as_of" in inspect.signature(job).parameters:
         kwargs["as_of"] = _dt.datetime.fromisoformat(args.as_of)
-    job(spark, args.tables_dir, **kwargs).write.mode("overwrite").parquet(args.output_dir)
+    with temporary_tables(spark):
+        job(spark, args.tables_dir, **kwargs).write.mode("overwrite").parquet(args.output_dir)
 
 
 if __name__ == "__main__":

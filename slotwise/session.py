@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,14 +58,36 @@ def write_and_read(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder under the checkpoint root and read
     it back: a plain table scan with no inherited plan, constraints or statistics."""
     path = f"{checkpoint_root(df.sparkSession)}/{label}/{uuid.uuid4().hex}"
+    made = _made.get()
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_row_keys(df: DataFrame) -> DataFrame:
-    """``df`` with ``_row``, a number of its own for each row.  The rows are written out
-    with it once, so that every later read sees the same numbers."""
-    return write_and_read(df.withColumn("_row", F.monotonically_increasing_id()), "keyed-rows")
+# The folders that write_and_read made within temporary_tables().
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``write_and_read`` makes within this block when it ends.
+
+    For blocks that write out their result: what they read lazily must not be used later."""
+    token = _made.set([])
+    try:
+        yield
+    finally:
+        made = _made.get()
+        _made.reset(token)
+        for path in made:
+            delete_folder(spark, path)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has made, on any file system that Spark reads."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def ts_lit(value: _dt.datetime | str) -> Column:
