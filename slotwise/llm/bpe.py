@@ -26,9 +26,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-# Distinct stretches between blanks whose ids a task keeps at a time, twice over, and
-# the characters of the texts it works on at a time.
-KEPT_WORDS, BLOCK_CHARS = 200_000, 1 << 18
+# Distinct words whose ids a task keeps at a time, and stretches between blanks, these twice
+# over; and the characters of the texts it works on at a time.
+KEPT_WORDS, BLOCK_CHARS = 150_000, 1 << 18
+# Letters at the end of a prefix by which tokens are looked up.
+END_LETTERS = 4
+# Letters of a long word between two prefixes that are always worked out.
+STEP = 64
 
 
 class TrieEncoder:
@@ -48,11 +52,11 @@ class TrieEncoder:
             a, b = merge.split(" ") if isinstance(merge, str) else merge
             self.rank[a, b] = i
             self.parts.setdefault(a + b, (a, b))
-        # The sizes of the tokens with a given end of up to three characters, longest first.
+        # The sizes of the tokens with a given end of up to END_LETTERS letters, longest first.
         sizes: dict[str, set[int]] = {}
         for token in self.vocab:
             plain = token.removesuffix(self.suffix) if self.suffix else token
-            sizes.setdefault(plain[-3:] + token[len(plain):], set()).add(len(plain))
+            sizes.setdefault(plain[-END_LETTERS:] + token[len(plain):], set()).add(len(plain))
         self.sizes = {end: sorted(found, reverse=True) for end, found in sizes.items()}
         self.candidates: dict[tuple[str, str], list[int]] = {}
         self.fits = lru_cache(1 << 18)(self._fits)
@@ -60,6 +64,7 @@ class TrieEncoder:
                       1: lru_cache(None)(lambda t: self._edge(t, 1))}
         self.kept: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
+        self.known: dict[str, bytes] = {}
 
     def _edge(self, token: str, side: int) -> list[tuple[str, float]]:
         """The pieces at one end of ``token`` while it is being merged, each with the
@@ -81,41 +86,49 @@ class TrieEncoder:
                     return False
         return True
 
-    def _last(self, word: str, n: int, tokens: list[tuple[str, int]], end: str) -> tuple[str, int]:
+    def _last(self, word: str, n: int, tokens: list[tuple[str, int] | None], end: str) -> tuple[str, int]:
         """The last token of the encoding of the first ``n`` letters, and how many it covers.
-        ``tokens`` has the same for every shorter prefix; ``end`` marks a whole word."""
-        close = word[max(0, n - 3):n]
+        ``tokens`` has the same for shorter prefixes, as far as anything has asked for them;
+        ``end`` marks a whole word."""
+        close = word[max(0, n - END_LETTERS):n]
         sizes = self.candidates.get((close, end))
         if sizes is None:
-            tails = (close, close[-2:], close[-1:])
             sizes = self.candidates[close, end] = sorted(
-                {size for tail in tails for size in self.sizes.get(tail + end, ())}, reverse=True)
-        vocab, fits = self.vocab, self.fits
+                {size for i in range(len(close)) for size in self.sizes.get(close[i:] + end, ())}, reverse=True)
+        vocab = self.vocab
         for size in sizes:
             if size <= n:
                 token = word[n - size:n] + end
-                if token in vocab and (size == n or fits(tokens[n - size][0], token)):
-                    return token, size
+                if token in vocab:
+                    at = n - size
+                    if not at:
+                        return token, size
+                    before = tokens[at]
+                    if before is None:
+                        before = tokens[at] = self._last(word, at, tokens, "")
+                    if self.fits(before[0], token):
+                        return token, size
         raise ValueError(f"no token for {word[n - 1]!r}")
 
-    def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
-        """The ids of each distinct word."""
-        found: dict[str, list[int]] = {}
-        before, tokens = "", [("", 0)]  # the last token of each prefix on the path of the word before
+    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
+        """The ids of each distinct word, as 32-bit integers."""
+        found: dict[str, bytes] = {}
+        before, tokens = "", [None]  # the last tokens of prefixes on the path of the word before
         for word in sorted(set(words)):
             shared, most = 0, min(len(before), len(word)) - 1
             while shared < most and before[shared] == word[shared]:
                 shared += 1
             del tokens[shared + 1:]
-            for n in range(shared + 1, len(word)):
-                tokens.append(self._last(word, n, tokens, ""))
+            tokens += [None] * (len(word) - len(tokens))
+            for n in range(STEP, len(word), STEP):  # so that no call goes deeper than this
+                tokens[n] = tokens[n] or self._last(word, n, tokens, "")
             token, size = self._last(word, len(word), tokens, self.suffix)
             ids, at = [self.vocab[token]], len(word) - size
             while at:
                 token, size = tokens[at]
                 ids.append(self.vocab[token])
                 at -= size
-            found[word], before = ids[::-1], word
+            found[word], before = array("i", ids[::-1]).tobytes(), word
         return found
 
     def _words(self, stretch: str) -> list[str | int]:
@@ -143,24 +156,33 @@ class TrieEncoder:
             out[at].append(word)
         return out
 
+    def _word_ids(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of ``words``, of which those of earlier blocks are known."""
+        if len(self.known) > KEPT_WORDS:
+            self.known = {}
+        self.known |= self.encode_words(words - self.known.keys())
+        return self.known
+
     def _keep(self, stretches: set[bytes]) -> None:
         """Work out the ids of ``stretches`` that are not kept yet."""
         if len(self.kept) > KEPT_WORDS:
             self.kept, self.older = {}, self.kept
-        simple, others = [], []
-        for s in stretches - self.kept.keys():
-            if s in self.older:
-                self.kept[s] = self.older[s]
-            else:
-                text = s.decode()
-                whole = text.split() == [text] and not (self.cut and self.cut.search(text))
-                (simple if whole else others).append(text)
-        split = self._split(simple) if simple else []
-        split += map(self._words, others)
-        ids = self.encode_words(w for ws in split for w in ws if isinstance(w, str))
-        for stretch, parts in zip(simple + others, split):
-            flat = [i for p in parts for i in (ids[p] if isinstance(p, str) else (p,))]
-            self.kept[stretch.encode()] = array("i", flat).tobytes()
+        new = stretches - self.kept.keys()
+        again = new & self.older.keys()
+        self.kept |= {s: self.older[s] for s in again}
+        new = list(new - again)
+        if not new:
+            return
+        joined = b" ".join(new).decode()
+        texts = joined.split(" ")
+        if joined.split() == texts and not (self.cut and self.cut.search(joined)):
+            split = self._split(texts)
+        else:  # other blanks or special tokens stand in some
+            split = [self._words(text) for text in texts]
+        ids = self._word_ids({w for words in split for w in words if isinstance(w, str)})
+        for stretch, words in zip(new, split):
+            self.kept[stretch] = ids[words[0]] if len(words) == 1 and isinstance(words[0], str) else b"".join(
+                [ids[w] if isinstance(w, str) else array("i", (w,)).tobytes() for w in words])
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, as 32-bit integers."""

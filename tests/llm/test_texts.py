@@ -57,7 +57,7 @@ def test_every_token_of_the_vocabulary_is_its_own_encoding():
     with open(queries.tokenizer_file(), encoding="utf-8") as f:
         encoder = bpe.TrieEncoder(f.read())
     whole = [t.removesuffix("</w>") for t in encoder.vocab if t.endswith("</w>") and t != "</w>"]
-    assert all(ids == [encoder.vocab[w + "</w>"]] for w, ids in encoder.encode_words(whole).items())
+    assert all(ids == encoder.vocab[w + "</w>"].to_bytes(4, "little") for w, ids in encoder.encode_words(whole).items())
 
 
 def test_base_secrets_and_random_strings(spark):
