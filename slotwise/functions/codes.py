@@ -42,10 +42,10 @@ def admin_walkin_code(booking_id: Column, created_at: Column,
 
 
 def normalize_code(code: Column) -> Column:
-    """Upper-case, keep only A-Z, 0-9 and '-', and insert the hyphen after a
-    leading 'HRC' that lacks one."""
+    """Upper-case, keep only A-Z, 0-9 and '-', and insert a hyphen after a leading
+    'HRC' if the code has none anywhere."""
     cleaned = F.regexp_replace(F.upper(code), r"[^A-Z0-9-]", "")
-    return F.regexp_replace(cleaned, r"^HRC(?!-)", "HRC-")
+    return F.regexp_replace(cleaned, r"^HRC(?=[^-]*$)", "HRC-")
 
 
 def is_tracking_code(code: Column) -> Column:

@@ -383,7 +383,7 @@ def upsert_catalog(services: DataFrame, variants: DataFrame, commands: DataFrame
     """
     c = commands
     name = utrim(F.col("name"))
-    price = F.col("price").try_cast(T.DecimalType(12, 2))  # a text that is no number counts as missing
+    price = F.col("price").try_cast(T.DecimalType(38, 2))  # a text that is no number counts as missing
     svc = (services.select(F.col("id").alias("_sid"), F.col("duration_hours").alias("_sh"),
                                 F.col("is_active").alias("_sa")))
     c = c.join(svc, F.coalesce(F.col("target_id"), F.col("service_id")) == F.col("_sid"), "left")
@@ -396,6 +396,7 @@ def upsert_catalog(services: DataFrame, variants: DataFrame, commands: DataFrame
                .when(is_edit & ~F.coalesce(F.col("_sa"), F.lit(False)), F.lit("NOT_FOUND"))
                .when(required, F.lit("REQUIRED"))
                .when(is_service & ~is_edit & (price < 0), F.lit("NEGATIVE_PRICE"))
+               .when(price.try_cast(MONEY).isNull(), F.lit("PRICE_TOO_LARGE"))
                .when(~is_service & ~force
                      & F.coalesce(F.col("duration_hours") > F.col("_sh"), F.lit(False)),
                      F.lit("VARIANT_DURATION_EXCEEDS"))

@@ -80,6 +80,35 @@ def notification_outbox(logs: DataFrame, bookings: DataFrame, users: DataFrame,
                       "queue_number", "service_name", "variant_name")
 
 
+def desk_messages(bookings: DataFrame, availability: DataFrame, services: DataFrame,
+                  rebooked: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Messages for bookings that an admin took at the desk (``walkin_confirmed``) or moved to
+    another date (``rescheduled``, from the verdicts of ``rebook_stranded``).
+
+    They go to the guest's email only; without one there is no message."""
+    b = bookings.where(F.col("guest_email").isNotNull() & (F.col("guest_email") != "")).select(
+        F.col("id").alias("booking_id"), "service_id", "availability_id", F.col("guest_email").alias("recipient"),
+        F.col("guest_name").alias("name"), "reference_code", "queue_number", "is_walkin")
+    at_desk = b.where(F.col("is_walkin") & F.col("reference_code").startswith(policy.walkin_code_prefix)).select(
+        *b.columns, F.lit("walkin_confirmed").alias("type"), F.lit(None).cast("date").alias("new_date"))
+    moved = b.join(rebooked.where("new_date is not null").select("booking_id", "new_date"), "booking_id").select(
+        *b.columns, F.lit("rescheduled").alias("type"), "new_date")
+    owed = at_desk.unionByName(moved)
+    names = services.select(F.col("id").alias("service_id"), F.col("name").alias("service_name"))
+    owed = left_join_nullable(owed, slot_dates(availability), "availability_id", "booking_id")
+    return left_join_nullable(owed, names, "service_id", "booking_id").select(
+        "booking_id", "type", "recipient", "name", "reference_code", "queue_number", "service_name",
+        "slot_date", "new_date")
+
+
+def not_in_outbox(messages: DataFrame, outbox: DataFrame) -> DataFrame:
+    """The messages that the outbox lacks, told apart by booking, type and new date."""
+    return messages.join(
+        outbox.select(F.col("booking_id").alias("_b"), F.col("type").alias("_t"), F.col("new_date").alias("_d")),
+        (F.col("booking_id") == F.col("_b")) & (F.col("type") == F.col("_t"))
+        & F.col("new_date").eqNullSafe(F.col("_d")), "left_anti")
+
+
 def reference_codes(bookings: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Codes for every booking in the online, staff walk-in and admin walk-in forms."""
     bid = F.col("id")

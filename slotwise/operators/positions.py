@@ -14,6 +14,8 @@ a sort that is run twice may cut the rows at other places.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,25 +68,44 @@ def positions(df: DataFrame, order: list[Column | str], by: list[str] | None = N
 def running_sums(df: DataFrame, value: str, order: list[Column | str], by: list[str],
                  name: str = "running") -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows of the same ``by`` group
-    up to and including this one, in ``order``.
+    up to and including this one, in ``order``."""
+    return _running(df, {name: value}, order, by, F.sum, lambda before, own: F.coalesce(before, F.lit(0)) + own)
+
+
+def running_maxima(df: DataFrame, value: str, order: list[Column | str], by: list[str],
+                   name: str = "running") -> DataFrame:
+    """Like ``running_sums``, with the largest ``value`` so far."""
+    return _running(df, {name: value}, order, by, F.max, F.greatest)
+
+
+def running_sums_of(df: DataFrame, values: dict[str, str], order: list[Column | str],
+                    by: list[str]) -> DataFrame:
+    """Several running sums over one order: each name in ``values`` sums the column it maps to."""
+    return _running(df, values, order, by, F.sum, lambda before, own: F.coalesce(before, F.lit(0)) + own)
+
+
+def _running(df: DataFrame, values: dict[str, str], order: list[Column | str], by: list[str],
+             total: Callable[[Column | str], Column], joined_to: Callable[[Column, Column], Column]) -> DataFrame:
+    """Running totals over groups of any size.
 
     Like ``positions``, the rows are sorted globally so a large group spans
-    many tasks.  Each task sums its own stretch of a group (a window over one
+    many tasks.  Each task totals its own stretch of a group (a window over one
     (task, group) stretch, never a whole group), and the totals of the
     stretches in earlier tasks are added from a small per-(task, group) table.
     """
     tagged = _stored_in_order(df, order, by).withColumnRenamed("_pos_task", "_rs_task")
     local = Window.partitionBy("_rs_task", *by).orderBy("_pos_row") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    tagged = tagged.withColumn("_rs_local", F.sum(value).over(local))
-    per_task = tagged.groupBy("_rs_task", *by).agg(F.sum(value).alias("_rs_total"))
+    tagged = tagged.withColumns({f"_rs_local{i}": total(v).over(local) for i, v in enumerate(values.values())})
+    per_task = tagged.groupBy("_rs_task", *by).agg(*[
+        total(v).alias(f"_rs_total{i}") for i, v in enumerate(values.values())])
     w = Window.partitionBy(*[F.col(c) for c in by]).orderBy("_rs_task").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = per_task.select(
         F.col("_rs_task").alias("_rs_task_r"), *[F.col(c).alias(f"_rs_by{i}") for i, c in enumerate(by)],
-        F.coalesce(F.sum("_rs_total").over(w), F.lit(0)).alias("_rs_before"))
+        *[total(f"_rs_total{i}").over(w).alias(f"_rs_before{i}") for i in range(len(values))])
     cond = [F.col("_rs_task") == F.col("_rs_task_r")] + [
         F.col(c).eqNullSafe(F.col(f"_rs_by{i}")) for i, c in enumerate(by)]
     joined = tagged.join(offsets, on=cond, how="inner")
-    return joined.select(*[F.col(c) for c in df.columns],
-                         (F.col("_rs_before") + F.col("_rs_local")).alias(name))
+    return joined.select(*[F.col(c) for c in df.columns], *[
+        joined_to(F.col(f"_rs_before{i}"), F.col(f"_rs_local{i}")).alias(name) for i, name in enumerate(values)])

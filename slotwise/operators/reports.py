@@ -465,7 +465,8 @@ def started_by(logs: DataFrame, users: DataFrame) -> DataFrame:
     """Who started each booking's work (latest in-progress log) and whether the
     latest finisher is someone else."""
     key = F.struct("created_at", "id")
-    per = logs.where(F.col("status").isin("in_progress", "done")).groupBy("booking_id").agg(
+    steps = logs.where(F.col("booking_id").isNotNull() & F.col("status").isin("in_progress", "done"))
+    per = steps.groupBy("booking_id").agg(
         F.count_if(F.col("status") == "in_progress").alias("_starts"),
         F.max_by(F.when(F.col("status") == "in_progress", F.struct("changed_by")),
                  F.when(F.col("status") == "in_progress", key)).alias("_s"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from slotwise.operators import admin as adm
 from slotwise.operators import audit
+from slotwise.operators import rebooking
 from slotwise.operators.changes import audit_rows
 from slotwise.plans.changes import write_result
 from slotwise.policy import DEFAULT_POLICY, Policy
@@ -150,5 +151,16 @@ def change_audit(spark: SparkSession, tables_dir: str, output_dir: str | None =
     return found.drop("created_at")
 
 
+def rebook_stranded(spark: SparkSession, tables_dir: str, as_of: _dt.datetime | None = None,
+                    output_dir: str | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """A new date for each confirmed future booking whose slot was closed or is overbooked.
+
+    With ``output_dir`` the bookings snapshot with the moves and the audit rows are written there."""
+    t = Tables(spark, tables_dir)
+    result = rebooking.rebook_stranded(t.bookings, t.availability, t.closed_dates, as_of, policy)
+    write_result(result, output_dir)
+    return result.verdicts
+
+
 __all__ = [n for n, f in list(globals().items())
            if callable(f) and getattr(f, "__module__", None) == __name__]

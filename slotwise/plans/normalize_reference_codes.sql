@@ -5,7 +5,7 @@ WITH n AS (
   FROM bookings WHERE reference_code IS NOT NULL
 ), m AS (
   SELECT booking_id, reference_code,
-         CASE WHEN c LIKE 'HRC%' AND substr(c, 4, 1) IS DISTINCT FROM '-' THEN 'HRC-' || substr(c, 4)
+         CASE WHEN c LIKE 'HRC%' AND NOT contains(c, '-') THEN 'HRC-' || substr(c, 4)
               ELSE c END AS normalized
   FROM n
 )

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.operators import outbox as ob
+from slotwise.operators.rebooking import rebook_stranded
+from slotwise.policy import DEFAULT_POLICY, Policy
+from slotwise.session import write_and_read
 from slotwise.sources import Tables
 from slotwise.sources.sinks import write_table
 
@@ -31,6 +36,23 @@ def notification_outbox(spark: SparkSession, tables_dir: str,
     return out
 
 
+def desk_messages(spark: SparkSession, tables_dir: str, as_of: _dt.datetime | None = None,
+                  output_dir: str | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Messages owed for bookings taken at the desk or moved to another date.
+
+    With ``output_dir`` those that its outbox lacks are appended to it, so that running
+    the job again sends nobody a second message."""
+    t = Tables(spark, tables_dir)
+    rebooked = rebook_stranded(t.bookings, t.availability, t.closed_dates, as_of, policy).verdicts
+    owed = ob.desk_messages(t.bookings, t.availability, t.services, rebooked, policy)
+    if output_dir:
+        sent = spark.createDataFrame([], owed.schema)
+        write_table(sent, output_dir, mode="append")  # makes the outbox if there is none
+        fresh = ob.not_in_outbox(owed, spark.read.schema(owed.schema).parquet(output_dir))
+        write_table(write_and_read(fresh, "fresh-messages"), output_dir, mode="append")
+    return owed
+
+
 def reference_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reference codes for every booking in the three issuing forms."""
     return ob.reference_codes(Tables(spark, tables_dir).bookings)
