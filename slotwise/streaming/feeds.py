@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from slotwise.sources.schemas import SCHEMAS
+from slotwise.streaming.keyed import KeyedTable
 
 
 def read_feed(spark: SparkSession, folder: str, name: str,
@@ -25,14 +26,16 @@ def read_feed(spark: SparkSession, folder: str, name: str,
 
 def new_commands(spark: SparkSession, batch: DataFrame, run_dir: str, batch_id: int) -> DataFrame:
     """The commands of a micro-batch without copies and without those that an earlier
-    batch gave a verdict, however long ago; kept under ``<run_dir>/input``."""
+    batch took in, however long ago; kept under ``<run_dir>/input``.  Only the parts of the
+    index of earlier commands that the batch's ids fall in are read."""
+    known = KeyedTable(spark, f"{run_dir}/known-commands", ("command_id",), "command_id bigint")
     fresh = batch.dropDuplicates(["command_id"])
-    done = read_batches(spark, f"{run_dir}/verdicts", "command_id bigint, batch_id int")
-    if done is not None:
-        fresh = fresh.join(done.where(F.col("batch_id") < batch_id), "command_id", "left_anti")
+    fresh = fresh.join(known.lookup(fresh, batch_id), "command_id", "left_anti")
     path = f"{run_dir}/input/batch_id={batch_id}"
     fresh.select(*batch.columns).write.mode("overwrite").parquet(path)
-    return spark.read.schema(batch.schema).parquet(path)
+    taken = spark.read.schema(batch.schema).parquet(path)
+    known.update(taken.select("command_id"), batch_id)
+    return taken
 
 
 def batch_writer(root: str, split: Callable[[DataFrame], dict[str, DataFrame]] | None = None):
