@@ -5,8 +5,8 @@ report.
 
 A column missing from a file takes its declared default (for example
 ``status = 'pending'`` on old bookings); a null stored in a file stays null.
-Because "missing" is a property of the file, each export path is read on its
-own with its own footer schema and then conformed.  Writes overwrite fixed
+Because "missing" is a property of the file, the files of an export are grouped by
+the columns that each of them has, and every group is read and conformed on its own.  Writes overwrite fixed
 folders with deterministic content, so rerunning on the same input writes the
 same tables.
 """
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from slotwise.sources.schemas import DEFAULTS, REQUIRED, SCHEMAS
 from slotwise.sources.tables import BOOKING_TABLES, table_path
 
+FOOTERS_AT_A_TIME = 16
 # Column whose month partitions each typed table.
 MONTH_OF = {name: "created_at" for name in BOOKING_TABLES}
 MONTH_OF["availability"] = "date"
@@ -48,9 +49,27 @@ def quarantine_rule(table: str) -> Column:
     return rule
 
 
+def read_by_columns(spark: SparkSession, path: str) -> list[DataFrame]:
+    """The files of one export, those with the same columns and types together.
+
+    Reads one footer per file, some at a time."""
+    whole = spark.read.parquet(path)
+    files = whole.inputFiles()
+    if len(files) < 2:
+        return [whole]
+    with ThreadPoolExecutor(FOOTERS_AT_A_TIME) as pool:
+        schemas = pool.map(lambda f: spark.read.parquet(f).schema.json(), files)
+    alike: dict[str, list[str]] = {}
+    for file, schema in zip(files, schemas):
+        alike.setdefault(schema, []).append(file)
+    if len(alike) == 1:
+        return [whole]
+    return [spark.read.option("basePath", path).parquet(*group) for group in alike.values()]
+
+
 def read_export(spark: SparkSession, paths: list[str], table: str) -> DataFrame:
     """Read and conform every export path of one table, then union them."""
-    parts = [conform_export(spark.read.parquet(p), table) for p in paths]
+    parts = [conform_export(raw, table) for p in paths for raw in read_by_columns(spark, p)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -66,7 +85,7 @@ def ingest_table(spark: SparkSession, paths: list[str], table: str, output_dir:
     good = typed.observe(seen, F.count(F.lit(1)).alias("read"), F.count("_rule").alias("bad")).where(
         F.col("_rule").isNull()).drop("_rule")
     (good.withColumn("month", F.date_format(F.col(MONTH_OF[table]), "yyyy-MM"))
-     .sortWithinPartitions("month")
+     .hint("rebalance", "month").sortWithinPartitions("month")  # few files a month, large months split
      .write.mode("overwrite").partitionBy("month").parquet(f"{output_dir}/tables/{table}"))
     bad = typed.where(F.col("_rule").isNotNull() if seen.get["bad"] else F.lit(False))
     (bad.select(F.lit(table).alias("table_name"), F.col("_rule").alias("rule"),

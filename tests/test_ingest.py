@@ -49,3 +49,17 @@ def test_required_columns_quarantine(spark):
     assert rules == ["null_email", "null_name"]
     roles = [r.role for r in spark.read.parquet(f"{out}/tables/users").collect()]
     assert roles == ["customer"]
+
+
+def test_old_and_new_part_files_in_one_folder(spark):
+    folder, day = os.path.join(tempfile.mkdtemp(prefix="exports-"), "bookings.parquet"), dt.datetime(2024, 1, 2)
+    os.mkdir(folder)
+    parts = [{"id": ["old"]}, {"id": ["older"], "status": ["done"]},
+             {"id": ["new", "null"], "is_walkin": [True, None], "status": ["done", None], "queue_number": [4, None]}]
+    for i, part in enumerate(parts):
+        pq.write_table(pa.table(part | {"created_at": [day] * len(part["id"])}), f"{folder}/part-{i}.parquet")
+    out = tempfile.mkdtemp(prefix="ingest-")
+    ingest.snapshot_ingest(spark, {"bookings": [folder]}, out)
+    got = {r.id: (r.is_walkin, r.status, r.queue_number) for r in spark.read.parquet(f"{out}/tables/bookings").collect()}
+    assert got == {"old": (False, "pending", None), "older": (False, "done", None),
+                   "new": (True, "done", 4), "null": (None, None, None)}

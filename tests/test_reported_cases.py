@@ -175,3 +175,29 @@ def test_a_twelve_hour_block_holds_for_twelve_hours(spark):
                                   "command_id long, ts timestamp_ntz, client_ip string, user_id string")
     refused = screen_requests(asked, blocks).where("reason is not null")
     assert refused.count() == 12
+
+
+def test_a_hyphen_is_added_only_to_codes_without_any(spark):
+    df = spark.createDataFrame([("hrc1a2b3c4d",), ("hrc1a2b-3c4d",), (" HRC-1a2b3c4d ",), ("wi-hrc",), ("hrc",)], "c string")
+    got = [tuple(r) for r in df.select(codes.normalize_code(df.c).alias("n")).select(
+        "n", codes.is_tracking_code(F.col("n"))).collect()]
+    assert got == [("HRC-1A2B3C4D", True), ("HRC1A2B-3C4D", False), ("HRC-1A2B3C4D", True), ("WI-HRC", False), ("HRC-", False)]
+
+
+def test_start_logs_without_a_booking_belong_to_none(spark):
+    logs = spark.createDataFrame([("1", "b", "in_progress", "s"), ("2", None, "in_progress", "s"), ("3", None, "done", "t")],
+                                 "id string, booking_id string, status string, changed_by string").withColumn(
+        "created_at", F.lit("2024-01-01").cast("timestamp_ntz"))
+    users = Tables(spark, tables()).users
+    assert [r.booking_id for r in reports.started_by(logs, users).collect()] == ["b"]
+
+
+def test_a_price_that_does_not_fit_its_column_is_refused(spark):
+    t = Tables(spark, tables())
+    commands = spark.createDataFrame(
+        [(1, "99999999.99"), (2, "100000000"), (3, "1e30")], "command_id bigint, price string").select(
+        "command_id", "price", F.lit("2024-01-01").cast("timestamp_ntz").alias("ts"), F.lit("service").alias("kind"),
+        F.lit("Wash").alias("name"), F.lit(1).alias("duration_hours"), F.lit(False).alias("force"),
+        *[F.lit(None).cast("string").alias(c) for c in ("target_id", "service_id", "description", "image_url")])
+    got = {r.command_id: r.verdict for r in admin.upsert_catalog(t.services, t.service_variants, commands).verdicts.collect()}
+    assert got == {1: "OK", 2: "PRICE_TOO_LARGE", 3: "PRICE_TOO_LARGE"}
