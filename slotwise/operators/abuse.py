@@ -10,27 +10,26 @@ The rule is a left-to-right fold per key, and one key (a carrier-grade NAT
 address) can hold a large share of all events, so the fold is not run per key.
 Instead:
 
-* Events are placed in one-hour cells per key.  A window starting in cell c
-  ends inside cell c+1, so each cell holds at most one window start, and all
-  work is per (key, cell) or on a per-key table of cells (bounded by the time
-  span, not by the number of events).
-* ``next(e)``, the first event at least an hour after ``e``, is an as-of lookup
-  inside cell c+1, falling back to the first event of the next non-empty cell.
+* Running totals over a global sort by key and time give each event its place among the
+  key's events and the event before it; a busy key is spread over many tasks.
+* ``next(e)``, the first event at least an hour after ``e``, is looked up in the same way:
+  events and the times asked for are sorted together from the latest back, and the
+  lowest event so far is carried along, from task to task too.
 * Window starts are the events reachable from the first event of each run
   (a run begins after a gap of an hour or more) by following ``next``; they are
   found by pointer doubling, so the number of join rounds grows with the
   logarithm of the number of windows in a run.
-* An event's strike number is its position after its window's start, counted
-  with per-cell row numbers.
+* An event belongs to the latest start before it, and its strike number is the
+  difference of their places.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions.contacts import client_address
-from slotwise.operators.enrich import micros
+from slotwise.operators.positions import running
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.session import cut_lineage
 
@@ -49,10 +48,6 @@ def keyed_abandons(abandon_events: DataFrame, dedupe: bool = True) -> DataFrame:
             .where(F.col("key").isNotNull() & F.col("ts").isNotNull()))
 
 
-def _cell(ts: Column, cell_micros: int) -> Column:
-    return F.floor(micros(ts) / F.lit(cell_micros)).cast("bigint")
-
-
 def number_strikes(keyed: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Strike number and window start of every keyed event.
 
@@ -61,76 +56,29 @@ def number_strikes(keyed: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     streaming job uses this to stand one row in for the strikes an open window
     already holds.  Returns key_type, key, command_id, ts, window_start, strike.
     """
-    span = policy.strike_window_minutes * 60 * 1_000_000
     step = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(policy.strike_window_minutes))
-    order = [F.col("ts"), F.col("command_id")]
     weight = F.col("weight") if "weight" in keyed.columns else F.lit(1)
-    ev = keyed.select(*KEY, "command_id", "ts", weight.cast("bigint").alias("w")) \
-        .withColumn("cell", _cell(F.col("ts"), span))
-    in_cell = Window.partitionBy(*KEY, "cell").orderBy(*order)
-    running = in_cell.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ev = (ev.withColumn("rn", F.sum("w").over(running))
-          .withColumn("_prev_ts", F.lag("ts").over(in_cell)))
-    ev = cut_lineage(ev)
-
-    # Per-key table of non-empty cells: bounded by the time span, not the event count.
-    cells = ev.groupBy(*KEY, "cell").agg(
-        F.sum("w").alias("cn"),
-        F.min(F.struct("ts", "command_id")).alias("first_ev"),
-        F.max(F.struct("ts", "command_id")).alias("last_ev"))
-    by_cell = Window.partitionBy(*KEY).orderBy("cell")
-    cells = cells.select(
-        *KEY, "cell", "cn", "first_ev",
-        F.lag("last_ev").over(by_cell).alias("prev_cell_last"),
-        F.lead("cell").over(by_cell).alias("next_cell"),
-        F.lead("first_ev").over(by_cell).alias("next_first"),
-        F.lead("first_ev", 2).over(by_cell).alias("next2_first"))
-
-    # next(e), part 1: as-of lookup of ts + window inside cell + 1.
-    probes = ev.select(*KEY, (F.col("cell") + 1).alias("cell"), (F.col("ts") + step).alias("ts"),
-                       F.lit(0).alias("kind"), F.col("command_id").alias("src"),
-                       F.lit(None).cast("bigint").alias("command_id"))
-    points = ev.select(*KEY, "cell", "ts", F.lit(1).alias("kind"),
-                       F.lit(None).cast("bigint").alias("src"), "command_id")
-    w_desc = (Window.partitionBy(*KEY, "cell")
-              .orderBy(F.col("ts").desc(), F.col("kind").desc(), F.col("command_id").desc())
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cand = F.last(F.when(F.col("kind") == 1, F.struct("ts", "command_id")),
-                  ignorenulls=True).over(w_desc)
-    looked = (probes.unionByName(points).withColumn("cand", cand)
-              .where(F.col("kind") == 0)
-              .select(*KEY, F.col("src").alias("command_id"), "cand"))
-
-    # next(e), part 2: first event of the next non-empty cell beyond cell + 1.
-    ev2 = ev.join(cells, KEY + ["cell"], "inner")
-    fallback = F.when(F.col("next_cell") == F.col("cell") + 1,
-                      F.col("next2_first")).otherwise(F.col("next_first"))
-    prev_ts = F.coalesce(F.col("_prev_ts"), F.col("prev_cell_last.ts"))
-    is_head = prev_ts.isNull() | (F.col("ts") >= prev_ts + step)
-    ev2 = ev2.join(looked, KEY + ["command_id"], "left").select(
-        *KEY, "command_id", "ts", "cell", "rn", "cn", "w",
-        F.coalesce(F.col("cand"), fallback).alias("nxt"), is_head.alias("is_head"))
-    ev2 = cut_lineage(ev2)
-
-    starts = _chain_members(ev2)
-
-    # Attach each event to the start in its own cell (if earlier) or in the previous cell.
-    st = (starts.join(ev2.select(*KEY, "command_id", "ts", "cell", "rn", "w"),
-                      KEY + ["command_id"])
-          .join(cells.select(*KEY, "cell", "cn"), KEY + ["cell"]))
-    same = st.select(*KEY, "cell", F.col("ts").alias("s_ts"), F.col("command_id").alias("s_cmd"),
-                     F.col("rn").alias("s_rn"), F.col("w").alias("s_w"))
-    prev = st.select(*KEY, (F.col("cell") + 1).alias("cell"), F.col("ts").alias("p_ts"),
-                     F.col("rn").alias("p_rn"), F.col("cn").alias("p_cn"),
-                     F.col("w").alias("p_w"))
-    out = ev2.join(same, KEY + ["cell"], "left").join(prev, KEY + ["cell"], "left")
-    own = F.col("s_ts").isNotNull() & (F.struct("s_ts", "s_cmd") <= F.struct("ts", "command_id"))
-    window_start = F.when(own, F.col("s_ts")).otherwise(F.col("p_ts"))
-    # Strikes from the window's start up to this event, the start's weight included.
-    strike = F.when(own, F.col("rn") - F.col("s_rn") + F.col("s_w")).otherwise(
-        F.col("p_cn") - F.col("p_rn") + F.col("p_w") + F.col("rn"))
-    return out.select(*KEY, "command_id", "ts", window_start.alias("window_start"),
-                      strike.cast("int").alias("strike"))
+    ev = keyed.select(*KEY, "command_id", "ts", weight.cast("bigint").alias("w"))
+    ev = running(ev, {"place": ("sum", "w"), "_prev_ts": ("max before", "ts")}, ["ts", "command_id"], KEY)
+    ev = cut_lineage(ev.select(*KEY, "command_id", "ts", "w", "place", (
+        F.col("_prev_ts").isNull() | (F.col("ts") >= F.col("_prev_ts") + step)).alias("is_head")))
+
+    # From the latest time back, the lowest event so far is the first one at or after a time.
+    event = F.struct("ts", "command_id")
+    probes = ev.select(*KEY, (F.col("ts") + step).alias("ts"), F.col("command_id").alias("src"),
+                       F.lit(None).cast("struct<ts: timestamp_ntz, command_id: bigint>").alias("event"))
+    points = ev.select(*KEY, "ts", F.lit(None).cast("bigint").alias("src"), event.alias("event"))
+    looked = running(probes.unionByName(points), {"nxt": ("min", "event")},
+                     [F.col("ts").desc(), F.col("src").asc_nulls_first()], KEY)
+    nexts = looked.where("src is not null").select(*KEY, F.col("src").alias("command_id"), "nxt")
+    starts = _chain_members(cut_lineage(ev.join(nexts, KEY + ["command_id"])))
+
+    # Strikes from the latest window start up to this event, the start's weight included.
+    start = F.when(F.col("is_start"), F.struct("ts", "command_id", "place", "w"))
+    marked = ev.join(starts.withColumn("is_start", F.lit(True)), KEY + ["command_id"], "left").withColumn("start", start)
+    out = running(marked, {"opened": ("max", "start")}, ["ts", "command_id"], KEY)
+    return out.select(*KEY, "command_id", "ts", F.col("opened.ts").alias("window_start"), (
+        F.col("place") - F.col("opened.place") + F.col("opened.w")).cast("int").alias("strike"))
 
 
 def _chain_members(ev: DataFrame) -> DataFrame:
@@ -189,37 +137,16 @@ def merge_blocks(blocks: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFram
     """Merge overlapping or touching blocks per key.
 
     All blocks have the same length, so ordered by start a block joins the
-    previous island exactly when it starts no later than the previous block's
-    end.  Previous-block lookups use the same per-(key, cell) layout as the
-    strike numbering: a lag inside the cell, else the last block of the
-    previous non-empty cell.
+    previous island exactly when it starts no later than the previous block's end.
     """
-    span = policy.block_minutes * 60 * 1_000_000
     dur = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(policy.block_minutes))
-    b = blocks.select(*KEY, F.col("blocked_from").alias("ts"), "command_id") \
-        .withColumn("cell", _cell(F.col("ts"), span))
-    in_cell = Window.partitionBy(*KEY, "cell").orderBy("ts", "command_id")
-    b = b.withColumn("_prev", F.lag("ts").over(in_cell))
-    cells = b.groupBy(*KEY, "cell").agg(F.max("ts").alias("last_ts"))
-    by_cell = Window.partitionBy(*KEY).orderBy("cell")
-    cells = cells.withColumn("prev_cell_last", F.lag("last_ts").over(by_cell))
-    b = b.join(cells.select(*KEY, "cell", "prev_cell_last"), KEY + ["cell"])
-    prev = F.coalesce(F.col("_prev"), F.col("prev_cell_last"))
-    b = b.withColumn("_opens", prev.isNull() | (F.col("ts") > prev + dur))
-    b = cut_lineage(b)
-    # Island of a block: the latest opening at or before it, within the cell or
-    # carried over from earlier cells.
-    run = Window.partitionBy(*KEY, "cell").orderBy("ts", "command_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    b = b.withColumn("_in_cell", F.max(F.when(F.col("_opens"), F.col("ts"))).over(run))
-    opened = b.groupBy(*KEY, "cell").agg(F.max(F.when(F.col("_opens"), F.col("ts"))).alias("_o"))
-    carry_w = Window.partitionBy(*KEY).orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    opened = opened.withColumn("_carry", F.max("_o").over(carry_w)).drop("_o")
-    b = b.join(opened, KEY + ["cell"])
-    island = F.coalesce(F.col("_in_cell"), F.col("_carry"))
-    return (b.withColumn("_island", island).groupBy(*KEY, "_island").agg(
-        F.min("ts").alias("blocked_from"), (F.max("ts") + dur).alias("blocked_until"),
-        F.count(F.lit(1)).alias("strikes")).drop("_island"))
+    b = blocks.select(*KEY, F.col("blocked_from").alias("ts"), "command_id")
+    b = running(b, {"_prev": ("max before", "ts")}, ["ts", "command_id"], KEY)
+    b = b.withColumn("_opened", F.when(F.col("_prev").isNull() | (F.col("ts") > F.col("_prev") + dur), F.col("ts")))
+    return (running(b, {"_island": ("max", "_opened")}, ["ts", "command_id"], KEY)
+            .groupBy(*KEY, "_island").agg(
+                F.min("ts").alias("blocked_from"), (F.max("ts") + dur).alias("blocked_until"),
+                F.count(F.lit(1)).alias("strikes")).drop("_island"))
 
 
 def screen_requests(requests: DataFrame, blocks: DataFrame,
@@ -228,34 +155,22 @@ def screen_requests(requests: DataFrame, blocks: DataFrame,
     else of its account, covers its time.
 
     ``requests`` has command_id, ts, client_ip and user_id; ``blocks`` has
-    key_type, key, blocked_from, blocked_until.  Each block is copied into the
-    hours it touches, and a request finds the latest end among the blocks that
-    began before it in its own (key, hour) cell; requests and blocks are never
-    paired.
+    key_type, key, blocked_from, blocked_until.  In order of time, a request takes the
+    latest end among the blocks of its key that began before it; requests and blocks are
+    never paired.
     """
-    cell_us = 3600 * 1_000_000
-    b = blocks.select(*KEY, "blocked_from", "blocked_until")
-    b = b.withColumn("_c0", _cell(F.col("blocked_from"), cell_us)).withColumn(
-        "_c1", _cell(F.col("blocked_until"), cell_us))
-    b = b.select(*KEY, "blocked_from", "blocked_until",
-                 F.explode(F.sequence(F.col("_c0"), F.col("_c1"))).alias("cell"))
     r = requests.select("command_id", "ts", "client_ip", "user_id")
     probes = r.select("command_id", "ts",
                       F.inline(F.array(
                           F.struct(F.lit("ip").alias("key_type"), F.col("client_ip").alias("key")),
                           F.struct(F.lit("user").alias("key_type"), F.col("user_id").alias("key")))))
-    probes = probes.where(F.col("key").isNotNull()).withColumn("cell", _cell(F.col("ts"), cell_us))
-    u = (probes.select(*KEY, "cell", "ts", F.lit(1).alias("kind"), "command_id",
-                       F.lit(None).cast("timestamp_ntz").alias("blocked_until"))
-         .unionByName(b.select(*KEY, "cell", F.col("blocked_from").alias("ts"),
-                               F.lit(0).alias("kind"),
-                               F.lit(None).cast("bigint").alias("command_id"),
-                               "blocked_until")))
-    w = (Window.partitionBy(*KEY, "cell").orderBy("ts", "kind")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    latest_until = F.max(F.col("blocked_until")).over(w)
-    hits = (u.withColumn("_until", latest_until).where(F.col("kind") == 1)
-            .where(F.col("_until") > F.col("ts"))
+    u = (probes.where(F.col("key").isNotNull())
+         .select(*KEY, "ts", F.lit(1).alias("kind"), "command_id",
+                 F.lit(None).cast("timestamp_ntz").alias("blocked_until"))
+         .unionByName(blocks.select(*KEY, F.col("blocked_from").alias("ts"), F.lit(0).alias("kind"),
+                                    F.lit(None).cast("bigint").alias("command_id"), "blocked_until")))
+    hits = (running(u, {"_until": ("max", "blocked_until")}, ["ts", "kind"], KEY)
+            .where((F.col("kind") == 1) & (F.col("_until") > F.col("ts")))
             .groupBy("command_id")
             .agg(F.max(F.when(F.col("key_type") == "ip", F.col("_until"))).alias("ip_until"),
                  F.max(F.when(F.col("key_type") == "user", F.col("_until"))).alias("user_until")))

@@ -14,8 +14,6 @@ a sort that is run twice may cut the rows at other places.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,24 +67,19 @@ def running_sums(df: DataFrame, value: str, order: list[Column | str], by: list[
                  name: str = "running") -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows of the same ``by`` group
     up to and including this one, in ``order``."""
-    return _running(df, {name: value}, order, by, F.sum, lambda before, own: F.coalesce(before, F.lit(0)) + own)
-
-
-def running_maxima(df: DataFrame, value: str, order: list[Column | str], by: list[str],
-                   name: str = "running") -> DataFrame:
-    """Like ``running_sums``, with the largest ``value`` so far."""
-    return _running(df, {name: value}, order, by, F.max, F.greatest)
+    return running(df, {name: ("sum", value)}, order, by)
 
 
-def running_sums_of(df: DataFrame, values: dict[str, str], order: list[Column | str],
-                    by: list[str]) -> DataFrame:
-    """Several running sums over one order: each name in ``values`` sums the column it maps to."""
-    return _running(df, values, order, by, F.sum, lambda before, own: F.coalesce(before, F.lit(0)) + own)
+# How a running total is taken over a stretch of rows, and how two stretches make one.
+_TOTALS = {"sum": (F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))),
+           "max": (F.max, F.greatest), "min": (F.min, F.least)}
 
 
-def _running(df: DataFrame, values: dict[str, str], order: list[Column | str], by: list[str],
-             total: Callable[[Column | str], Column], joined_to: Callable[[Column, Column], Column]) -> DataFrame:
-    """Running totals over groups of any size.
+def running(df: DataFrame, totals: dict[str, tuple[str, str]], order: list[Column | str],
+            by: list[str]) -> DataFrame:
+    """Add running totals over groups of any size: each name in ``totals`` has the ``sum``,
+    ``max`` or ``min`` of a column up to and including the row, or with ``max before`` and
+    the like up to the row before it.
 
     Like ``positions``, the rows are sorted globally so a large group spans
     many tasks.  Each task totals its own stretch of a group (a window over one
@@ -94,18 +87,22 @@ def _running(df: DataFrame, values: dict[str, str], order: list[Column | str], b
     stretches in earlier tasks are added from a small per-(task, group) table.
     """
     tagged = _stored_in_order(df, order, by).withColumnRenamed("_pos_task", "_rs_task")
-    local = Window.partitionBy("_rs_task", *by).orderBy("_pos_row") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    tagged = tagged.withColumns({f"_rs_local{i}": total(v).over(local) for i, v in enumerate(values.values())})
+    plan = [(name, *_TOTALS[kind.split()[0]], column, -1 if kind.endswith("before") else 0)
+            for name, (kind, column) in totals.items()]
+    local = Window.partitionBy("_rs_task", *by).orderBy("_pos_row")
+    tagged = tagged.withColumns({
+        f"_rs_local{i}": total(column).over(local.rowsBetween(Window.unboundedPreceding, last))
+        for i, (_, total, _, column, last) in enumerate(plan)})
     per_task = tagged.groupBy("_rs_task", *by).agg(*[
-        total(v).alias(f"_rs_total{i}") for i, v in enumerate(values.values())])
+        total(column).alias(f"_rs_total{i}") for i, (_, total, _, column, _) in enumerate(plan)])
     w = Window.partitionBy(*[F.col(c) for c in by]).orderBy("_rs_task").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = per_task.select(
         F.col("_rs_task").alias("_rs_task_r"), *[F.col(c).alias(f"_rs_by{i}") for i, c in enumerate(by)],
-        *[total(f"_rs_total{i}").over(w).alias(f"_rs_before{i}") for i in range(len(values))])
+        *[total(f"_rs_total{i}").over(w).alias(f"_rs_before{i}") for i, (_, total, _, _, _) in enumerate(plan)])
     cond = [F.col("_rs_task") == F.col("_rs_task_r")] + [
         F.col(c).eqNullSafe(F.col(f"_rs_by{i}")) for i, c in enumerate(by)]
     joined = tagged.join(offsets, on=cond, how="inner")
     return joined.select(*[F.col(c) for c in df.columns], *[
-        joined_to(F.col(f"_rs_before{i}"), F.col(f"_rs_local{i}")).alias(name) for i, name in enumerate(values)])
+        both(F.col(f"_rs_before{i}"), F.col(f"_rs_local{i}")).alias(name)
+        for i, (name, _, both, _, _) in enumerate(plan)])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from slotwise.operators.capacity import bookable_dates, slot_occupancy, without_closures
 from slotwise.operators.changes import ChangeResult, audit_rows, replace_rows
-from slotwise.operators.positions import positions, running_maxima, running_sums_of
+from slotwise.operators.positions import positions, running
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.session import date_lit, ts_lit, write_and_read
 
@@ -65,10 +65,10 @@ def new_dates(stranded: DataFrame, bookable: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp_ntz").alias("created_at"), F.col("availability_id").alias("booking_id"),
         F.lit(0).alias("is_booking"), F.col("remaining").alias("places"), F.col("availability_id").alias("slot"))
     # Slots come before the bookings of their date, so these find the places up to their old date.
-    line = write_and_read(running_sums_of(
-        waiting.unionByName(slots), {"places_so_far": "places", "number": "is_booking"}, queue, ["service_id"]), "queues")
+    line = write_and_read(running(
+        waiting.unionByName(slots), {"places_so_far": ("sum", "places"), "number": ("sum", "is_booking")}, queue, ["service_id"]), "queues")
     asked = line.where("is_booking = 1").withColumn("ahead", F.col("places_so_far") + 1 - F.col("number"))
-    taken = running_maxima(asked, "ahead", queue, ["service_id"], "shift").select(
+    taken = running(asked, {"shift": ("max", "ahead")}, queue, ["service_id"]).select(
         "service_id", "booking_id", (F.col("shift") + F.col("number")).alias("place"))
     # A slot is filled from its first place on, by no more bookings than wait for the service.
     most = waiting.groupBy("service_id").agg(F.count(F.lit(1)).alias("most"))

@@ -5,6 +5,7 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from slotwise.operators import abuse
 from slotwise.policy import DEFAULT_POLICY
@@ -141,3 +142,14 @@ def test_screening_matches_brute_force(spark):
         else:
             want = (None, None)
         assert got[cmd] == want, cmd
+
+
+def test_a_very_busy_hour_of_one_address(spark):
+    n = 100_000
+    ts = F.lit("2024-01-01 09:30:00").cast("timestamp_ntz") + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), (F.col("id") * 3500 / n).cast("decimal(18,6)"))
+    events = spark.range(n).select(F.lit("ip").alias("key_type"), F.lit("a").alias("key"), F.col("id").alias("command_id"),
+                                   ts.alias("ts")).repartition(8)
+    got = abuse.number_strikes(events)
+    assert got.where(F.col("strike") == F.col("command_id") + 1).count() == n
+    assert got.select("window_start").distinct().count() == 1
