@@ -21,7 +21,8 @@ BOILERPLATE = (
 WORDS_PER_PHRASE = 20
 # Characters between the entries of a navigation bar.
 SEPARATORS = r"[|›»•·>]"
-SENTENCE_END = r"[.!?…。！？।؟:;]"
+# Full stops, question and exclamation marks of many scripts.
+SENTENCE_END = r"[.!?…。！？।॥؟۔։።፧။།:;]"
 
 
 def line_fails(line: Column, max_plain_words: int = 30) -> Column:

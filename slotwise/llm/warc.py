@@ -77,7 +77,7 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 100, id
     record = F.concat(F.lit("WARC/1.1\r\n"), _lines(
         ("WARC-Type", F.when(is_revisit, "revisit").otherwise("response")),
         ("WARC-Record-ID", _record_id(F.col("page_id"))),
-        ("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        ("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         ("WARC-Target-URI", url),
         ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
         ("WARC-Profile", F.when(is_revisit, REVISIT_PROFILE)),

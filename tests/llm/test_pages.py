@@ -1,7 +1,9 @@
 """Page text, archives and chat transcripts."""
 
+import datetime as dt
 import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -107,3 +109,15 @@ def test_parts_become_placeholders_in_order(spark):
     assert [tuple(a) for a in got.attachments] == [("image", "a.png", 10), ("audio", "b.wav", 25), ("document", "c.pdf", 1)]
     turns = chat.format_chats(df).select(F.size(chat.read_turns(F.col("transcript")))).first()
     assert turns[0] == 2
+
+
+def test_archive_dates_are_in_utc(spark):
+    path, zone = os.path.join(tempfile.mkdtemp(prefix="warc-"), "out"), spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Manila")
+    try:
+        warc.write_archives(pages(spark, [(1, "http://a", "x", None, 1)]), path)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    text = "\n".join(r.value for r in spark.read.text(path).collect())
+    written = dt.datetime.fromisoformat(re.search(r"WARC-Date: (\S+)Z", text)[1])
+    assert abs(dt.datetime.now(dt.UTC).replace(tzinfo=None) - written) < dt.timedelta(hours=1)

@@ -247,3 +247,10 @@ def test_pipeline_stages_take_odd_and_empty_documents(spark):
 def test_pipeline_runs(spark):
     out = corpus_pipeline.run(spark, corpus("sf0.001"))
     assert 0 < out.select("doc_id").distinct().count() < queries.table(spark, corpus("sf0.001"), "documents").count()
+
+
+def test_sentences_end_in_other_scripts_too(spark):
+    # Made-up words; only the full stops of Armenian, Amharic, Burmese and Urdu matter.
+    lines = [("w " * 40 + end,) for end in ("։", "።", "။", "۔", "w")]
+    got = spark.createDataFrame(lines, "line string").select(quality_lines.line_fails(F.col("line"))).collect()
+    assert [r[0] for r in got] == [False, False, False, False, True]
