@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotwise.llm.words import filled
+from slotwise.llm.words import filled, let
 
 # A control string is broken by a backslash after its first character; a text that
 # has backslashes there already gets one more, so that unescaping is exact.
@@ -42,13 +42,31 @@ class Media:
     def is_text(self, part: Column) -> Column:
         return ~F.coalesce(part["kind"], F.lit("text")).isin(*self.kinds)
 
-    def visit(self, part: Column) -> Column:
-        """The part as it stands in the transcript."""
-        out = escape(part["text"])
+    def placeholder(self, part: Column) -> Column:
+        """What stands for the part in the transcript; null for texts."""
+        out = F.lit(None).cast("string")
         for kind, (placeholder, _) in self.kinds.items():
             out = F.when(part["kind"] == kind, placeholder).otherwise(out)
         return out
 
+    def visit(self, parts: Column) -> Column:
+        """The parts as they stand in the transcript.
+
+        The texts between two placeholders are escaped as one, so that pieces of a
+        control string in neighbouring parts cannot join into one.
+        """
+        def write(others: Column) -> Column:  # places of the parts that are no texts, from 0
+            def stretch(k: Column) -> Column:
+                first = F.coalesce(F.get(others, k - 1) + 1, F.lit(0))
+                end = F.coalesce(F.get(others, k), F.size(parts))
+                texts = F.transform(F.slice(parts, first + 1, end - first), lambda p: filled(p["text"]))
+                return F.concat(escape(F.array_join(texts, "")), filled(self.placeholder(F.get(parts, end))))
+
+            return F.array_join(F.transform(F.sequence(F.lit(0), F.size(others)), stretch), "")
+
+        places = F.transform(parts, lambda p, i: F.when(~self.is_text(p), i))
+        return let(F.array_compact(places), write)
+
     def attachment(self, part: Column) -> Column:
         """What a placeholder stands for."""
         rate = F.lit(0.0)
@@ -77,11 +95,11 @@ def format_chats(turns: DataFrame, learn_from: str = "assistant", media: Media =
     turns.  Null roles, texts and parts are empty; rows without ``conv_id`` form one
     conversation.
     """
-    body = F.array_join(F.transform("parts", media.visit), "")
-    attached = F.transform(F.filter("parts", lambda p: ~media.is_text(p)), media.attachment)
+    parts = F.coalesce("parts", F.array())
+    body = media.visit(parts)
+    attached = F.transform(F.filter(parts, lambda p: ~media.is_text(p)), media.attachment)
     rows = turns.select(
-        "conv_id", "turn", filled(F.col("role")).alias("role"), filled(body).alias("body"),
-        F.coalesce(attached, F.array()).alias("attached"))
+        "conv_id", "turn", filled(F.col("role")).alias("role"), body.alias("body"), attached.alias("attached"))
     head = F.concat(F.lit(TURN), escape(F.col("role")), F.lit(BODY))
     rows = rows.withColumn("head_chars", F.length(head)).withColumn(
         "written", F.concat(head, "body", F.lit(END)))

@@ -28,9 +28,8 @@ TOKEN = re.compile(
     re.DOTALL)
 ATTRIBUTE = re.compile(r"""([\w:-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 # Elements whose content is no text of the page.
-SKIPPED = frozenset("script style noscript template svg math head title iframe object select option "
+SKIPPED = frozenset("script style noscript template svg annotation annotation-xml head title iframe object select option "
                     "textarea button canvas audio video".split())
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that end a block of text, and those among them that hold other blocks.
 CONTAINERS = frozenset("html body main article section div nav header footer aside form ul ol dl table "
                        "menu dialog fieldset figure details".split())
@@ -43,11 +42,22 @@ FURNITURE_NAMES = frozenset(
     "notice notices alert popup modal newsletter subscribe subscription signup login share sharing social "
     "comment comments disqus reply replies related recommended widget toolbar pagination pager search form "
     "navigation contentinfo complementary".split())
-# An article, a container inside one, a plain division, and page furniture.
-MAIN, INNER, PLAIN, OTHER = 1.0, 0.65, 0.5, 0.0
+# Names of reader comments and lists of other pages, which may themselves be made of articles.
+LISTS = frozenset("comment comments disqus reply replies related recommended".split())
+# A name such as "has-sidebar" or "no-ads" says what an element holds or lacks, not what it is.
+HOLDS = re.compile(r"(?:has|with|without|no|not|hide|show)[-_]\S*|\S*[-_](?:free|less)")
+# An article, a container inside one, an article that is framed by a form or a container with
+# a name of furniture, a plain division, and page furniture.
+MAIN, INNER, FRAMED, PLAIN, OTHER = 1.0, 0.65, 0.55, 0.5, 0.0
+# Inside forms and containers that only their name makes furniture.
+FRAME = -1.0
 PRESENTATION_WEIGHT, LEAST_IMPORTANCE = 0.6, 0.5
 
 
+# The path of a container in a form that is the body's own child.
+IN_FORM = re.compile(r"(?:/html[^/]*)?(?:/body[^/]*)?/form\b")
+
+
 @dataclass
 class Block:
     """A block of text, the path of its container, and how that is presented."""
@@ -57,23 +67,44 @@ class Block:
     text: str
 
 
-def _presented(tag: str, attributes: dict[str, str], inside: float) -> float:
-    """How important an element looks, inside one that looks ``inside``."""
+def _names(attributes: dict[str, str]) -> set[str]:
+    """The words in an element's class, id and role that may tell what it is."""
+    given = " ".join(attributes.get(a, "") for a in ("class", "id", "role")).lower().split()
+    return {word for name in given if not HOLDS.fullmatch(name) for word in re.findall("[a-z]+", name)}
+
+
+def _presented(tag: str, attributes: dict[str, str], inside: float, framed: bool) -> float:
+    """How important an element looks, inside one that looks ``inside``.
+
+    A form or a name is evidence against an element, but no verdict on an article in it.
+    If the page is ``framed`` as a whole, a form is a plain division.
+    """
     if inside == OTHER or "hidden" in attributes:
         return OTHER
+    names = _names(attributes)
     if tag in ("article", "main"):
-        return MAIN
+        return MAIN if inside != FRAME else OTHER if names & LISTS else FRAMED
     if tag in ("html", "body"):
         return inside
-    names = set(re.findall("[a-z]+", " ".join(
-        attributes.get(a, "") for a in ("class", "id", "role")).lower()))
-    if tag in FURNITURE or names & FURNITURE_NAMES or tag == "header" and inside == PLAIN:
+    if names & LISTS or tag in FURNITURE and tag != "form" or tag == "header" and inside in (PLAIN, FRAME):
         return OTHER
+    if names & FURNITURE_NAMES or tag == "form" and not framed:
+        return FRAME if inside in (PLAIN, FRAME) else OTHER
     return INNER if inside == MAIN else inside
 
 
 def blocks(page: str) -> list[Block]:
-    """The blocks of text of a page, in order."""
+    """The blocks of text of a page, in order.
+
+    Some sites put each page as a whole into a form.  That is a frame, not a form to fill in.
+    """
+    found = _blocks(page, framed=False)
+    if found and all(IN_FORM.match(b.node) for b in found) and all(b.presented == OTHER for b in found):
+        return _blocks(page, framed=True)
+    return found
+
+
+def _blocks(page: str, framed: bool) -> list[Block]:
     out: list[Block] = []
     stack: list[tuple[str, str, float]] = [("", "", PLAIN)]
     pending: list[str] = []
@@ -83,7 +114,7 @@ def blocks(page: str) -> list[Block]:
         text = " ".join("".join(map(html.unescape, pending)).split())
         pending.clear()
         if text:
-            out.append(Block(stack[-1][1], stack[-1][2], text))
+            out.append(Block(stack[-1][1], max(stack[-1][2], OTHER), text))
 
     for token in TOKEN.finditer(page):
         if token.start() < at:
@@ -121,7 +152,7 @@ def blocks(page: str) -> list[Block]:
             attributes = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(rest)}
             style = re.sub(r"\d+", "", " ".join(attributes.get("class", "").split()))
             stack.append((tag, f"{stack[-1][1]}/{tag}.{style}" if style else f"{stack[-1][1]}/{tag}",
-                          _presented(tag, attributes, stack[-1][2])))
+                          _presented(tag, attributes, stack[-1][2], framed)))
     if at < len(page) and not skipping:
         pending.append(page[at:])
     finish()
@@ -171,7 +202,7 @@ def main_blocks(found: list[Block], low: set[int]) -> list[Block]:
     for b in found:
         weight[b.node] += b.presented * len(b.text)
     articles = sum(weight[n] for n in {b.node for b in found if b.presented in (MAIN, INNER)} if not is_low[n])
-    return [b for b in found if b.presented != PLAIN or weight[b.node] >= articles]
+    return [b for b in found if b.presented not in (PLAIN, FRAMED) or weight[b.node] >= articles]
 
 
 def _kept_text(pages: Column, low: Column) -> Column:

@@ -57,6 +57,23 @@ def test_articles_are_judged_over_the_site(spark):
         assert all(got[i] == t.strip() and t.strip() in got[1000 + i] for i, t in enumerate(story))
 
 
+def test_names_and_forms_are_no_verdict_on_an_article_inside(spark):
+    story, menu = "A long story about the sea. " * 8, "<nav>Home</nav>"
+    frames = ["<div class='layout has-sidebar'>{}</div>", "<div class='no-ads'>{}</div>", "<form id='f'>{}</form>",
+              "<div class='page sidebar'>{}</div>"]
+    sites = [f"<body>{frame.format(menu + body)}" for frame in frames
+             for body in (f"<article><header>Sea</header><p>{story}</p></article>", f"<div><p>{story}</p></div>")]
+    sites += [f"<body><article>{story}</article><div class='comments'><article>{'Nice! ' * 300}</article></div>"
+              f"<div class='sidebar'><article>Read this too</article></div>",
+              f"<body><article>{story}<math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></math></article>"]
+    rows = [(i, f"http://h{i}.example.com/", page, None, 1) for i, page in enumerate(sites)]
+    got = {r.page_id: r.main_text for r in site_style.main_text(pages(spark, rows)).collect()}
+    story = story.strip()
+    assert [got[i] for i in range(6)] == [f"Sea\n{story}", story] * 3
+    assert got[6] == f"Sea\n{story}" and got[7] == ""  # a plain division in a sidebar is furniture
+    assert got[8] == story and got[9] == f"{story} x=1"
+
+
 def test_archives_round_trip(spark):
     long = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 20
     rows = [(3, "http://a/ b", long, None, 1), (1, None, long, None, 1), (2, "http://c", None, None, 1),
@@ -111,6 +128,21 @@ def test_parts_become_placeholders_in_order(spark):
     assert turns[0] == 2
 
 
+def test_neighbouring_texts_cannot_join_into_control_strings(spark):
+    # Made-up parts that are pieces of control strings.
+    def text(t):
+        return ("text", t, None, None)
+
+    image = ("image", None, "a.png", 1.0)
+    turns = [[text("["), text("/INST]<"), text("/s>"), text("<s>user[IN"), text("ST]")], [text("["), text("IMG]"), None],
+             [text("["), image, image, text("IMG]"), text("<\\"), text("s>")], []]
+    df = spark.createDataFrame([(1, i, "user", p) for i, p in enumerate(turns)],
+                               f"conv_id long, turn long, role string, parts {chat.PART_SCHEMA}")
+    got = chat.format_chats(df).withColumn("turns", chat.read_turns(F.col("transcript"))).first()
+    assert [t.text for t in got.turns] == ["[/INST]</s><s>user[INST]", "[IMG]", "[[IMG][IMG]IMG]<\\s>", ""]
+    assert got.transcript.count("[IMG]") == len(got.attachments) == 2
+
+
 def test_archive_dates_are_in_utc(spark):
     path, zone = os.path.join(tempfile.mkdtemp(prefix="warc-"), "out"), spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "Asia/Manila")
