@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from slotwise.functions import codes
 from slotwise.functions.contacts import client_address, prefer_guest
+from slotwise.functions.text import utrim
 from slotwise.operators.enrich import catalog_names, latest_payment, slot_dates
 from slotwise.operators.joins import left_join_nullable
 from slotwise.policy import DEFAULT_POLICY, Policy
@@ -80,6 +81,27 @@ def notification_outbox(logs: DataFrame, bookings: DataFrame, users: DataFrame,
                       "queue_number", "service_name", "variant_name")
 
 
+def message_delivery(owed: DataFrame, notifications: DataFrame) -> DataFrame:
+    """The messages of ``notification_outbox`` set against the emails sent, by booking and type.
+
+    ``outcome`` is ``not_owed``, ``missing``, ``wrong_address`` (none went to the recipient),
+    ``repeated`` or ``sent``."""
+    key = ["booking_id", "type"]
+    owed = owed.groupBy(*key).agg(F.max("recipient").alias("recipient"), F.count("*").alias("owed"))
+    sent = (notifications.where(F.col("type").isin(*MESSAGE_TYPES.values()) & F.col("booking_id").isNotNull())
+            .groupBy(*key, F.lower(utrim("email")).alias("_to"))
+            .agg(F.count("*").alias("_n"), F.min("sent_at").alias("_first")))
+    to_recipient = F.when(F.col("_to") == F.lower(utrim("recipient")), F.col("_n"))
+    zero = F.lit(0).cast("bigint")
+    both = owed.join(sent, key, "full").groupBy(*key).agg(
+        F.max("recipient").alias("recipient"), F.coalesce(F.max("owed"), zero).alias("owed"),
+        F.coalesce(F.sum("_n"), zero).alias("sent"), F.coalesce(F.sum(to_recipient), zero).alias("sent_to_recipient"),
+        F.min("_first").alias("first_sent_at"))
+    return both.withColumn("outcome", F.when(F.col("owed") == 0, "not_owed").when(F.col("sent") == 0, "missing")
+                           .when(F.col("sent_to_recipient") == 0, "wrong_address")
+                           .when(F.col("sent") > F.col("owed"), "repeated").otherwise("sent"))
+
+
 def desk_messages(bookings: DataFrame, availability: DataFrame, services: DataFrame,
                   rebooked: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Messages for bookings that an admin took at the desk (``walkin_confirmed``) or moved to

@@ -12,3 +12,4 @@ from slotwise.plans.abuse import *
 from slotwise.plans.changes import *
 from slotwise.plans.admin import *
 from slotwise.plans.planning import *
+from slotwise.plans.customers import *

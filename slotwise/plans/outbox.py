@@ -36,6 +36,23 @@ def notification_outbox(spark: SparkSession, tables_dir: str,
     return out
 
 
+def message_delivery(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Messages owed to customers set against the emails sent, to find the missing ones.
+
+    With ``output_dir`` the missing messages are appended to the outbox there, each once
+    however often the job runs."""
+    t = Tables(spark, tables_dir)
+    owed = ob.notification_outbox(t.booking_status_logs, t.bookings, t.users, t.services, t.service_variants)
+    out = ob.message_delivery(owed, t.notifications)
+    if output_dir:
+        write_table(spark.createDataFrame([], owed.schema), output_dir, mode="append")  # makes the outbox if there is none
+        missing = owed.join(out.where("outcome = 'missing'").select("booking_id", "type"), ["booking_id", "type"], "left_semi")
+        queued = spark.read.schema(owed.schema).parquet(output_dir).select("log_id")
+        write_table(write_and_read(missing.join(queued, "log_id", "left_anti").select(*owed.columns), "missing-messages"),
+                    output_dir, mode="append")
+    return out
+
+
 def desk_messages(spark: SparkSession, tables_dir: str, as_of: _dt.datetime | None = None,
                   output_dir: str | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Messages owed for bookings taken at the desk or moved to another date.
