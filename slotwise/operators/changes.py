@@ -20,10 +20,11 @@ from pyspark.sql import types as T
 from slotwise.functions import codes
 from slotwise.operators import quality
 from slotwise.operators.abuse import screen_requests
-from slotwise.operators.capacity import assign_queue_numbers, confirmed_queue_base
+from slotwise.operators.capacity import (assign_queue_numbers, bookable_dates, confirmed_queue_base, generate_slots,
+                                         slot_id)
 from slotwise.operators.joins import latest_per_key
 from slotwise.policy import DEFAULT_POLICY, Policy
-from slotwise.session import cut_lineage, date_lit, ts_lit
+from slotwise.session import cut_lineage, date_lit, ts_lit, write_and_read
 from slotwise.sources.schemas import SCHEMAS
 
 MONEY = T.DecimalType(10, 2)
@@ -425,6 +426,29 @@ def confirm_payments(events: DataFrame, payments: DataFrame, bookings: DataFrame
                          "booking_changes": new_b, "payment_changes": new_p})
 
 
+def nightly_update(tables: dict[str, DataFrame], as_of: _dt.datetime | None = None,
+                   policy: Policy = DEFAULT_POLICY) -> ChangeResult:
+    """Confirm what was paid, expire overdue holds, add the coming slots, and list what can then be booked.
+
+    Each change starts from the tables that the one before has left, so a paid hold keeps its
+    place and an overdue one frees it.  Over the changed tables the same slots are listed again,
+    none of them new.
+    """
+    paid = confirm_payments(tables["payment_events"], tables["payments"], tables["bookings"], policy)
+    expired = expire_holds(write_and_read(paid.tables["bookings"], "paid-bookings"), as_of, policy)
+    bookings = write_and_read(expired.tables["bookings"], "swept-bookings")
+    slots = tables["availability"]
+    fresh = generate_slots(tables["services"], slots, as_of, policy).withColumns({
+        "id": slot_id(F.col("service_id"), F.col("date")), "created_at": ts_lit(as_of or policy.as_of)})
+    fresh = write_and_read(conform(fresh, "availability"), "fresh-slots")
+    listed = [bookable_dates(part, bookings, tables["closed_dates"], as_of, policy).withColumn("is_new", F.lit(is_new))
+              for part, is_new in ((slots, False), (fresh, True))]
+    return ChangeResult(
+        listed[0].unionByName(listed[1]),
+        {"bookings": bookings, "payments": paid.tables["payments"], "availability": slots.unionByName(fresh)},
+        {"booking_status_logs": paid.appends["booking_status_logs"], "abandon_events": expired.appends["abandon_events"]})
+
+
 # ---------------------------------------------------------------- staff steps
 
 def advance_status(bookings: DataFrame, commands: DataFrame, policy: Policy = DEFAULT_POLICY,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from slotwise.operators import abuse as ab
 from slotwise.operators import changes as ch
 from slotwise.operators import outbox as ob
+from slotwise.operators.capacity import bookable_dates_documents
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.sources import Tables
 from slotwise.sources.sinks import write_table
@@ -144,6 +145,20 @@ def payment_confirmation_batch(spark: SparkSession, tables_dir: str,
     return result.verdicts
 
 
+def nightly_update(spark: SparkSession, tables_dir: str, as_of: _dt.datetime | None = None,
+                   output_dir: str | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The nightly run: payments confirmed, overdue holds expired, coming slots added, and the
+    dates that can then be booked.  With ``output_dir`` the changed tables are written, and
+    one document of bookable dates per service under ``<output_dir>/published``."""
+    t = Tables(spark, tables_dir)
+    result = ch.nightly_update({n: t.get(n) for n in (
+        "payment_events", "payments", "bookings", "services", "availability", "closed_dates")}, as_of, policy)
+    write_result(result, output_dir)
+    if output_dir:
+        write_table(bookable_dates_documents(result.verdicts).select("document"), f"{output_dir}/published", fmt="text")
+    return result.verdicts.select("service_id", "date", "capacity", "booked", "remaining", "is_new")
+
+
 def hold_intake_result(spark: SparkSession, tables_dir: str,
                        policy: Policy = DEFAULT_POLICY) -> tuple[DataFrame, DataFrame]:
     """Verdicts and new holds for all recorded hold requests at once."""
