@@ -17,6 +17,8 @@ from slotwise.operators import outbox as ob
 from slotwise.operators.capacity import bookable_dates_documents
 from slotwise.policy import DEFAULT_POLICY, Policy
 from slotwise.sources import Tables
+from slotwise.sources.monthly import MonthlyTable
+from slotwise.sources.schemas import SCHEMAS
 from slotwise.sources.sinks import write_table
 
 
@@ -159,6 +161,12 @@ def nightly_update(spark: SparkSession, tables_dir: str, as_of: _dt.datetime | N
     return result.verdicts.select("service_id", "date", "capacity", "booked", "remaining", "is_new")
 
 
+def refresh_bookings(spark: SparkSession, newest: DataFrame, table_dir: str) -> DataFrame:
+    """Bring the bookings table stored in ``table_dir`` up to date with the export ``newest``,
+    and tell which bookings were added, changed or deleted."""
+    return MonthlyTable(spark, table_dir, SCHEMAS["bookings"]).refresh(newest).withColumnRenamed("id", "booking_id")
+
+
 def hold_intake_result(spark: SparkSession, tables_dir: str,
                        policy: Policy = DEFAULT_POLICY) -> tuple[DataFrame, DataFrame]:
     """Verdicts and new holds for all recorded hold requests at once."""
