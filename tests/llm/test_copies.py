@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 import xxhash
 
-from slotwise.llm import components, exact_dedup, queries, simhash
+from slotwise.llm import exact_dedup, queries, simhash
+from slotwise.operators import components
 from tests.llm import cases
 
 
