@@ -63,7 +63,7 @@ def link_customers(users: DataFrame, bookings: DataFrame, max_shared: int = 50)
         "record_type", "record_id", F.coalesce("root", "key").alias("person_id"))
 
 
-def customer_retention(users: DataFrame, bookings: DataFrame, availability: DataFrame, persons: DataFrame,
+def customer_retention(bookings: DataFrame, availability: DataFrame, persons: DataFrame,
                        as_of: _dt.datetime | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per month of first visit and months since: customers who came, their visits, and their
     share of all who first came in that month.  ``persons`` is from ``link_customers``."""

@@ -25,7 +25,7 @@ def customer_retention(spark: SparkSession, tables_dir: str, as_of: _dt.datetime
     """How many of each month's new customers return in later months."""
     t = Tables(spark, tables_dir)
     persons = cu.link_customers(t.users, t.bookings)
-    return cu.customer_retention(t.users, t.bookings, t.availability, persons, as_of, policy)
+    return cu.customer_retention(t.bookings, t.availability, persons, as_of, policy)
 
 
 def status_history(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
