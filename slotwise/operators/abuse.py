@@ -8,7 +8,10 @@ later one blocks the key for two hours from that abandon.
 
 The rule is a left-to-right fold per key, and one key (a carrier-grade NAT
 address) can hold a large share of all events, so the fold is not run per key.
-Instead:
+Instead the events are sorted globally by key and time, and each task folds its own stretch.
+A stretch may begin within a window that an earlier task has opened.  Only its events before the
+first gap of an hour or the next key depend on that; they are left over, together with the
+window that each task has open at its end, and numbered without a fold:
 
 * Running totals over a global sort by key and time give each event its place among the
   key's events and the event before it; a busy key is spread over many tasks.
@@ -25,13 +28,17 @@ Instead:
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions.contacts import client_address
 from slotwise.operators.positions import running
 from slotwise.policy import DEFAULT_POLICY, Policy
-from slotwise.session import cut_lineage
+from slotwise.session import cut_lineage, write_and_read
 
 KEY = ["key_type", "key"]
 
@@ -56,11 +63,64 @@ def number_strikes(keyed: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     streaming job uses this to stand one row in for the strikes an open window
     already holds.  Returns key_type, key, command_id, ts, window_start, strike.
     """
-    step = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(policy.strike_window_minutes))
     weight = F.col("weight") if "weight" in keyed.columns else F.lit(1)
     ev = keyed.select(*KEY, "command_id", "ts", weight.cast("bigint").alias("w"))
+    folded = write_and_read(ev.orderBy(*KEY, "ts", "command_id").mapInArrow(
+        _fold_stretch(policy.strike_window_minutes * 60_000_000),
+        "key_type string, key string, command_id bigint, ts timestamp_ntz, w bigint, "
+        "window_start timestamp_ntz, strike int, carried boolean"), "folded-strikes")
+    columns = [*KEY, "command_id", "ts", "window_start", "strike"]
+    done = folded.where("strike is not null").select(*columns)
+    left = folded.where("strike is null")
+    if left.where("not carried").isEmpty():
+        return done
+    return done.unionByName(_number_across_tasks(
+        left.drop("window_start", "strike"), policy).where("not carried").select(*columns))
+
+
+def _fold_stretch(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Number one task's stretch of the sorted events, with windows of ``window`` microseconds.
+
+    Events that may belong to a window of an earlier task get no number.  A last row, marked as
+    ``carried``, stands for the strikes of the window open at the end."""
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, before, opened, strike = None, 0, None, 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            starts, strikes = [], []
+            times = batch["ts"].cast(pa.int64()).to_pylist()
+            for kind, name, ts, w in zip(batch["key_type"].to_pylist(), batch["key"].to_pylist(), times, batch["w"].to_pylist()):
+                if (kind, name) != key:
+                    first = key is None and TaskContext.get().partitionId() > 0
+                    key, opened, strike = (kind, name), None if first else ts, 0
+                elif ts - (before if opened is None else opened) >= window:
+                    opened, strike = ts, 0
+                strike += w
+                before = ts
+                starts.append(opened)
+                strikes.append(None if opened is None else strike)
+            yield _with_strikes(batch, starts, strikes, False)
+            last = batch.slice(batch.num_rows - 1)
+        if opened is not None:
+            last = last.set_column(3, "ts", pa.array([opened]).cast(last["ts"].type))
+            yield _with_strikes(last.set_column(4, "w", pa.array([strike])), [None], [None], True)
+
+    return fold
+
+
+def _with_strikes(batch: pa.RecordBatch, starts: list[int | None], strikes: list[int | None],
+                  carried: bool) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [*batch.columns, pa.array(starts, pa.int64()).cast(batch["ts"].type), pa.array(strikes, pa.int32()),
+         pa.array([carried] * len(starts))], [*batch.schema.names, "window_start", "strike", "carried"])
+
+
+def _number_across_tasks(ev: DataFrame, policy: Policy) -> DataFrame:
+    """``number_strikes`` for runs of any length, without a fold; keeps the column ``carried``."""
+    step = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(policy.strike_window_minutes))
     ev = running(ev, {"place": ("sum", "w"), "_prev_ts": ("max before", "ts")}, ["ts", "command_id"], KEY)
-    ev = cut_lineage(ev.select(*KEY, "command_id", "ts", "w", "place", (
+    ev = cut_lineage(ev.select(*KEY, "command_id", "ts", "w", "carried", "place", (
         F.col("_prev_ts").isNull() | (F.col("ts") >= F.col("_prev_ts") + step)).alias("is_head")))
 
     # From the latest time back, the lowest event so far is the first one at or after a time.
@@ -77,7 +137,7 @@ def number_strikes(keyed: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     start = F.when(F.col("is_start"), F.struct("ts", "command_id", "place", "w"))
     marked = ev.join(starts.withColumn("is_start", F.lit(True)), KEY + ["command_id"], "left").withColumn("start", start)
     out = running(marked, {"opened": ("max", "start")}, ["ts", "command_id"], KEY)
-    return out.select(*KEY, "command_id", "ts", F.col("opened.ts").alias("window_start"), (
+    return out.select(*KEY, "command_id", "ts", "carried", F.col("opened.ts").alias("window_start"), (
         F.col("place") - F.col("opened.place") + F.col("opened.w")).cast("int").alias("strike"))
 
 

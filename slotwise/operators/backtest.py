@@ -30,18 +30,24 @@ def abuse_policy_backtest(abandon_events: DataFrame, bookings: DataFrame, rules:
         for window in sorted({window for _, window in blocking})]), "strikes")
     blocks = {b: (F.col("window") == b[1]) & (F.col("strike") >= b[0]) for b in blocking}
     marks = strikes.select(*KEY, "ts", F.lit(False).alias("is_hold"), F.col("command_id").cast("string").alias("id"),
-                           *[F.when(blocks[b], F.col("ts")).alias(f"_at{i}") for i, b in enumerate(blocking)])
+                           *[F.when(blocks[b], F.col("ts")).alias(f"_at{i}") for i, b in enumerate(blocking)]).where(
+        F.coalesce(*[F.col(f"_at{i}") for i in range(len(blocking))]).isNotNull())
     keys = F.inline(F.array(F.struct(F.lit("ip").alias("key_type"), F.col("ip_address").alias("key")),
                             F.struct(F.lit("user").alias("key_type"), F.col("user_id").alias("key"))))
     holds = bookings.where(~F.coalesce("is_walkin", F.lit(False)) & F.col("created_at").isNotNull()).select(
         F.col("created_at").alias("ts"), F.lit(True).alias("is_hold"), "id", "booking_status", "user_id", keys)
-    seen = running(marks.unionByName(holds.where("key is not null"), allowMissingColumns=True),
+    # A key that is never blocked refuses nothing.
+    holds = holds.where("key is not null").join(marks.select(*KEY).distinct(), KEY, "left_semi")
+    seen = running(marks.unionByName(holds, allowMissingColumns=True),
                    {f"_last{i}": ("max", f"_at{i}") for i in range(len(blocking))}, ["ts", "is_hold", "id"], KEY)
     refusing = [F.when(F.col(f"_last{blocking.index((limit, window))}") + F.make_dt_interval(mins=F.lit(block))
                        > F.col("ts"), n) for n, (limit, window, block) in enumerate(rules)]
     # A hold may be refused by its address and its account; it counts once.
-    refused = (seen.where("is_hold").select("id", "booking_status", "user_id", F.explode(F.array_compact(F.array(*refusing))).alias("n"))
-               .distinct().groupBy("n").agg(
+    per_hold = (seen.where("is_hold").select("id", "booking_status", "user_id", F.array_compact(F.array(*refusing)).alias("by"))
+                .where(F.size("by") > 0).groupBy("id", "booking_status", "user_id")
+                .agg(F.array_distinct(F.flatten(F.collect_set("by"))).alias("by")))
+    refused = (per_hold.select("booking_status", "user_id", F.explode("by").alias("n"))
+               .groupBy("n").agg(
         F.count("*").alias("refused"), F.count_if(F.col("booking_status") == "expired").alias("prevented"),
         F.count_if(F.col("booking_status") == "confirmed").alias("lost"),
         F.countDistinct(F.when(F.col("booking_status") == "confirmed", F.col("user_id"))).alias("customers_lost")))

@@ -153,3 +153,28 @@ def test_a_very_busy_hour_of_one_address(spark):
     got = abuse.number_strikes(events)
     assert got.where(F.col("strike") == F.col("command_id") + 1).count() == n
     assert got.select("window_start").distinct().count() == 1
+
+
+def test_windows_that_span_tasks(spark):
+    """Each task holds a few events, so that windows and whole runs go on in later tasks."""
+    rnd, events, t = random.Random(3), [], BASE
+    for i in range(600):
+        t += dt.timedelta(minutes=rnd.choice([1, 7, 20, 40] if i < 450 else [5, 50, 59, 60, 61]))
+        events.append((i, t, f"b{i}", "1.1.1.1" if i % 5 else f"2.2.2.{i % 7}", None))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        assert run_strikes(spark, events) == model_strikes(events)
+    finally:
+        spark.conf.unset(setting)
+
+
+def test_strikes_within_one_task_take_few_jobs(spark):
+    events = [(i, BASE + dt.timedelta(minutes=25 * i), f"b{i}", "1.1.1.1", None) for i in range(40)]
+    keyed = abuse.keyed_abandons(spark.createDataFrame(events, SCHEMA))
+    spark.sparkContext.setJobGroup("strikes", "numbering")
+    try:
+        assert abuse.number_strikes(keyed).count() == 40
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("strikes")) < 10
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
