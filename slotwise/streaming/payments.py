@@ -71,13 +71,4 @@ def payment_confirmation(spark: SparkSession, tables_dir: str, run_dir: str | No
 def confirmed_snapshot(bookings: DataFrame, payments: DataFrame,
                        confirmations: DataFrame) -> tuple[DataFrame, DataFrame]:
     """New bookings and payments tables with the given confirmations applied."""
-    c = confirmations.select(F.col("booking_id").alias("id"), F.col("queue_number").alias("_q"),
-                             F.col("reference_code").alias("_code"),
-                             F.col("confirmed_at").alias("_ts"))
-    new_b = (bookings.join(c, "id", "inner").withColumn("booking_status", F.lit("confirmed"))
-             .withColumn("reference_code", F.col("_code")).withColumn("queue_number", F.col("_q"))
-             .withColumn("updated_at", F.col("_ts")).select(*bookings.columns))
-    new_p = (payments.join(c.withColumnRenamed("id", "booking_id"), "booking_id", "inner")
-             .withColumn("status", F.lit("paid")).withColumn("paid_at", F.col("_ts"))
-             .select(*payments.columns))
-    return ch.replace_rows(bookings, new_b), ch.replace_rows(payments, new_p)
+    return ch.with_confirmations(bookings, payments, confirmations)

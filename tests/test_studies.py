@@ -39,6 +39,21 @@ def test_nightly_run(spark, scale):
     assert Counter(map(tuple, again.select(columns).collect())) == rows and again.where("is_new").count() == 0
 
 
+def test_nightly_changes_join_each_table_once(spark):
+    at = dt.datetime(2024, 1, 15)
+    events, payments, bookings = (changes.conform(spark.createDataFrame([row], columns), name) for name, row, columns in (
+        ("payment_events", (1, at, "p", "PAID"), "command_id bigint, ts timestamp_ntz, external_id string, status string"),
+        ("payments", ("p", "b", "unpaid"), "id string, booking_id string, status string"),
+        ("bookings", ("b", "locked"), "id string, booking_status string")))
+    paid = changes.confirm_payments(events, payments, bookings)
+    assert [r.booking_status for r in paid.tables["bookings"].collect()] == ["confirmed"]
+    assert [r.status for r in paid.tables["payments"].collect()] == ["paid"]
+    for name in ("bookings", "payments"):
+        assert str(paid.tables[name]._jdf.queryExecution().optimizedPlan()).count("Join ") == 1
+    swept = changes.expire_holds(bookings).tables["bookings"]
+    assert "Join " not in str(swept._jdf.queryExecution().optimizedPlan())
+
+
 def model_backtest(events, bookings, limit, window, block):
     keyed, blocks = defaultdict(list), defaultdict(list)
     for e in {e.command_id: e for e in events}.values():
