@@ -118,10 +118,10 @@ class TrieEncoder:
             shared, most = 0, min(len(before), len(word)) - 1
             while shared < most and before[shared] == word[shared]:
                 shared += 1
-            del tokens[shared + 1:]
-            tokens += [None] * (len(word) - len(tokens))
-            for n in range(STEP, len(word), STEP):  # so that no call goes deeper than this
-                tokens[n] = tokens[n] or self._last(word, n, tokens, "")
+            tokens[shared + 1:] = [None] * (len(word) - shared - 1)
+            if len(word) > STEP:
+                for n in range(STEP, len(word), STEP):  # so that no call goes deeper than this
+                    tokens[n] = tokens[n] or self._last(word, n, tokens, "")
             token, size = self._last(word, len(word), tokens, self.suffix)
             ids, at = [self.vocab[token]], len(word) - size
             while at:
@@ -149,10 +149,11 @@ class TrieEncoder:
         if len(ends) != len(stretches):  # the normalizer doesn't keep them apart
             return [self._words(s) for s in stretches]
         out: list[list[str | int]] = [[] for _ in stretches]
-        at = 0
+        at, end = 0, ends[0]
         for word, (start, _) in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain):
-            while start >= ends[at]:
+            while start >= end:
                 at += 1
+                end = ends[at]
             out[at].append(word)
         return out
 
@@ -160,14 +161,14 @@ class TrieEncoder:
         """The ids of ``words``, of which those of earlier blocks are known."""
         if len(self.known) > KEPT_WORDS:
             self.known = {}
-        self.known |= self.encode_words(words - self.known.keys())
+        self.known |= self.encode_words(words.difference(self.known))
         return self.known
 
     def _keep(self, stretches: set[bytes]) -> None:
         """Work out the ids of ``stretches`` that are not kept yet."""
         if len(self.kept) > KEPT_WORDS:
             self.kept, self.older = {}, self.kept
-        new = stretches - self.kept.keys()
+        new = stretches.difference(self.kept)  # unlike ``- self.kept.keys()``, this doesn't walk all that is kept
         again = new & self.older.keys()
         self.kept |= {s: self.older[s] for s in again}
         new = list(new - again)

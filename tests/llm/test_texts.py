@@ -5,6 +5,7 @@ import os
 import random
 import re
 import tempfile
+import time
 from collections import Counter
 
 import pytest
@@ -254,3 +255,18 @@ def test_sentences_end_in_other_scripts_too(spark):
     lines = [("w " * 40 + end,) for end in ("։", "።", "။", "۔", "w")]
     got = spark.createDataFrame(lines, "line string").select(quality_lines.line_fails(F.col("line"))).collect()
     assert [r[0] for r in got] == [False, False, False, False, True]
+
+
+def test_a_new_word_costs_the_same_however_many_are_kept():
+    definition = open(queries.tokenizer_file(), encoding="utf-8").read()
+
+    def seconds(kept):
+        encoder, best = bpe.TrieEncoder(definition), 1.0
+        encoder.kept = {b"%d" % i: b"" for i in range(kept)}
+        for i in range(30):
+            start = time.perf_counter()
+            list(encoder.encode(["new" + "abcdefghij"[i % 10] * (1 + i // 10)]))
+            best = min(best, time.perf_counter() - start)
+        return best
+
+    assert seconds(bpe.KEPT_WORDS - 100) < 10 * seconds(0)
